@@ -160,3 +160,37 @@ def long_text_fields(
 ) -> DataFrame:
     """Kept records with a string field of at least ``threshold`` code points."""
     return R.long_text_fields(_kept_records(spark, tables_dir, root, year), threshold)
+
+
+# Reference SQL (DuckDB) over the table ``application_files`` for jobs that need only
+# paths, lengths and bytes, with the tree mounted at ``file:/mnt/corpus/raw/``.
+SCAN_DOCUMENTS_SQL = r"""
+SELECT path, CASE WHEN contains(substr(path, 22), '/') THEN split_part(substr(path, 22), '/', 1) END AS year, length
+FROM application_files WHERE starts_with(path, 'file:/mnt/corpus/raw/') AND ends_with(path, '.json')
+"""
+
+TREE_SIZE_BY_YEAR_SQL = r"""
+SELECT year, count(*)::BIGINT AS n_files,
+       count(*) FILTER (WHERE ends_with(path, '.json'))::BIGINT AS n_scanned,
+       count(*) FILTER (WHERE ends_with(path, '.json') AND length = 0)::BIGINT AS n_empty,
+       sum(length)::BIGINT AS bytes
+FROM (SELECT path, length, split_part(substr(path, 22), '/', 1) AS year FROM application_files
+      WHERE starts_with(path, 'file:/mnt/corpus/raw/') AND contains(substr(path, 22), '/'))
+GROUP BY year
+"""
+
+FILE_NAME_AUDIT_SQL = r"""
+SELECT path, ends_with(path, '.json') AS scanned,
+       regexp_matches(substr(path, 22), '(^|/)[_.]') AS hidden,
+       length = 0 AS empty,
+       CASE WHEN contains(substr(name, 2), '.') THEN regexp_extract(name, '[^.]*$') ELSE '' END AS suffix
+FROM (SELECT *, regexp_extract(path, '[^/]*$') AS name FROM application_files)
+WHERE starts_with(path, 'file:/mnt/corpus/raw/')
+"""
+
+IDENTICAL_FILE_COPIES_SQL = r"""
+SELECT min(path) AS first_path, count(*)::BIGINT AS n_files, list_sort(list(path)) AS paths, any_value(length) AS length
+FROM application_files
+WHERE starts_with(path, 'file:/mnt/corpus/raw/') AND ends_with(path, '.json') AND length > 0
+GROUP BY content HAVING count(*) >= 2
+"""

@@ -82,3 +82,18 @@ def inspect(df: DataFrame, key: str = S.KEY) -> Inspection:
 def inspect_dataset(spark: SparkSession, tables_dir: str, year=None, id_column: str = S.KEY) -> DataFrame:
     """The one-row inspection summary of the published dataset."""
     return inspect(for_year(table(spark, tables_dir, PUBLISHED), year), id_column).summary
+
+
+# Reference SQL (DuckDB) for ``inspect_dataset`` over ``published_applications``.
+INSPECT_DATASET_SQL = """
+SELECT count(*)::BIGINT AS n_rows, 25::INTEGER AS n_columns,
+       count(*) FILTER (WHERE decision = 'ACCEPTED')::BIGINT AS accepted,
+       count(*) FILTER (WHERE decision = 'REJECTED')::BIGINT AS rejected,
+       count(*) FILTER (WHERE decision IS NOT NULL AND decision NOT IN ('ACCEPTED', 'REJECTED'))::BIGINT AS other_decisions,
+       count(*) FILTER (WHERE decision IS NULL)::BIGINT AS null_decisions,
+       (SELECT count(*) FROM (SELECT 1 FROM published_applications WHERE application_number IS NOT NULL
+                              GROUP BY application_number HAVING count(*) > 1))::BIGINT AS duplicate_keys,
+       (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM published_applications WHERE application_number IS NOT NULL
+                              GROUP BY application_number HAVING count(*) > 1))::BIGINT AS duplicate_rows
+FROM published_applications
+"""

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from parquetry import schema as S
 from parquetry.operators import graph as G
@@ -173,3 +174,163 @@ def linked_application_groups(spark: SparkSession, tables_dir: str) -> DataFrame
     df = _published(spark, tables_dir).where(F.col(S.KEY).isNotNull())
     pairs = G.key_value_pairs(df, S.KEY, ["publication_number", "patent_number"])
     return G.connected_groups(df.select(S.KEY), pairs, S.KEY)
+
+
+# Reference SQL (DuckDB) over the table ``published_applications``, one per job above
+# whose answer SQL states exactly; tests compare each job with it.
+_COLS = ", ".join(S.RECORD_FIELDS)
+
+DATASET_SHAPE_SQL = """
+SELECT count(*)::BIGINT AS n_rows, 25::INTEGER AS n_columns FROM published_applications
+"""
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT {i + 1}::INTEGER AS ordinal, '{f.name}' AS \"column\", '{f.dataType.simpleString()}' AS dtype, "
+    f"count({f.name})::BIGINT AS non_null FROM published_applications"
+    for i, f in enumerate([*S.RECORD_SCHEMA.fields, T.StructField("year", T.IntegerType())])
+)
+
+COLUMN_PROFILE_BY_YEAR_SQL = "\nUNION ALL\n".join(
+    f"SELECT year, '{c}' AS \"column\", count({c})::BIGINT AS non_null, count(*)::BIGINT AS n_rows "
+    f"FROM published_applications GROUP BY year"
+    for c in S.RECORD_FIELDS
+)
+
+DECISION_COUNTS_SQL = """
+SELECT decision, count(*)::BIGINT AS n FROM published_applications
+WHERE decision IS NOT NULL GROUP BY decision
+"""
+
+DECISION_COUNTS_BY_YEAR_SQL = """
+SELECT year, decision, count(*)::BIGINT AS n_rows, count(DISTINCT application_number)::BIGINT AS n_applications
+FROM published_applications WHERE decision IS NOT NULL GROUP BY year, decision
+"""
+
+KEY_COUNTS_SQL = """
+SELECT application_number, count(*)::BIGINT AS n FROM published_applications
+WHERE application_number IS NOT NULL GROUP BY application_number
+"""
+
+DUPLICATE_KEYS_SQL = """
+SELECT application_number, count(*)::BIGINT AS n FROM published_applications
+WHERE application_number IS NOT NULL GROUP BY application_number HAVING count(*) > 1
+"""
+
+DUPLICATE_SUMMARY_SQL = """
+SELECT count(*)::BIGINT AS duplicate_keys, coalesce(sum(n), 0)::BIGINT AS duplicate_rows
+FROM (SELECT count(*) AS n FROM published_applications WHERE application_number IS NOT NULL
+      GROUP BY application_number HAVING count(*) > 1)
+"""
+
+FIRST_DUPLICATE_KEYS_SQL = """
+SELECT row_number() OVER (ORDER BY application_number)::INTEGER AS rank, application_number, n
+FROM (SELECT application_number, count(*)::BIGINT AS n FROM published_applications
+      WHERE application_number IS NOT NULL GROUP BY application_number HAVING count(*) > 1
+      ORDER BY application_number LIMIT 10)
+"""
+
+READ_PUBLISHED_YEAR_SQL = "SELECT * FROM published_applications WHERE year = 2018"
+
+KEY_LOOKUP_SQL = """
+WITH top AS (
+  SELECT application_number FROM published_applications WHERE application_number IS NOT NULL
+  GROUP BY application_number ORDER BY count(*) DESC, application_number LIMIT 1)
+SELECT p.* FROM published_applications p JOIN top ON p.application_number = top.application_number
+"""
+
+_EMPTY_INVENTOR = "{" + ", ".join(f"'{n}': ''" for n in S.INVENTOR_FIELDS) + "}"
+_FILLED_INVENTOR = "{" + ", ".join(f"'{n}': coalesce(x.{n}, '')" for n in S.INVENTOR_FIELDS) + "}"
+FILL_MISSING_VALUES_SQL = "SELECT " + ", ".join(
+    [
+        f"coalesce({c}, []::VARCHAR[]) AS {c}" if c in S.STRING_LIST_FIELDS
+        else (
+            f"coalesce(list_transform({c}, lambda x: CASE WHEN x IS NULL THEN {_EMPTY_INVENTOR} ELSE {_FILLED_INVENTOR} END), []) AS {c}"
+            if c == S.INVENTOR_LIST_FIELD else f"coalesce({c}, '') AS {c}"
+        )
+        for c in S.RECORD_FIELDS
+    ]
+    + ["year"]
+) + " FROM published_applications"
+
+EXACT_DUPLICATE_ROWS_SQL = f"""
+SELECT {_COLS}, year, count(*)::BIGINT AS copies FROM published_applications
+GROUP BY ALL HAVING count(*) > 1
+"""
+
+# Unicode white space, as the White_Space property lists it.
+_WS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+BLANK_VALUE_PROFILE_SQL = "\nUNION ALL\n".join(
+    (
+        f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS n_null, "
+        f"count(*) FILTER (WHERE {c} = '')::BIGINT AS n_empty, "
+        f"count(*) FILTER (WHERE {c} <> '' AND regexp_full_match({c}, '{_WS}+'))::BIGINT AS n_blank, "
+        f"count(*)::BIGINT AS n_rows FROM published_applications"
+    )
+    if c in S.STRING_FIELDS
+    else (
+        f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS n_null, "
+        f"count(*) FILTER (WHERE len({c}) = 0)::BIGINT AS n_empty, 0::BIGINT AS n_blank, "
+        f"count(*)::BIGINT AS n_rows FROM published_applications"
+    )
+    for c in S.RECORD_FIELDS
+)
+
+TEXT_LENGTH_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count({c})::BIGINT AS n_present, max(length({c}))::BIGINT AS max_chars, "
+    f"avg(length({c}))::DOUBLE AS avg_chars FROM published_applications"
+    for c in S.TEXT_FIELDS
+)
+
+DATE_FORMAT_CHECK_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", "
+    f"count(*) FILTER (WHERE regexp_full_match({c}, '[0-9]{{8}}') AND strftime(try_strptime({c}, '%Y%m%d'), '%Y%m%d') = {c})::BIGINT AS n_valid, "
+    f"count(*) FILTER (WHERE {c} = '')::BIGINT AS n_empty, count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS n_null, "
+    f"count(*) FILTER (WHERE {c} <> '' AND NOT coalesce(regexp_full_match({c}, '[0-9]{{8}}') AND strftime(try_strptime({c}, '%Y%m%d'), '%Y%m%d') = {c}, false))::BIGINT AS n_invalid "
+    f"FROM published_applications"
+    for c in S.DATE_FIELDS
+)
+
+CPC_LABEL_COUNTS_SQL = """
+SELECT label, count(*)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE main_cpc_label = label)::BIGINT AS n_main,
+       count(DISTINCT application_number)::BIGINT AS n_applications
+FROM (SELECT application_number, main_cpc_label, unnest(list_distinct(cpc_labels)) AS label FROM published_applications)
+WHERE label IS NOT NULL GROUP BY label
+"""
+
+CPC_SECTION_DECISIONS_SQL = """
+SELECT substr(main_cpc_label, 1, 1) AS section,
+       count(*) FILTER (WHERE decision = 'ACCEPTED')::BIGINT AS accepted,
+       count(*) FILTER (WHERE decision = 'REJECTED')::BIGINT AS rejected,
+       (count(*) FILTER (WHERE decision = 'ACCEPTED'))::DOUBLE / count(*) AS acceptance_rate
+FROM published_applications
+WHERE decision IN ('ACCEPTED', 'REJECTED') AND main_cpc_label IS NOT NULL AND main_cpc_label <> ''
+GROUP BY section
+"""
+
+FLATTEN_INVENTORS_SQL = """
+SELECT application_number, year, position::INTEGER AS position,
+       inv.inventor_city, inv.inventor_country, inv.inventor_name_first, inv.inventor_name_last, inv.inventor_state
+FROM (SELECT application_number, year, generate_subscripts(inventor_list, 1) AS position,
+             unnest(inventor_list) AS inv FROM published_applications)
+WHERE inv IS NOT NULL
+"""
+
+INVENTOR_COUNTRY_COUNTS_SQL = f"""
+SELECT inventor_country, count(*)::BIGINT AS n_inventors, count(DISTINCT application_number)::BIGINT AS n_applications
+FROM ({FLATTEN_INVENTORS_SQL}) GROUP BY inventor_country
+"""
+
+EXAMINER_WORKLOAD_SQL = """
+SELECT examiner_id, count(*)::BIGINT AS n_rows, count(DISTINCT application_number)::BIGINT AS n_applications,
+       count(*) FILTER (WHERE decision = 'ACCEPTED')::BIGINT AS accepted,
+       count(*) FILTER (WHERE decision = 'REJECTED')::BIGINT AS rejected
+FROM published_applications WHERE examiner_id IS NOT NULL AND examiner_id <> '' GROUP BY examiner_id
+"""
+
+APPROX_FREQUENT_KEYS_SQL = """
+SELECT application_number, count(*)::BIGINT AS n_est FROM published_applications
+WHERE application_number IS NOT NULL GROUP BY application_number
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM published_applications WHERE application_number IS NOT NULL)
+"""
