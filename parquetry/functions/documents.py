@@ -24,23 +24,22 @@ def as_text(content: Column) -> Column:
     return content.cast("string")
 
 
-def parse_one_object(content: Column) -> Column:
-    """Struct(parsed boolean, doc variant) for the bytes in ``content``.
-
-    ``doc`` is the parsed object when ``parsed`` is true, else null.
-    """
+def wrapped_parts(content: Column) -> Column:
+    """The document text parsed as ``[<text>,"<sentinel>"]``: an array of variants, or null."""
     text = as_text(content)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + _SENTINEL_JSON + "]")))
-    parts = F.try_variant_get(wrapped, "$", "array<variant>")
-    first = F.get(parts, 0)
+    return F.try_variant_get(wrapped, "$", "array<variant>")
+
+
+def one_object_check(content: Column, parts: Column) -> Column:
+    """True when ``content`` is UTF-8 and ``parts`` (from ``wrapped_parts``) holds exactly one object."""
     ok = (
-        F.coalesce(F.is_valid_utf8(text), F.lit(False))
+        F.coalesce(F.is_valid_utf8(as_text(content)), F.lit(False))
         & (F.size(parts) == 2)
         & (F.try_variant_get(F.get(parts, 1), "$", "string") == F.lit(END_SENTINEL))
-        & F.schema_of_variant(first).startswith("OBJECT<")
+        & F.schema_of_variant(F.get(parts, 0)).startswith("OBJECT<")
     )
-    ok = F.coalesce(ok, F.lit(False))
-    return F.struct(ok.alias("parsed"), F.when(ok, first).alias("doc"))
+    return F.coalesce(ok, F.lit(False))
 
 
 def member_path(name: str) -> str:

@@ -16,13 +16,26 @@ from parquetry import schema as S
 from parquetry.functions import documents as J
 
 
+def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add ``columns``, each evaluated once per row.
+
+    The values come out of a generator over a one-element array. The optimizer does
+    not inline a generator's output into the filters and projections above it, so a
+    costly expression is not copied into every place that reads its result.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
 def parse_documents(scanned: DataFrame, content: str = "content") -> DataFrame:
     """Add ``parsed`` (exactly one JSON object) and ``doc`` (the object as a variant).
 
-    The parse runs once per row: it is produced by a generator, which the optimizer
-    does not inline into later filters and projections.
+    The parse runs once per row, and the later checks read its result as a column.
     """
-    return scanned.select("*", F.inline(F.array(J.parse_one_object(F.col(content)))))
+    parts = "__parts"
+    s = computed_once(scanned, **{parts: J.wrapped_parts(F.col(content))})
+    ok = J.one_object_check(F.col(content), F.col(parts))
+    s = computed_once(s, parsed=ok, doc=F.when(ok, F.get(F.col(parts), 0)))
+    return s.drop(parts)
 
 
 def parse_report(parsed: DataFrame) -> DataFrame:
@@ -45,13 +58,14 @@ def assign_status(parsed: DataFrame, allowed: Sequence[str] = S.ALLOWED_DECISION
         .when(F.size(bad) > 0, F.lit(S.MISTYPED))
         .otherwise(F.lit(S.KEPT))
     )
-    kept = status == S.KEPT
-    return parsed.select(
-        "*",
-        status.alias("status"),
-        F.when(F.col("parsed") & decision_ok, bad).alias("bad_fields"),
-        F.when(kept, J.string_member(doc, S.KEY)).alias(S.KEY),
-        F.when(kept, J.string_member(doc, "decision")).alias("decision"),
+    checked = computed_once(parsed, status=status, bad_fields=F.when(F.col("parsed") & decision_ok, bad))
+    kept = F.col("status") == S.KEPT
+    return computed_once(
+        checked,
+        **{
+            S.KEY: F.when(kept, J.string_member(doc, S.KEY)),
+            "decision": F.when(kept, J.string_member(doc, "decision")),
+        },
     )
 
 
