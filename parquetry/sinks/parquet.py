@@ -69,6 +69,21 @@ def list_dirs(spark: SparkSession, uri: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
 
 
+def publish(spark: SparkSession, source: str, target: str, overwrite: bool = False) -> int:
+    """Copy the rows of the top-level Parquet parts of ``source`` to a dataset at ``target``.
+
+    Subfolders and other files are ignored; a source without parts is refused. Rows are
+    preserved, part names and bytes are Spark's. Returns the number of rows published.
+    """
+    fs, p, _ = _fs(spark, source)
+    parts = [st.getPath().toString() for st in fs.listStatus(p) if st.isFile() and st.getPath().getName().endswith(".parquet")]
+    if not parts:
+        raise ValueError(f"refusing to publish {source!r}: no top-level Parquet parts")
+    df = spark.read.parquet(*parts)
+    write_dataset(df, target, overwrite=overwrite)
+    return spark.read.parquet(target).count()
+
+
 _POINTER = "_CURRENT"
 
 

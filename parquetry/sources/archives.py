@@ -53,7 +53,9 @@ def read_archive_files(spark: SparkSession, root: str, glob: str = "*.tar.gz") -
         .option("pathGlobFilter", glob)
         .load(root)
     )
-    return df.select(F.col("path").alias("archive_uri"), "modification_time", "length", "content")
+    return df.select(
+        F.col("path").alias("archive_uri"), F.col("modificationTime").alias("modification_time"), "length", "content"
+    )
 
 
 def _open(data: bytes) -> tuple[gzip.GzipFile, tarfile.TarFile]:

@@ -24,7 +24,8 @@ def read_document_tree(spark: SparkSession, root: str, glob: str | None = None)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.load(root).select(*FILE_COLUMNS)
+    df = reader.load(root)
+    return df.select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
 
 
 def files_under(files: DataFrame, root: str, year: str | int | None = None) -> DataFrame:
