@@ -37,11 +37,16 @@ def one_object_check(content: Column, parts: Column) -> Column:
         F.coalesce(F.is_valid_utf8(as_text(content)), F.lit(False))
         & (F.size(parts) == 2)
         & (F.try_variant_get(F.get(parts, 1), "$", "string") == F.lit(END_SENTINEL))
-        & F.schema_of_variant(F.get(parts, 0)).startswith("OBJECT<")
+        & is_object(F.get(parts, 0))
     )
     return F.coalesce(ok, F.lit(False))
 
 
+def is_object(value: Column) -> Column:
+    """True when a variant holds a JSON object; a cast to an empty struct reads no members."""
+    return F.try_variant_get(value, "$", "struct<>").isNotNull()
+
+
 def member_path(name: str) -> str:
     """Variant path that selects the top-level member ``name`` exactly."""
     return "$['" + name.replace("'", "\\'") + "']"
@@ -90,8 +95,7 @@ def _is_inventor_list_or_missing(value: Column) -> Column:
 
     def inventor_ok(e: Column) -> Column:
         checks = [_is_string_or_missing(F.variant_get(e, member_path(n), "variant")) for n in S.INVENTOR_FIELDS]
-        obj = F.schema_of_variant(e).startswith("OBJECT<")
-        ok = obj
+        ok = is_object(e)
         for c in checks:
             ok = ok & c
         return F.is_variant_null(e) | ok
@@ -103,7 +107,16 @@ def _is_inventor_list_or_missing(value: Column) -> Column:
 
 def field_type_ok(doc: Column, name: str) -> Column:
     """True when the declared member ``name`` holds a value of its declared JSON type."""
-    value = member(doc, name)
+    return value_type_ok(member(doc, name), name)
+
+
+def members_struct(doc: Column, names=S.RECORD_FIELDS) -> Column:
+    """The named members of an object variant, each still a variant, read in one pass."""
+    return F.try_variant_get(doc, "$", "struct<" + ",".join(f"`{n}`:variant" for n in names) + ">")
+
+
+def value_type_ok(value: Column, name: str) -> Column:
+    """True when ``value``, the variant held by declared member ``name``, has its declared JSON type."""
     if name in S.STRING_LIST_FIELDS:
         return _is_string_list_or_missing(value)
     if name == S.INVENTOR_LIST_FIELD:
@@ -115,19 +128,27 @@ def bad_fields(doc: Column) -> Column:
     """Declared record members holding a wrong JSON type, sorted ascending."""
     names = sorted(S.RECORD_FIELDS)
     flagged = [F.when(~field_type_ok(doc, n), F.lit(n)) for n in names]
-    return F.filter(F.array(*flagged), lambda x: x.isNotNull())
+    return F.array_compact(F.array(*flagged))
 
 
 def decision_allowed(doc: Column, allowed: tuple[str, ...] | list[str]) -> Column:
     """True when member ``decision`` is a string equal to one of ``allowed``."""
-    value = member(doc, "decision")
+    return value_allowed(member(doc, "decision"), allowed)
+
+
+def value_allowed(value: Column, allowed: tuple[str, ...] | list[str]) -> Column:
+    """True when a variant holds a string equal to one of ``allowed``."""
     is_string = F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False))
     return is_string & F.coalesce(F.try_variant_get(value, "$", "string").isin(list(allowed)), F.lit(False))
 
 
 def string_member(doc: Column, name: str) -> Column:
     """The member ``name`` when it is a JSON string, else null."""
-    value = member(doc, name)
+    return string_value(member(doc, name))
+
+
+def string_value(value: Column) -> Column:
+    """A variant's string when it holds a JSON string, else null."""
     return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 

@@ -48,25 +48,42 @@ def parse_report(parsed: DataFrame) -> DataFrame:
 
 
 def assign_status(parsed: DataFrame, allowed: Sequence[str] = S.ALLOWED_DECISIONS) -> DataFrame:
-    """Add ``status``, ``bad_fields``, and for kept rows ``application_number`` and ``decision``."""
-    doc = F.col("doc")
-    decision_ok = J.decision_allowed(doc, tuple(allowed))
-    bad = J.bad_fields(doc)
+    """Add ``status``, ``bad_fields``, and for kept rows ``application_number`` and ``decision``.
+
+    The declared members are read from the object in one pass; each member's type
+    check is then its own column, so each compiles to a small method (one expression
+    over all 24 members would exceed the size Spark compiles and run interpreted).
+    """
+    names = sorted(S.RECORD_FIELDS)
+    m = computed_once(parsed, __m=J.members_struct(F.col("doc")))
+
+    def value(n: str) -> Column:
+        return F.col("__m")[n]
+
+    checks = m.select(
+        "*",
+        J.value_allowed(value("decision"), tuple(allowed)).alias("__decision_ok"),
+        *[J.value_type_ok(value(n), n).alias(f"__ok_{n}") for n in names],
+    )
+    bad = F.array_compact(F.array(*[F.when(~F.col(f"__ok_{n}"), F.lit(n)) for n in names]))
+    decision_ok = F.col("__decision_ok")
     status = (
         F.when(~F.col("parsed"), F.lit(S.MALFORMED))
         .when(~decision_ok, F.lit(S.FILTERED))
         .when(F.size(bad) > 0, F.lit(S.MISTYPED))
         .otherwise(F.lit(S.KEPT))
     )
-    checked = computed_once(parsed, status=status, bad_fields=F.when(F.col("parsed") & decision_ok, bad))
-    kept = F.col("status") == S.KEPT
-    return computed_once(
-        checked,
+    kept = status == S.KEPT
+    checked = computed_once(
+        checks,
+        status=status,
+        bad_fields=F.when(F.col("parsed") & decision_ok, bad),
         **{
-            S.KEY: F.when(kept, J.string_member(doc, S.KEY)),
-            "decision": F.when(kept, J.string_member(doc, "decision")),
+            S.KEY: F.when(kept, J.string_value(value(S.KEY))),
+            "decision": F.when(kept, J.string_value(value("decision"))),
         },
     )
+    return checked.drop("__m", "__decision_ok", *[f"__ok_{n}" for n in names])
 
 
 def classify(scanned: DataFrame, allowed: Sequence[str] = S.ALLOWED_DECISIONS) -> DataFrame:
