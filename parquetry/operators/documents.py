@@ -16,14 +16,18 @@ from parquetry import schema as S
 from parquetry.functions import documents as J
 
 
-def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
-    """Add ``columns``, each evaluated once per row.
+def computed_once(df: DataFrame, **columns: Column | str) -> DataFrame:
+    """Add ``columns`` (Columns or SQL text), each evaluated once per row.
 
     The values come out of a generator over a one-element array. The optimizer does
     not inline a generator's output into the filters and projections above it, so a
     costly expression is not copied into every place that reads its result.
     """
-    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+    fields = ", ".join(f"{c if isinstance(c, str) else '__c' + str(i)} AS {J.q(n)}" for i, (n, c) in enumerate(columns.items()))
+    if all(isinstance(c, str) for c in columns.values()):
+        return df.selectExpr("*", f"inline(array(struct({fields})))")
+    structs = [(F.expr(c) if isinstance(c, str) else c).alias(n) for n, c in columns.items()]
+    return df.select("*", F.inline(F.array(F.struct(*structs))))
 
 
 def parse_documents(scanned: DataFrame, content: str = "content") -> DataFrame:
@@ -31,19 +35,16 @@ def parse_documents(scanned: DataFrame, content: str = "content") -> DataFrame:
 
     The parse runs once per row, and the later checks read its result as a column.
     """
-    parts = "__parts"
-    s = computed_once(scanned, **{parts: J.wrapped_parts(F.col(content))})
-    ok = J.one_object_check(F.col(content), F.col(parts))
-    s = computed_once(s, parsed=ok, doc=F.when(ok, F.get(F.col(parts), 0)))
-    return s.drop(parts)
+    s = computed_once(scanned, __parts=J.wrapped_parts_sql(J.q(content)))
+    ok = J.one_object_sql(J.q(content), "__parts")
+    s = computed_once(s, parsed=ok, doc=f"IF({ok}, get(__parts, 0), NULL)")
+    return s.drop("__parts")
 
 
 def parse_report(parsed: DataFrame) -> DataFrame:
     """Per file: path, parsed, and the number of distinct top-level members of a parsed object."""
-    return parsed.select(
-        "path",
-        "parsed",
-        F.when(F.col("parsed"), F.size(J.member_names("doc"))).cast("int").alias("n_members"),
+    return parsed.selectExpr(
+        "path", "parsed", f"CAST(IF(parsed, size({J.member_names_sql('doc')}), NULL) AS INT) AS n_members"
     )
 
 
@@ -55,32 +56,26 @@ def assign_status(parsed: DataFrame, allowed: Sequence[str] = S.ALLOWED_DECISION
     over all 24 members would exceed the size Spark compiles and run interpreted).
     """
     names = sorted(S.RECORD_FIELDS)
-    m = computed_once(parsed, __m=J.members_struct(F.col("doc")))
-
-    def value(n: str) -> Column:
-        return F.col("__m")[n]
-
-    checks = m.select(
+    m = computed_once(parsed, __m=J.members_struct_sql("doc"))
+    ok_col = {n: J.q(f"__ok_{n}") for n in names}
+    checks = m.selectExpr(
         "*",
-        J.value_allowed(value("decision"), tuple(allowed)).alias("__decision_ok"),
-        *[J.value_type_ok(value(n), n).alias(f"__ok_{n}") for n in names],
+        f"{J.allowed_sql('__m.decision', tuple(allowed))} AS __decision_ok",
+        *[f"{J.type_ok_sql('__m.' + J.q(n), n)} AS {ok_col[n]}" for n in names],
     )
-    bad = F.array_compact(F.array(*[F.when(~F.col(f"__ok_{n}"), F.lit(n)) for n in names]))
-    decision_ok = F.col("__decision_ok")
+    bad = J.bad_fields_sql(ok_col)
     status = (
-        F.when(~F.col("parsed"), F.lit(S.MALFORMED))
-        .when(~decision_ok, F.lit(S.FILTERED))
-        .when(F.size(bad) > 0, F.lit(S.MISTYPED))
-        .otherwise(F.lit(S.KEPT))
+        f"CASE WHEN NOT parsed THEN '{S.MALFORMED}' WHEN NOT __decision_ok THEN '{S.FILTERED}'"
+        f" WHEN size({bad}) > 0 THEN '{S.MISTYPED}' ELSE '{S.KEPT}' END"
     )
-    kept = status == S.KEPT
+    kept = f"({status}) = '{S.KEPT}'"
     checked = computed_once(
         checks,
         status=status,
-        bad_fields=F.when(F.col("parsed") & decision_ok, bad),
+        bad_fields=f"IF(parsed AND __decision_ok, {bad}, NULL)",
         **{
-            S.KEY: F.when(kept, J.string_value(value(S.KEY))),
-            "decision": F.when(kept, J.string_value(value("decision"))),
+            S.KEY: f"IF({kept}, {J.string_value_sql('__m.' + J.q(S.KEY))}, NULL)",
+            "decision": f"IF({kept}, {J.string_value_sql('__m.decision')}, NULL)",
         },
     )
     return checked.drop("__m", "__decision_ok", *[f"__ok_{n}" for n in names])
@@ -93,17 +88,15 @@ def classify(scanned: DataFrame, allowed: Sequence[str] = S.ALLOWED_DECISIONS) -
 
 def filter_decisions(parsed: DataFrame, allowed: Sequence[str] = S.ALLOWED_DECISIONS) -> DataFrame:
     """Parsed documents whose ``decision`` is a string equal to an allowed value: path, decision."""
-    doc = F.col("doc")
-    return parsed.where(F.col("parsed") & J.decision_allowed(doc, tuple(allowed))).select(
-        "path", J.string_member(doc, "decision").alias("decision")
+    return parsed.where(F.col("parsed") & J.decision_allowed("doc", tuple(allowed))).select(
+        "path", J.string_member("doc", "decision").alias("decision")
     )
 
 
 def type_check(parsed: DataFrame, allowed: Sequence[str] = S.ALLOWED_DECISIONS) -> DataFrame:
     """For documents passing the decision rule: path, mistyped, bad_fields (sorted names)."""
-    doc = F.col("doc")
-    passed = parsed.where(F.col("parsed") & J.decision_allowed(doc, tuple(allowed)))
-    checked = passed.select("path", J.bad_fields(doc).alias("bad_fields"))
+    passed = parsed.where(F.col("parsed") & J.decision_allowed("doc", tuple(allowed)))
+    checked = passed.select("path", J.bad_fields("doc").alias("bad_fields"))
     return checked.select("path", (F.size("bad_fields") > 0).alias("mistyped"), "bad_fields")
 
 
@@ -126,8 +119,7 @@ def conform(
     Undeclared members, ``claims`` and ``background`` included, are discarded.
     """
     rows = classified.where(F.col("status").isin(list(statuses)))
-    rec = J.conformed_record(F.col("doc")).alias("r")
-    return rows.select(*keep, rec).select(*keep, *[F.col("r." + n).alias(n) for n in S.RECORD_FIELDS])
+    return rows.select(*keep, J.conformed_record("doc").alias("r")).select(*keep, "r.*")
 
 
 def field_discovery(parsed: DataFrame) -> DataFrame:
@@ -146,17 +138,12 @@ def _case_map(names: Sequence[str]) -> Column:
 
 def schema_drift_report(parsed: DataFrame) -> DataFrame:
     """Members outside the declared layout, at top level and inside inventors, with case variants."""
-    doc = F.col("doc")
-    inventors = F.try_variant_get(J.member(doc, S.INVENTOR_LIST_FIELD), "$", "array<variant>")
-    inventor_keys = F.array_distinct(
-        F.flatten(
-            F.transform(
-                F.coalesce(inventors, F.array().cast("array<variant>")),
-                lambda e: F.coalesce(J.member_names(e), F.array().cast("array<string>")),
-            )
-        )
+    inventors = f"try_variant_get({J.member_sql('doc', S.INVENTOR_LIST_FIELD)}, '$', 'array<variant>')"
+    inventor_keys = F.expr(
+        f"array_distinct(flatten(transform(coalesce({inventors}, array()),"
+        f" e -> coalesce({J.member_names_sql('e')}, array()))))"
     )
-    top = parsed.where("parsed").select(F.explode(J.member_names(doc)).alias("field"), F.lit("top").alias("level"))
+    top = parsed.where("parsed").select(F.explode(J.member_names("doc")).alias("field"), F.lit("top").alias("level"))
     inv = parsed.where("parsed").select(F.explode(inventor_keys).alias("field"), F.lit("inventor").alias("level"))
     top = top.where(~F.col("field").isin(list(S.DECLARED_INPUT_FIELDS)))
     inv = inv.where(~F.col("field").isin(list(S.INVENTOR_FIELDS)))
@@ -171,12 +158,12 @@ def schema_drift_report(parsed: DataFrame) -> DataFrame:
 
 def raw_decision_values(parsed: DataFrame) -> DataFrame:
     """Every raw ``decision`` value among parsed documents with its JSON kind and document count."""
-    value = J.member(F.col("doc"), "decision")
+    value = J.member_sql("doc", "decision")
     kind0 = J.json_kind(value)
     kind = F.when(kind0.isin("absent", "null", "string"), kind0).otherwise(F.lit("other"))
     text = (
-        F.when(kind == "string", F.try_variant_get(value, "$", "string"))
-        .when(kind == "other", F.to_json(value))
+        F.when(kind == "string", F.expr(f"try_variant_get({value}, '$', 'string')"))
+        .when(kind == "other", F.expr(f"to_json({value})"))
     )
     return (
         parsed.where("parsed")
@@ -188,10 +175,8 @@ def raw_decision_values(parsed: DataFrame) -> DataFrame:
 
 def quarantine(classified: DataFrame) -> DataFrame:
     """Every file that is not kept: path, status, reason, bad_fields, content (original bytes)."""
-    doc = F.col("doc")
-    dec = J.member(doc, "decision")
-    dec_kind = J.json_kind(dec)
-    text = J.as_text(F.col("content"))
+    dec_kind = J.json_kind(J.member_sql("doc", "decision"))
+    text = F.col("content").cast("string")
     reason = (
         F.when(
             F.col("status") == S.MALFORMED,

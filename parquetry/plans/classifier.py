@@ -16,13 +16,14 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import HashingTF, IDF, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parquetry import schema as S
 from parquetry.operators.records import earliest_versions
+from parquetry.session import scratch_path
 from parquetry.sources.tables import table
 
 PUBLISHED = "published_applications"
@@ -84,13 +85,38 @@ def train_decision_model(published: DataFrame, test_fraction: float = 0.2) -> De
     sized.count()
     rows.unpersist()
     train, test = split(sized, test_fraction=test_fraction)
-    return DecisionModel(pipeline().fit(train), train, test)
+    fitted = pipeline().fit(train)
+    # Saved and read back as a deployed model is: the reloaded model carries no training
+    # summary, which holds the session and cannot be shipped inside later tasks.
+    path = scratch_path(published.sparkSession, "decision_model")
+    fitted.write().save(path)
+    return DecisionModel(PipelineModel.load(path), train, test)
+
+
+def area_under_roc(pred: DataFrame, bins: int = 10_000) -> DataFrame:
+    """One row: the area under the ROC curve of the accepted-class probability.
+
+    Scores are binned (ties within a bin count one half), so the work after the
+    aggregate is bounded by ``bins`` rows whatever the number of predictions.
+    """
+    p = vector_to_array("probability")[1]
+    per_bin = pred.groupBy(F.floor(p * bins).alias("b")).agg(
+        F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")
+    )
+    below = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = per_bin.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
+    return ranked.agg(
+        (
+            F.sum(F.col("pos") * F.col("neg_below") + 0.5 * F.col("pos") * F.col("neg"))
+            / (F.sum("pos") * F.sum("neg"))
+        ).alias("area_under_roc")
+    )
 
 
 def evaluate(m: DecisionModel) -> DataFrame:
     """One row: sizes of both sets, held-out accuracy, area under ROC and the majority-class rate."""
     pred = m.model.transform(m.test)
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(pred) if not pred.isEmpty() else None
+    auc = area_under_roc(pred).first()[0]
     n_train = m.train.count()
     train_pos = m.train.agg(F.avg("label")).first()[0]
     majority = 1.0 if (train_pos or 0) >= 0.5 else 0.0
