@@ -193,10 +193,12 @@ def quarantine(classified: DataFrame) -> DataFrame:
         .otherwise(F.lit("wrong_type"))
     )
     rows = classified.where(F.col("status") != S.KEPT)
+    extra = [c for c in ("year", "length") if c in classified.columns]
     return rows.select(
         "path",
         "status",
         reason.alias("reason"),
         F.when(F.col("status") == S.MISTYPED, F.col("bad_fields")).alias("bad_fields"),
         "content",
+        *extra,
     )

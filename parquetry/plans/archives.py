@@ -18,6 +18,22 @@ def archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     return members_of(table(spark, tables_dir, ARCHIVES))
 
 
+def archive_funnel_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The conversion funnel per year folder for documents inside readable archives.
+
+    The year is a member path's first segment; deduplication is within the year, by
+    the smallest (archive_uri, path).
+    """
+    from parquetry.operators.audit import funnel
+    from parquetry.operators.documents import classify
+    from parquetry.plans.convert import archive_documents
+    from parquetry.session import apply_required_conf
+
+    apply_required_conf(spark)
+    docs = archive_documents(table(spark, tables_dir, ARCHIVES)).where(F.col("year").isNotNull())
+    return funnel(classify(docs), by=("year",))
+
+
 def archive_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per archive: readable, size, member counts, first five member paths and unsafe member paths."""
     archives = table(spark, tables_dir, ARCHIVES)

@@ -129,7 +129,17 @@ def quarantine_rejected_documents(
     spark: SparkSession, tables_dir: str, root: str = S.DEFAULT_TREE_ROOT, year=None
 ) -> DataFrame:
     """Every scanned file that is not kept, with its status, reason, wrongly typed fields and bytes."""
-    return D.quarantine(_classified(spark, tables_dir, root, year))
+    return D.quarantine(_classified(spark, tables_dir, root, year)).select(
+        "path", "status", "reason", "bad_fields", "content"
+    )
+
+
+def quarantine_reason_counts(
+    spark: SparkSession, tables_dir: str, root: str = S.DEFAULT_TREE_ROOT, year=None
+) -> DataFrame:
+    """Rejected files per year folder, status and reason, with their bytes: which repairs matter most."""
+    q = D.quarantine(_classified(spark, tables_dir, root, year).select("path", "year", "length", "status", "doc", "bad_fields", "content"))
+    return q.groupBy("year", "status", "reason").agg(F.count("*").alias("n_files"), F.sum("length").cast("bigint").alias("bytes"))
 
 
 def conflicting_versions(spark: SparkSession, tables_dir: str, root: str = S.DEFAULT_TREE_ROOT, year=None) -> DataFrame:

@@ -120,3 +120,39 @@ def test_convert_archives_to_dataset(spark, folder):
             best[k] = ((m.archive_uri, m.path), v)
     want = Counter(norm(record(v)) for v in [*nulls, *[b[1] for b in best.values()]])
     assert_same(spark_rows(conversions.convert_archives_to_dataset(spark, d)), want)
+
+
+@pytest.mark.parametrize("folder", [f for f in ("sf0.01", "odd") if os.path.isdir(tables(f))])
+def test_archive_funnel_by_year(spark, folder):
+    from tests.brute import bad_fields
+
+    d = tables(folder)
+    by = {}
+    for m in archive_jobs.archive_members(spark, d).collect():
+        if m.error or not m.is_document or "/" not in m.path:
+            continue
+        by.setdefault(m.path.split("/", 1)[0], []).append(m)
+    want = {}
+    for y, ms in by.items():
+        c = Counter()
+        keyed = []
+        nulls = 0
+        for m in ms:
+            ok, v = parse(m.content)
+            if not ok:
+                c["malformed"] += 1
+            elif not (isinstance(v.get("decision"), str) and v["decision"] in ("ACCEPTED", "REJECTED")):
+                c["filtered"] += 1
+            elif bad_fields(v):
+                c["mistyped"] += 1
+            else:
+                c["kept"] += 1
+                if v.get("application_number") is None:
+                    nulls += 1
+                else:
+                    keyed.append(v["application_number"])
+        dup = len(keyed) - len(set(keyed))
+        fo = c["malformed"] + c["filtered"] + c["mistyped"]
+        want[y] = (len(ms), c["malformed"], c["filtered"], c["mistyped"], c["kept"], fo, nulls, dup, c["kept"] - dup)
+    got = {r.year: tuple(r)[1:] for r in archive_jobs.archive_funnel_by_year(spark, d).collect()}
+    assert got == want

@@ -220,3 +220,18 @@ def test_long_text_fields(spark, case):
             if rec[n] is not None and len(rec[n]) >= threshold:
                 want[(x["path"], n, len(rec[n]))] += 1
     assert_same(spark_rows(documents.long_text_fields(spark, d, threshold=threshold)), want)
+
+
+def test_quarantine_reason_counts(spark, case):
+    d, docs = case
+    rows = spark_rows(documents.quarantine_rejected_documents(spark, d))
+    want = Counter()
+    for (path, status, reason, _bad, content), n in rows.items():
+        y = docs.info[path]["year"]
+        want[(y, status, reason)] += n
+    got = {}
+    for r in documents.quarantine_reason_counts(spark, d).collect():
+        got[(r.year, r.status, r.reason)] = r.n_files
+        files = [x for x in docs.info.values() if x["year"] == r.year and x["status"] == r.status]
+        assert r.bytes <= sum(len(x["content"]) for x in files)
+    assert got == dict(want)
