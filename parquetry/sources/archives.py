@@ -58,38 +58,74 @@ def read_archive_files(spark: SparkSession, root: str, glob: str = "*.tar.gz") -
     )
 
 
-def _open(data: bytes) -> tuple[gzip.GzipFile, tarfile.TarFile]:
-    gz = gzip.GzipFile(fileobj=io.BytesIO(data), mode="rb")
+def read_archive_manifest(spark: SparkSession, root: str, glob: str = "*.tar.gz") -> DataFrame:
+    """Archive files below ``root`` as rows ``archive_uri, modification_time, length``.
+
+    Only the listing is read: the file source skips content that is not selected.
+    """
+    return read_archive_files(spark, root, glob).select("archive_uri", "modification_time", "length")
+
+
+def _open(fileobj) -> tuple[gzip.GzipFile, tarfile.TarFile]:
+    gz = gzip.GzipFile(fileobj=fileobj, mode="rb")
     return gz, tarfile.open(fileobj=gz, mode="r|")
 
 
-def check_archive(data: bytes | None) -> str | None:
-    """Read the whole archive; return None when it reads to its end, else the error text."""
-    if data is None:
+def _bytes_source(data: bytes):
+    return lambda: io.BytesIO(data)
+
+
+def _uri_source(uri: str):
+    """Opens a fresh sequential stream of the archive at ``uri`` on each call."""
+
+    def open_stream():
+        from pyarrow import fs as pafs
+
+        if uri.startswith("file:"):
+            path = "/" + uri[len("file:"):].lstrip("/")
+            return pafs.LocalFileSystem().open_input_stream(path, compression=None)
+        filesystem, path = pafs.FileSystem.from_uri(uri)
+        return filesystem.open_input_stream(path, compression=None)
+
+    return open_stream
+
+
+def check_archive(source) -> str | None:
+    """Read the whole archive; return None when it reads to its end, else the error text.
+
+    ``source`` is the archive's bytes, or a function that opens a stream of them.
+    """
+    if source is None:
         return "no content"
+    opener = _bytes_source(source) if isinstance(source, (bytes, bytearray)) else source
     try:
-        gz, tf = _open(data)
-        with tf:
-            for _ in tf:
+        with opener() as raw:
+            gz, tf = _open(raw)
+            with tf:
+                for _ in tf:
+                    pass
+            while gz.read(_CHUNK):
                 pass
-        while gz.read(_CHUNK):
-            pass
         return None
     except (OSError, EOFError, tarfile.TarError, ValueError, UnicodeError) as exc:
         return f"{type(exc).__name__}: {exc}"
 
 
-def iter_members(data: bytes) -> Iterator[tuple[str, bytes]]:
+def iter_members(source) -> Iterator[tuple[str, bytes]]:
     """Regular-file members of a readable archive, as (path exactly as stored, bytes)."""
-    _, tf = _open(data)
-    with tf:
-        for m in tf:
-            if m.isreg():
-                f = tf.extractfile(m)
-                yield m.name, (f.read() if f is not None else b"")
+    opener = _bytes_source(source) if isinstance(source, (bytes, bytearray)) else source
+    with opener() as raw:
+        _, tf = _open(raw)
+        with tf:
+            for m in tf:
+                if m.isreg():
+                    f = tf.extractfile(m)
+                    yield m.name, (f.read() if f is not None else b"")
 
 
-def _members_of_batches(batches: Iterator[pa.RecordBatch], suffix: str) -> Iterator[pa.RecordBatch]:
+def _members_of_batches(
+    batches: Iterator[pa.RecordBatch], suffix: str, by_uri: bool = False
+) -> Iterator[pa.RecordBatch]:
     cols: dict[str, list] = {n: [] for n in _ARROW_SCHEMA.names}
     size = 0
 
@@ -111,9 +147,9 @@ def _members_of_batches(batches: Iterator[pa.RecordBatch], suffix: str) -> Itera
 
     for batch in batches:
         uris = batch.column("archive_uri").to_pylist()
-        contents = batch.column("content")
+        contents = None if by_uri else batch.column("content")
         for i, uri in enumerate(uris):
-            data = contents[i].as_py()
+            data = _uri_source(uri) if by_uri else contents[i].as_py()
             error = check_archive(data)
             if error is not None:
                 add(uri, None, None, None, error)
@@ -136,3 +172,18 @@ def archive_members(archives: DataFrame, suffix: str = ".json") -> DataFrame:
     """
     src = archives.select("archive_uri", "content")
     return src.mapInArrow(lambda it: _members_of_batches(it, suffix), MEMBER_SCHEMA)
+
+
+def archive_members_from_uris(manifest: DataFrame, suffix: str = ".json", archives_per_task: int = 1) -> DataFrame:
+    """Like ``archive_members``, reading each archive from storage inside the task.
+
+    ``manifest`` has an ``archive_uri`` column (``file:``, or any scheme Arrow's file
+    systems open). The manifest is small, so it is spread to about
+    ``archives_per_task`` archives per task; each archive is streamed twice, first to
+    check that it reads to its end and then to emit members, holding one member at a
+    time, so archive size is not bounded by task memory.
+    """
+    uris = manifest.select("archive_uri")
+    n = max(1, -(-uris.count() // archives_per_task))
+    spread = uris.repartition(n, "archive_uri")
+    return spread.mapInArrow(lambda it: _members_of_batches(it, suffix, by_uri=True), MEMBER_SCHEMA)

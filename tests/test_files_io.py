@@ -87,3 +87,22 @@ def test_archive_files_read_in_place(spark, workdir):
     conv = convert_archives(archives, 2018, os.path.join(workdir, "out"))
     assert [(r.application_number, r.decision) for r in conv.records.collect()] == [("1", "ACCEPTED")]
     assert conv.funnel["unreadable_archives"] == 1 and conv.funnel["duplicates"] == 1
+
+
+def test_archives_streamed_from_storage_match_in_memory_reading(spark, workdir):
+    from parquetry.sources.archives import archive_members, archive_members_from_uris, read_archive_files, read_archive_manifest
+    from tests.helpers import spark_rows
+    from tests.test_archives import make_tar
+
+    folder = os.path.join(workdir, "archives", "2018")
+    os.makedirs(folder)
+    good = make_tar([("2018/", None), ("2018/a.json", doc("1", "ACCEPTED")), ("2018/../x/n.json", b"{}"), ("2018/t.txt", b"t")])
+    for name, data in [("a.tar.gz", good), ("b.tar.gz", good[: len(good) // 2]), ("c.tar.gz", b"plain text")]:
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(data)
+    root = "file:" + os.path.join(workdir, "archives")
+    streamed = archive_members_from_uris(read_archive_manifest(spark, root))
+    in_memory = archive_members(read_archive_files(spark, root))
+    strip = lambda df: df.selectExpr("archive_uri", "path", "content", "is_document", "error IS NOT NULL AS failed")
+    assert spark_rows(strip(streamed)) == spark_rows(strip(in_memory))
+    assert streamed.where("error IS NOT NULL").count() == 2
