@@ -63,6 +63,18 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
+def path_exists(spark: SparkSession, uri: str) -> bool:
+    """True when something exists at ``uri``."""
+    fs, p, _ = _fs(spark, uri)
+    return bool(fs.exists(p))
+
+
+def remove_own_folder(spark: SparkSession, uri: str) -> None:
+    """Remove a folder the calling job created in the same run (a staging folder)."""
+    fs, p, _ = _fs(spark, uri)
+    fs.delete(p, True)
+
+
 def list_dirs(spark: SparkSession, uri: str) -> list[str]:
     """Names of the folders directly inside ``uri`` (a small listing of one level)."""
     fs, p, _ = _fs(spark, uri)

@@ -106,3 +106,20 @@ def test_archives_streamed_from_storage_match_in_memory_reading(spark, workdir):
     strip = lambda df: df.selectExpr("archive_uri", "path", "content", "is_document", "error IS NOT NULL AS failed")
     assert spark_rows(strip(streamed)) == spark_rows(strip(in_memory))
     assert streamed.where("error IS NOT NULL").count() == 2
+
+
+def test_archive_conversion_from_a_manifest(spark, workdir):
+    from parquetry.plans.convert import convert_archives
+    from parquetry.sources.archives import read_archive_manifest
+    from tests.test_archives import make_tar
+
+    folder = os.path.join(workdir, "archives", "2018")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.tar.gz"), "wb") as f:
+        f.write(make_tar([("2018/b.json", doc("1", "REJECTED")), ("2018/a.json", doc("1", "ACCEPTED"))]))
+    with open(os.path.join(folder, "z.tar.gz"), "wb") as f:
+        f.write(b"cut off")
+    manifest = read_archive_manifest(spark, "file:" + os.path.join(workdir, "archives"))
+    conv = convert_archives(manifest, 2018, os.path.join(workdir, "out"))
+    assert [(r.application_number, r.decision) for r in conv.records.collect()] == [("1", "ACCEPTED")]
+    assert conv.funnel["unreadable_archives"] == 1
