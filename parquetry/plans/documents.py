@@ -17,7 +17,8 @@ from parquetry.operators import audit as A
 from parquetry.operators import dedup as Dd
 from parquetry.operators import documents as D
 from parquetry.operators import records as R
-from parquetry.session import apply_required_conf
+from parquetry.session import apply_required_conf, scratch_path
+from parquetry.sinks.parquet import write_dataset
 from parquetry.sources import files as Fs
 from parquetry.sources.tables import table
 
@@ -126,12 +127,18 @@ def skipped_duplicates(spark: SparkSession, tables_dir: str, root: str = S.DEFAU
 
 
 def quarantine_rejected_documents(
-    spark: SparkSession, tables_dir: str, root: str = S.DEFAULT_TREE_ROOT, year=None
+    spark: SparkSession, tables_dir: str, root: str = S.DEFAULT_TREE_ROOT, year=None, output: str | None = None
 ) -> DataFrame:
-    """Every scanned file that is not kept, with its status, reason, wrongly typed fields and bytes."""
-    return D.quarantine(_classified(spark, tables_dir, root, year)).select(
-        "path", "status", "reason", "bad_fields", "content"
-    )
+    """Set aside every scanned file that is not kept, with status, reason, wrongly typed fields and bytes.
+
+    The quarantine is written as its own dataset, ``<output>/quarantine`` (beside the
+    converted datasets of the same output folder), and returned as read back.
+    """
+    out = output or scratch_path(spark, "quarantine")
+    target = f"{out.rstrip('/')}/quarantine"
+    rows = D.quarantine(_classified(spark, tables_dir, root, year)).select("path", "status", "reason", "bad_fields", "content")
+    write_dataset(rows, target)
+    return spark.read.parquet(target)
 
 
 def quarantine_reason_counts(

@@ -3,6 +3,7 @@ decision counts, first repeated ids and sample rows, all as DataFrames."""
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from parquetry.sources.datasets import for_year
 from parquetry.sources.tables import table
 
 PUBLISHED = "published_applications"
+LOG = logging.getLogger("parquetry")
 
 
 @dataclass
@@ -68,6 +70,8 @@ def inspect(df: DataFrame, key: str = S.KEY) -> Inspection:
         notes.append("'decision' column not found")
     if not has_key:
         notes.append(f"{key!r} column not found; no duplicate audit")
+    for n in notes:
+        LOG.warning(n)
     return Inspection(
         summary=summary(df, key),
         preview=Pf.preview(df),

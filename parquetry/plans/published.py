@@ -6,6 +6,8 @@ restricts it to one year's rows, a filter that reaches the Parquet scan.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,7 @@ from parquetry.sources.datasets import for_year
 from parquetry.sources.tables import table
 
 PUBLISHED = "published_applications"
+LOG = logging.getLogger("parquetry")
 
 
 def _published(spark: SparkSession, tables_dir: str, year=None) -> DataFrame:
@@ -26,8 +29,11 @@ def _published(spark: SparkSession, tables_dir: str, year=None) -> DataFrame:
 
 
 def read_published_year(spark: SparkSession, tables_dir: str, year: int = S.DEFAULT_YEAR) -> DataFrame:
-    """Every row of one year, all columns unchanged."""
-    return _published(spark, tables_dir, year)
+    """Every row of one year, all columns unchanged; an empty year is reported."""
+    rows = _published(spark, tables_dir, year)
+    if rows.isEmpty():
+        LOG.warning("no published rows for year %s", year)
+    return rows
 
 
 def dataset_shape(spark: SparkSession, tables_dir: str, year=None) -> DataFrame:
@@ -46,8 +52,12 @@ def column_profile_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decision_counts(spark: SparkSession, tables_dir: str, year=None) -> DataFrame:
-    """Rows per non-null decision value, compared exactly."""
-    return Pf.value_counts(_published(spark, tables_dir, year), "decision")
+    """Rows per non-null decision value, compared exactly; empty, and reported, without a decision column."""
+    df = _published(spark, tables_dir, year)
+    if "decision" not in df.columns:
+        LOG.warning("dataset has no 'decision' column")
+        return spark.createDataFrame([], "decision string, n bigint")
+    return Pf.value_counts(df, "decision")
 
 
 def decision_counts_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:

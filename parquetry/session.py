@@ -21,8 +21,9 @@ SCALE_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Document files are small; packing many into one task avoids one task per file.
     "spark.sql.files.openCostInBytes": str(64 * 1024),
-    # Rows carry whole documents; keep Arrow batches to Python modest in size.
+    # Rows carry whole documents or archives; bound Arrow batches to Python by bytes too.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     "spark.ui.enabled": "false",
 }
 

@@ -141,3 +141,16 @@ def test_linked_groups_chain(spark):
     pairs = key_value_pairs(df, S.KEY, ["publication_number", "patent_number"])
     got = {r[S.KEY]: (r.group_key, r.group_size) for r in connected_groups(df.select(S.KEY), pairs).collect()}
     assert got == {"1": ("1", 3), "2": ("1", 3), "3": ("1", 3), "4": ("4", 1), "5": ("5", 1)}
+
+
+def test_read_back_extras_and_missing_columns(spark):
+    from parquetry.plans import inspect, store
+
+    d = tables("sf0.01")
+    rb = store.check_published_year(spark, d)
+    assert rb.preview.count() <= 5 and rb.column_profile.count() == 25
+    df = table(spark, d, "published_applications").drop("decision", S.KEY)
+    ins = inspect.inspect(df)
+    assert ins.decision_counts is None and ins.duplicate_samples is None and len(ins.notes) == 2
+    row = ins.summary.first()
+    assert row.duplicate_keys is None and row.null_decisions == row.n_rows
