@@ -160,3 +160,25 @@ def exact_duplicate_rows(df: DataFrame, count_name: str = "copies") -> DataFrame
     """
     cols = [F.col(f"`{c}`") for c in df.columns]
     return df.groupBy(*cols).agg(F.count("*").alias(count_name)).where(F.col(count_name) > 1)
+
+
+def dataset_files(df: DataFrame) -> DataFrame:
+    """Per Parquet part read by ``df``: file name, size in bytes and rows.
+
+    Read from the scan's ``_metadata`` column; a part without rows does not appear.
+    """
+    return df.select("_metadata.file_name", "_metadata.file_size").groupBy("file_name", "file_size").agg(
+        F.count("*").alias("n_rows")
+    )
+
+
+def dataset_file_inventory(df: DataFrame, n: int = 5) -> DataFrame:
+    """One row: number of parts with rows, their bytes, and the ``n`` smallest part names."""
+    files = dataset_files(df)
+    first = files.orderBy("file_name").limit(n).select(F.lit(2).alias("kind"), "file_name", F.lit(0).cast("bigint").alias("file_size"))
+    tagged = files.select(F.lit(1).alias("kind"), F.lit(None).cast("string").alias("file_name"), "file_size").unionByName(first)
+    return tagged.agg(
+        F.count_if(F.col("kind") == 1).alias("n_parts"),
+        F.coalesce(F.sum(F.when(F.col("kind") == 1, F.col("file_size"))), F.lit(0)).cast("bigint").alias("part_bytes"),
+        F.array_sort(F.collect_list(F.when(F.col("kind") == 2, F.col("file_name")))).alias("first_parts"),
+    )

@@ -83,6 +83,31 @@ def inspect(df: DataFrame, key: str = S.KEY) -> Inspection:
     )
 
 
+def inspect_path(spark: SparkSession, uri: str, id_column: str = S.KEY) -> Inspection:
+    """Inspect the Parquet dataset at ``uri`` (a file, a folder of parts or an object-store prefix)."""
+    from parquetry.sources.datasets import read_dataset
+
+    return inspect(read_dataset(spark, uri), id_column)
+
+
+@dataclass
+class DatasetCheck:
+    """A read-back check of a dataset: its files, column profile, preview and shape."""
+
+    files: DataFrame
+    column_profile: DataFrame
+    preview: DataFrame
+    shape: DataFrame
+
+
+def check_dataset(spark: SparkSession, uri: str) -> DatasetCheck:
+    """Check that the dataset at ``uri`` reads back: parts, column layout, rows."""
+    from parquetry.sources.datasets import read_dataset
+
+    df = read_dataset(spark, uri)
+    return DatasetCheck(Pf.dataset_file_inventory(df), Pf.column_profile(df), Pf.preview(df), Pf.shape(df))
+
+
 def inspect_dataset(spark: SparkSession, tables_dir: str, year=None, id_column: str = S.KEY) -> DataFrame:
     """The one-row inspection summary of the published dataset."""
     return inspect(for_year(table(spark, tables_dir, PUBLISHED), year), id_column).summary

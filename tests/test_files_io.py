@@ -123,3 +123,20 @@ def test_archive_conversion_from_a_manifest(spark, workdir):
     conv = convert_archives(manifest, 2018, os.path.join(workdir, "out"))
     assert [(r.application_number, r.decision) for r in conv.records.collect()] == [("1", "ACCEPTED")]
     assert conv.funnel["unreadable_archives"] == 1
+
+
+def test_check_and_inspect_a_written_dataset(spark, workdir):
+    from parquetry.plans.inspect import check_dataset, inspect_path
+
+    # Made-up records with one repeated key.
+    rows = [("1", "ACCEPTED"), ("1", "REJECTED"), ("2", None), (None, "ACCEPTED")]
+    df = spark.createDataFrame(rows, "application_number string, decision string").repartition(2)
+    uri = "file:" + os.path.join(workdir, "2018.parquet")
+    write_dataset(df, uri)
+    c = check_dataset(spark, uri)
+    inv = c.files.first()
+    parts = sorted(f for f in os.listdir(uri[5:]) if f.endswith(".parquet"))
+    assert inv.n_parts <= len(parts) and inv.first_parts == sorted(inv.first_parts)[:5]
+    assert c.shape.first().asDict() == {"n_rows": 4, "n_columns": 2}
+    s = inspect_path(spark, uri).summary.first()
+    assert (s.accepted, s.rejected, s.null_decisions, s.duplicate_keys, s.duplicate_rows) == (2, 1, 1, 1, 2)
