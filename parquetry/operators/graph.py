@@ -1,13 +1,16 @@
 """Connected groups of keys that share identifying values, found by label propagation.
 
 Keys and values form a bipartite graph. Each round, every value takes the smallest
-label among its keys, then every key takes the smallest label among its values,
-until no label changes; a key's final label is the smallest key of its group. Each
-round is a pair of aggregates and joins; lineage is cut by checkpointing every round.
+label among its keys, then every key takes the smallest label among its values, and
+then every key takes its label's own label (pointer jumping, which halves the length
+of label chains each round), until no label changes; a key's final label is the
+smallest key of its group. Each round is a few aggregates and joins; lineage is cut
+by checkpointing every round.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -35,23 +38,33 @@ def key_value_pairs(
     return out.distinct()
 
 
+LOG = logging.getLogger("parquetry")
+
+
 def connected_groups(keys: DataFrame, pairs: DataFrame, key: str = S.KEY) -> DataFrame:
     """Per key: group_key (smallest key in its connected group) and group_size."""
     spark = keys.sparkSession
     checkpoint_dir(spark)
     labels = keys.select(key).distinct().withColumn("label", F.col(key)).checkpoint()
     pairs = pairs.select(key, "kind", "value").checkpoint()
+    rounds = 0
     while True:
+        rounds += 1
         vmin = pairs.join(labels, key).groupBy("kind", "value").agg(F.min("label").alias("vlabel"))
         cand = pairs.join(vmin, ["kind", "value"]).groupBy(key).agg(F.min("vlabel").alias("cand"))
+        hooked = labels.join(cand, key, "left").select(
+            key, F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label")
+        )
+        parents = hooked.select(F.col(key).alias("label"), F.col("label").alias("grand"))
         nxt = (
-            labels.join(cand, key, "left")
-            .select(key, F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"))
+            hooked.join(parents, "label", "left")
+            .select(key, F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"))
             .checkpoint()
         )
         changed = nxt.join(labels.withColumnRenamed("label", "old"), key).where(F.col("label") != F.col("old")).count()
         labels = nxt
         if changed == 0:
             break
+    LOG.info("connected groups settled after %d rounds", rounds)
     sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
     return labels.join(sizes, "label").select(key, F.col("label").alias("group_key"), "group_size")

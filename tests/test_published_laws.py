@@ -154,3 +154,19 @@ def test_read_back_extras_and_missing_columns(spark):
     assert ins.decision_counts is None and ins.duplicate_samples is None and len(ins.notes) == 2
     row = ins.summary.first()
     assert row.duplicate_keys is None and row.null_decisions == row.n_rows
+
+
+def test_linked_groups_long_chain(spark):
+    # Made-up rows: keys k000..k119 chained by shared publication numbers, in shuffled order.
+    import random
+
+    from parquetry.operators.graph import connected_groups, key_value_pairs
+
+    n = 120
+    rows = [(f"k{i:03d}", f"P{i}", f"G{i + 1}" if i + 1 < n else None) for i in range(n)]
+    rows += [(f"k{i:03d}", f"P{i - 1}", None) for i in range(1, n)]
+    random.Random(3).shuffle(rows)
+    df = spark.createDataFrame(rows, "application_number string, publication_number string, patent_number string")
+    pairs = key_value_pairs(df, S.KEY, ["publication_number", "patent_number"])
+    got = {r[S.KEY]: (r.group_key, r.group_size) for r in connected_groups(df.select(S.KEY), pairs).collect()}
+    assert got == {f"k{i:03d}": ("k000", n) for i in range(n)}
