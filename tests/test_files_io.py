@@ -140,3 +140,18 @@ def test_check_and_inspect_a_written_dataset(spark, workdir):
     assert c.shape.first().asDict() == {"n_rows": 4, "n_columns": 2}
     s = inspect_path(spark, uri).summary.first()
     assert (s.accepted, s.rejected, s.null_decisions, s.duplicate_keys, s.duplicate_rows) == (2, 1, 1, 1, 2)
+
+
+def test_single_file_write_caps_row_groups(spark, workdir):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    out = os.path.join(workdir, "one")
+    write_dataset(spark.range(250).selectExpr("cast(id as string) AS s").repartition(3), out, single_file=True, row_group_rows=100)
+    files = glob.glob(os.path.join(out, "*.parquet"))
+    assert len(files) == 1
+    meta = pq.ParquetFile(files[0]).metadata
+    assert meta.num_rows == 250 and meta.num_row_groups == 3
+    assert all(meta.row_group(i).num_rows <= 100 for i in range(3))
+    assert meta.row_group(0).column(0).compression == "SNAPPY"
