@@ -149,3 +149,14 @@ def test_compare_conversion_to_published(spark, case):
             ch = "same" if new[k] in old[k] else "changed"
         want[(k, ch, len(old.get(k, [])))] += 1
     assert_same(spark_rows(conversions.compare_conversion_to_published(spark, d)), want)
+
+
+def test_exact_funnel_agrees_with_observed(spark, case, workdir):
+    from parquetry.plans.convert import exact_funnel
+    from parquetry.sources.files import scan_documents
+
+    d, docs, _ = case
+    files = table(spark, d, "application_files")
+    for dedup in (False, True):
+        conv = convert_year(files, S.DEFAULT_TREE_ROOT, YEAR, os.path.join(workdir, str(dedup)), dedup=dedup)
+        assert exact_funnel(scan_documents(files, S.DEFAULT_TREE_ROOT, YEAR), dedup=dedup) == conv.funnel
