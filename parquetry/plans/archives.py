@@ -35,7 +35,10 @@ def archive_funnel_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per archive: readable, size, member counts, first five member paths and unsafe member paths."""
+    """Per archive: readable, size, member counts, first five member paths and unsafe member paths.
+
+    For an unreadable archive only its URI and ``readable`` are given; the rest is null.
+    """
     archives = table(spark, tables_dir, ARCHIVES)
     members = members_of(archives)
     readable = members.groupBy("archive_uri").agg(F.count_if(F.col("error").isNotNull()).alias("errors"))
@@ -52,7 +55,7 @@ def archive_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(
         "archive_uri",
         is_readable.alias("readable"),
-        "length",
+        F.when(is_readable, F.col("length")).alias("length"),
         F.when(is_readable, F.coalesce("n_members", F.lit(0))).cast("bigint").alias("n_members"),
         F.when(is_readable, F.coalesce("n_documents", F.lit(0))).cast("bigint").alias("n_documents"),
         F.when(is_readable, F.coalesce("first_members", F.array().cast("array<string>"))).alias("first_members"),

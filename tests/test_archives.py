@@ -89,7 +89,7 @@ def test_archive_inventory(spark):
     for uri, ms in by.items():
         r = inv[uri]
         if any(m.error for m in ms):
-            assert r.readable is False and r.n_members is None and r.first_members is None
+            assert r.readable is False and r.n_members is None and r.first_members is None and r.length is None
         else:
             paths = sorted(m.path for m in ms)
             assert r.readable and r.n_members == len(ms)
