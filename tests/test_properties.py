@@ -95,3 +95,62 @@ def test_funnel_laws_and_dedup_independent_of_partitioning(spark, items, parts):
     assert one.count() == f.written
     again = first_per_key(one, S.KEY, ["path"], null_tiebreak=["path"])
     assert sorted(r.path for r in again.collect()) == sorted(r.path for r in one.collect())
+
+
+member_name = st.sampled_from(["2018/a.json", "2018/b.JSON", "2018/sub/c.json", "2018/../x/d.json", "2018/n.txt", "2018/a.json"])
+archive_strategy = st.lists(
+    st.tuples(
+        st.lists(st.tuples(member_name, st.binary(max_size=40)), max_size=5),
+        st.one_of(st.none(), st.floats(0.05, 0.95)),
+    ),
+    min_size=1,
+    max_size=4,
+)
+
+
+def _tar(members):
+    import io
+    import tarfile
+
+    buf = io.BytesIO()
+    with tarfile.open(fileobj=buf, mode="w:gz") as tf:
+        info = tarfile.TarInfo("2018/")
+        info.type = tarfile.DIRTYPE
+        tf.addfile(info)
+        for name, data in members:
+            info = tarfile.TarInfo(name)
+            info.size = len(data)
+            tf.addfile(info, io.BytesIO(data))
+    return buf.getvalue()
+
+
+def _reference_members(uri, data):
+    import gzip
+    import io
+    import tarfile
+
+    try:
+        gzip.decompress(data)
+        with tarfile.open(fileobj=io.BytesIO(data), mode="r:gz") as tf:
+            return [(uri, m.name, tf.extractfile(m).read(), m.name.endswith(".json"), False) for m in tf.getmembers() if m.isreg()]
+    except Exception:
+        return [(uri, None, None, None, True)]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(archive_strategy)
+def test_archive_members_match_a_whole_file_read(spark, archives):
+    from parquetry.sources.archives import archive_members
+
+    rows = []
+    for i, (members, cut) in enumerate(archives):
+        data = _tar(members)
+        if cut is not None:
+            data = data[: max(1, int(len(data) * cut))]
+        rows.append((f"file:/g/2018/{i}.tar.gz", data))
+    df = spark.createDataFrame(rows, "archive_uri string, content binary")
+    got = Counter(
+        (r.archive_uri, r.path, r.content, r.is_document, r.error is not None) for r in archive_members(df).collect()
+    )
+    want = Counter(x for uri, data in rows for x in _reference_members(uri, data))
+    assert got == want
