@@ -77,3 +77,12 @@ def test_no_cartesian_products(spark):
     ):
         p = plan(df)
         assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
+
+
+def test_path_only_jobs_do_not_read_document_bytes(spark):
+    from parquetry.plans import documents
+
+    d = tables("sf0.01")
+    for df in (documents.tree_size_by_year(spark, d), documents.file_name_audit(spark, d), documents.scan_documents(spark, d)):
+        scan = [l for l in plan(df).splitlines() if "FileScan" in l][0]
+        assert "content" not in scan.split("ReadSchema:")[1]
