@@ -96,6 +96,25 @@ def publish(spark: SparkSession, source: str, target: str, overwrite: bool = Fal
     return spark.read.parquet(target).count()
 
 
+def write_once(df: DataFrame, target: str) -> bool:
+    """Write ``df`` to ``target`` unless a complete copy is already there; True when written.
+
+    The rows go to a hidden staging folder beside the target (``_staging-<id>``, which
+    Spark's readers skip) and are renamed into place, so ``target`` appears whole or not
+    at all. A replayed write finds the target and does nothing; nothing is deleted.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, target):
+        return False
+    parent, name = target.rstrip("/").rsplit("/", 1)
+    staging = f"{parent}/_staging-{name}-{uuid.uuid4().hex[:12]}"
+    write_dataset(df, staging)
+    if path_exists(spark, target):
+        return False
+    rename(spark, staging, target)
+    return True
+
+
 _POINTER = "_CURRENT"
 
 

@@ -4,10 +4,9 @@ Each job runs until the files present have been processed (``availableNow``) and
 be started again with the same checkpoint to take the files that landed since.
 
 Keyed upserts are merge-on-read: every micro-batch writes its own folder
-``batch=<id>`` (rewritten whole if the batch is replayed after a failure), and a
-reader keeps the winning record per key across folders with the same windowed
-top-1 as the batch conversion. Folders can be compacted by rewriting the current
-view.
+``batch=<id>`` exactly once (staged, then renamed into place; a replayed batch finds
+its folder and writes nothing), and a reader keeps the winning record per key across
+folders with the same windowed top-1 as the batch conversion.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from parquetry import schema as S
 from parquetry.operators.dedup import first_per_key
 from parquetry.operators.documents import classify, conform, quarantine
 from parquetry.session import apply_required_conf
+from parquetry.sinks.parquet import write_once
 from parquetry.sources.archives import archive_members
 from parquetry.sources.files import scan_documents
 from parquetry.streaming.sources import ARCHIVE_SCHEMA, FILE_SCHEMA, read_stream
@@ -56,7 +56,7 @@ def status_counts_by_day(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(output, batch_id))
+        write_once(batch, _batch_path(output, batch_id))
 
     _run(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
     return latest_snapshot(spark, output)
@@ -109,13 +109,11 @@ def convert_upsert(
         try:
             recs = conform(batch, keep=("path",))
             recs = first_per_key(recs, S.KEY, ["path"], null_tiebreak=["path"])
-            recs.write.mode("overwrite").parquet(_batch_path(f"{output}/records", batch_id))
-            quarantine(batch).write.mode("overwrite").parquet(_batch_path(f"{output}/quarantine", batch_id))
+            write_once(recs, _batch_path(f"{output}/records", batch_id))
+            write_once(quarantine(batch), _batch_path(f"{output}/quarantine", batch_id))
             st = F.col("status")
-            batch.agg(
-                F.count("*").alias("scanned"),
-                *[F.count_if(st == s).alias(s) for s in S.STATUSES],
-            ).write.mode("overwrite").parquet(_batch_path(f"{output}/funnel", batch_id))
+            counts = batch.agg(F.count("*").alias("scanned"), *[F.count_if(st == s).alias(s) for s in S.STATUSES])
+            write_once(counts, _batch_path(f"{output}/funnel", batch_id))
         finally:
             batch.unpersist()
 
@@ -151,15 +149,16 @@ def archive_conversion(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            batch.where(F.col("error").isNotNull()).select("archive_uri", "error").write.mode("overwrite").parquet(
-                _batch_path(f"{output}/unreadable", batch_id)
+            write_once(
+                batch.where(F.col("error").isNotNull()).select("archive_uri", "error"),
+                _batch_path(f"{output}/unreadable", batch_id),
             )
             docs = batch.where(
                 F.col("error").isNull() & F.col("is_document") & (F.instr("path", "/") > 0) & first.rlike(r"^[0-9]{4}$")
             ).select("archive_uri", "path", first.cast("int").alias("year"), "content")
             recs = conform(classify(docs), keep=("archive_uri", "path", "year"))
             recs = first_per_key(recs, ["year", S.KEY], ["archive_uri", "path"], null_tiebreak=["archive_uri", "path"])
-            recs.write.mode("overwrite").parquet(_batch_path(f"{output}/records", batch_id))
+            write_once(recs, _batch_path(f"{output}/records", batch_id))
         finally:
             batch.unpersist()
 

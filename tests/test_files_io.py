@@ -155,3 +155,13 @@ def test_single_file_write_caps_row_groups(spark, workdir):
     assert meta.num_rows == 250 and meta.num_row_groups == 3
     assert all(meta.row_group(i).num_rows <= 100 for i in range(3))
     assert meta.row_group(0).column(0).compression == "SNAPPY"
+
+
+def test_write_once_is_idempotent(spark, workdir):
+    from parquetry.sinks.parquet import write_once
+
+    target = "file:" + os.path.join(workdir, "batch=0")
+    assert write_once(spark.range(3), target) is True
+    assert write_once(spark.range(7), target) is False
+    assert spark.read.parquet(target).count() == 3
+    assert spark.read.parquet("file:" + workdir).count() == 3
