@@ -23,8 +23,8 @@ def computed_once(df: DataFrame, **columns: Column | str) -> DataFrame:
     not inline a generator's output into the filters and projections above it, so a
     costly expression is not copied into every place that reads its result.
     """
-    fields = ", ".join(f"{c if isinstance(c, str) else '__c' + str(i)} AS {J.q(n)}" for i, (n, c) in enumerate(columns.items()))
     if all(isinstance(c, str) for c in columns.values()):
+        fields = ", ".join(f"{c} AS {J.q(n)}" for n, c in columns.items())
         return df.selectExpr("*", f"inline(array(struct({fields})))")
     structs = [(F.expr(c) if isinstance(c, str) else c).alias(n) for n, c in columns.items()]
     return df.select("*", F.inline(F.array(F.struct(*structs))))
@@ -68,17 +68,16 @@ def assign_status(parsed: DataFrame, allowed: Sequence[str] = S.ALLOWED_DECISION
         f"CASE WHEN NOT parsed THEN '{S.MALFORMED}' WHEN NOT __decision_ok THEN '{S.FILTERED}'"
         f" WHEN size({bad}) > 0 THEN '{S.MISTYPED}' ELSE '{S.KEPT}' END"
     )
-    kept = f"({status}) = '{S.KEPT}'"
-    checked = computed_once(
-        checks,
-        status=status,
-        bad_fields=f"IF(parsed AND __decision_ok, {bad}, NULL)",
+    checked = computed_once(checks, status=status, bad_fields=f"IF(parsed AND __decision_ok, {bad}, NULL)")
+    kept = f"status = '{S.KEPT}'"
+    keyed = computed_once(
+        checked,
         **{
             S.KEY: f"IF({kept}, {J.string_value_sql('__m.' + J.q(S.KEY))}, NULL)",
             "decision": f"IF({kept}, {J.string_value_sql('__m.decision')}, NULL)",
         },
     )
-    return checked.drop("__m", "__decision_ok", *[f"__ok_{n}" for n in names])
+    return keyed.drop("__m", "__decision_ok", *[f"__ok_{n}" for n in names])
 
 
 def classify(scanned: DataFrame, allowed: Sequence[str] = S.ALLOWED_DECISIONS) -> DataFrame:
