@@ -14,24 +14,29 @@ FUNNEL_COLUMNS = (
 )
 
 
-def funnel(classified: DataFrame, by: Sequence[str] = (), key: str = S.KEY) -> DataFrame:
+def funnel(
+    classified: DataFrame, by: Sequence[str] = (), key: str = S.KEY, written_statuses: Sequence[str] = (S.KEPT,)
+) -> DataFrame:
     """Counts of a conversion, overall or per group of ``by``.
 
     scanned = kept + filtered_out and kept = written + duplicates, where a duplicate is
-    a kept record with a non-null key that is not the first of its key.
+    a written record with a non-null key that is not the first of its key. Records of
+    ``written_statuses`` are written (kept ones, and mistyped ones when a conversion
+    casts instead of rejecting); ``written`` counts those that survive deduplication.
     """
     st = F.col("status")
-    kept = st == S.KEPT
+    written = st.isin(list(written_statuses))
     k = F.col(key)
     per = classified.groupBy(*by).agg(
         F.count("*").alias("scanned"),
         F.count_if(st == S.MALFORMED).alias("malformed"),
         F.count_if(st == S.FILTERED).alias("filtered"),
         F.count_if(st == S.MISTYPED).alias("mistyped"),
-        F.count_if(kept).alias("kept"),
-        F.count_if(kept & k.isNull()).alias("null_keys"),
-        F.count_if(kept & k.isNotNull()).alias("_keyed"),
-        F.count_distinct(F.when(kept, k)).alias("_keys"),
+        F.count_if(st == S.KEPT).alias("kept"),
+        F.count_if((st == S.KEPT) & k.isNull()).alias("null_keys"),
+        F.count_if(written).alias("_eligible"),
+        F.count_if(written & k.isNotNull()).alias("_keyed"),
+        F.count_distinct(F.when(written, k)).alias("_keys"),
     )
     dup = F.col("_keyed") - F.col("_keys")
     return per.select(
@@ -40,7 +45,7 @@ def funnel(classified: DataFrame, by: Sequence[str] = (), key: str = S.KEY) -> D
         (F.col("malformed") + F.col("filtered") + F.col("mistyped")).alias("filtered_out"),
         "null_keys",
         dup.alias("duplicates"),
-        (F.col("kept") - dup).alias("written"),
+        (F.col("_eligible") - dup).alias("written"),
     )
 
 

@@ -158,5 +158,9 @@ def test_exact_funnel_agrees_with_observed(spark, case, workdir):
     d, docs, _ = case
     files = table(spark, d, "application_files")
     for dedup in (False, True):
-        conv = convert_year(files, S.DEFAULT_TREE_ROOT, YEAR, os.path.join(workdir, str(dedup)), dedup=dedup)
-        assert exact_funnel(scan_documents(files, S.DEFAULT_TREE_ROOT, YEAR), dedup=dedup) == conv.funnel
+        for strict in (True, False):
+            out = os.path.join(workdir, f"{dedup}-{strict}")
+            conv = convert_year(files, S.DEFAULT_TREE_ROOT, YEAR, out, dedup=dedup, strict_types=strict)
+            scanned = scan_documents(files, S.DEFAULT_TREE_ROOT, YEAR)
+            assert exact_funnel(scanned, dedup=dedup, strict_types=strict) == conv.funnel
+            assert conv.funnel["written"] == conv.records.count()
