@@ -62,8 +62,8 @@ KEY = "application_number"
 TEXT_FIELDS = ("title", "abstract", "summary", "full_description")
 DATE_FIELDS = ("date_produced", "date_published", "filing_date", "patent_issue_date", "abandon_date")
 
-# Folder name that conversions write under when no other is given.
-DEFAULT_OUTPUT_PREFIX = "hupd_processed"
+# Folder that published datasets live under, locally and in an object store.
+DEFAULT_OUTPUT_PREFIX = "patents_processed"
 
 # Document statuses, in the order the checks run.
 MALFORMED, FILTERED, MISTYPED, KEPT = "malformed", "filtered", "mistyped", "kept"

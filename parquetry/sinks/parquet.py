@@ -13,13 +13,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parquetry import schema as S
+
 
 def dataset_path(root: str, year: int | str) -> str:
     """``<root>/<year>.parquet``."""
     return f"{root.rstrip('/')}/{year}.parquet"
 
 
-def object_store_dataset_uri(bucket: str, year: int | str, prefix: str = "hupd_processed") -> str:
+def object_store_dataset_uri(bucket: str, year: int | str, prefix: str = S.DEFAULT_OUTPUT_PREFIX) -> str:
     """``s3://<bucket>/<prefix><year>.parquet``; a non-empty prefix gains a trailing ``/``."""
     p = prefix or ""
     if p and not p.endswith("/"):
