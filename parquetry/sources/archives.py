@@ -107,10 +107,15 @@ def check_archive(source) -> str | None:
             while gz.read(_CHUNK):
                 pass
         return None
-    except (OSError, EOFError, tarfile.TarError, ValueError, UnicodeError) as exc:
+    except Exception as exc:  # any failure to read to the end marks the archive unreadable
         return f"{type(exc).__name__}: {exc}"
 
 
+def _text(name: str) -> str:
+    """A member name as text; bytes that are not UTF-8 become U+FFFD."""
+    return name.encode("utf-8", "surrogateescape").decode("utf-8", "replace")
+
+
 def iter_members(source) -> Iterator[tuple[str, bytes]]:
     """Regular-file members of a readable archive, as (path exactly as stored, bytes)."""
     opener = _bytes_source(source) if isinstance(source, (bytes, bytearray)) else source
@@ -120,7 +125,7 @@ def iter_members(source) -> Iterator[tuple[str, bytes]]:
             for m in tf:
                 if m.isreg():
                     f = tf.extractfile(m)
-                    yield m.name, (f.read() if f is not None else b"")
+                    yield _text(m.name), (f.read() if f is not None else b"")
 
 
 def _members_of_batches(

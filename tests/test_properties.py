@@ -102,6 +102,7 @@ archive_strategy = st.lists(
     st.tuples(
         st.lists(st.tuples(member_name, st.binary(max_size=40)), max_size=5),
         st.one_of(st.none(), st.floats(0.05, 0.95)),
+        st.one_of(st.none(), st.floats(0.1, 0.9)),
     ),
     min_size=1,
     max_size=4,
@@ -137,14 +138,18 @@ def _reference_members(uri, data):
         return [(uri, None, None, None, True)]
 
 
-@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(archive_strategy)
 def test_archive_members_match_a_whole_file_read(spark, archives):
     from parquetry.sources.archives import archive_members
 
     rows = []
-    for i, (members, cut) in enumerate(archives):
+    for i, (members, cut, flip) in enumerate(archives):
         data = _tar(members)
+        if flip is not None:
+            # Deliberately corrupted bytes in the middle of the compressed stream.
+            at = int(len(data) * flip)
+            data = data[:at] + bytes([data[at] ^ 0xFF]) + data[at + 1 :]
         if cut is not None:
             data = data[: max(1, int(len(data) * cut))]
         rows.append((f"file:/g/2018/{i}.tar.gz", data))
