@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from parquetry import schema as S
 from parquetry.functions import documents as J
+from parquetry.session import apply_required_conf
 
 
 def computed_once(df: DataFrame, **columns: Column | str) -> DataFrame:
@@ -34,7 +35,10 @@ def parse_documents(scanned: DataFrame, content: str = "content") -> DataFrame:
     """Add ``parsed`` (exactly one JSON object) and ``doc`` (the object as a variant).
 
     The parse runs once per row, and the later checks read its result as a column.
+    Applies the session settings the parse depends on (last repeated member wins;
+    strings of any length).
     """
+    apply_required_conf(scanned.sparkSession)
     s = computed_once(scanned, __parts=J.wrapped_parts_sql(J.q(content)))
     ok = J.one_object_sql(J.q(content), "__parts")
     s = computed_once(s, parsed=ok, doc=f"IF({ok}, get(__parts, 0), NULL)")

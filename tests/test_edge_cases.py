@@ -49,11 +49,15 @@ CASES = [
     ("nan", "{" + OK + ',"title":NaN}', "malformed"),
     ("bom", "﻿{" + OK + "}", "malformed"),
     ("long_string", "{" + OK + ',"full_description":"' + "x" * 3_000_000 + '"}', "kept"),
+    ("very_long_string", "{" + OK + ',"full_description":"' + "y" * 21_000_000 + '"}', "kept"),
 ]
 
 
 @pytest.fixture(scope="module")
 def statuses(spark):
+    from parquetry.session import apply_required_conf
+
+    apply_required_conf(spark)
     ts = datetime.datetime(2024, 1, 1)
     rows = [(f"{ROOT}2018/{n}.json", ts, len(c.encode()), c.encode("utf-8")) for n, c, _ in CASES]
     rows.append((f"{ROOT}2018/bad_utf8.json", ts, 10, b'{"a":"\xff"}'))
@@ -88,3 +92,4 @@ def test_conformed_values(statuses):
     assert inv[1] is None
     assert recs["decision_twice.json"].decision == "ACCEPTED"
     assert len(recs["long_string.json"].full_description) == 3_000_000
+    assert len(recs["very_long_string.json"].full_description) == 21_000_000
