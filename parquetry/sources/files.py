@@ -15,16 +15,20 @@ from parquetry.functions import paths as P
 FILE_COLUMNS = ("path", "modification_time", "length", "content")
 
 
-def read_document_tree(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
-    """List and read every file below ``root`` with the ``binaryFile`` source.
-
-    Spark's file sources skip names starting with ``_`` or ``.`` and give no row for
-    some zero-byte files; ``file_name_audit`` reports which files a tree holds of each kind.
+def read_document_tree(
+    spark: SparkSession, root: str, glob: str | None = None, year: int | str | None = None
+) -> DataFrame:
+    """List and read every file below ``root`` (only below ``<root>/<year>/`` when a year is given).
+
+    Giving the year lists just that folder, so converting one year never lists the
+    rest of the tree. Content is read only by jobs that select it. Spark's file
+    sources skip names starting with ``_`` or ``.`` and give no row for some zero-byte
+    files; ``file_name_audit`` reports which files a tree holds of each kind.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    df = reader.load(root)
+    df = reader.load(root if year is None else f"{root.rstrip('/')}/{year}/")
     return df.select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
 
 

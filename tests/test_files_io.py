@@ -47,6 +47,10 @@ def test_tree_conversion_round_trip(spark, workdir):
     f = conv.funnel
     assert (f["scanned"], f["malformed"], f["filtered"], f["kept"], f["duplicates"], f["written"]) == (4, 1, 1, 2, 1, 1)
     assert conv.records.columns == list(S.RECORD_FIELDS)
+    one_year = read_document_tree(spark, uri, year=2018)
+    assert one_year.count() == 6 and one_year.where("path LIKE '%/2017/%'").count() == 0
+    conv2 = convert_year(one_year, uri, 2018, os.path.join(workdir, "out2"), dedup=True)
+    assert conv2.funnel == conv.funnel
 
 
 def test_publish_copies_top_level_parts_only(spark, workdir):
