@@ -28,20 +28,34 @@ SCALE_CONF = {
 }
 
 
+def partitions_for(input_bytes: int, target_bytes: int = 256 * 1024 * 1024, minimum: int = 8) -> int:
+    """Shuffle partitions that keep each near ``target_bytes`` when ``input_bytes`` are shuffled."""
+    return max(minimum, -(-int(input_bytes) // target_bytes))
+
+
 def build_session(
     app_name: str = "parquetry",
     master: str | None = None,
     shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
+    input_bytes: int | None = None,
 ) -> SparkSession:
-    """Create or get a session configured for the document jobs."""
+    """Create or get a session configured for the document jobs.
+
+    ``input_bytes`` (the size of the data a job reads) sizes the shuffles: the
+    partition count starts at about one per 256 MiB and adaptive execution coalesces
+    small ones, so a 100 TB conversion does not push hundreds of GB through one task.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     for k, v in {**SCALE_CONF, **REQUIRED_CONF, **(extra or {})}.items():
         builder = builder.config(k, v)
+    if input_bytes and not shuffle_partitions:
+        shuffle_partitions = partitions_for(input_bytes)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder = builder.config("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(shuffle_partitions))
     spark = builder.getOrCreate()
     apply_required_conf(spark)
     return spark
