@@ -99,6 +99,19 @@ def tree_size_by_year(spark: SparkSession, tables_dir: str, root: str = S.DEFAUL
     return Fs.tree_size_by_year(table(spark, tables_dir, FILES), root)
 
 
+def modification_years_by_folder(spark: SparkSession, tables_dir: str, root: str = S.DEFAULT_TREE_ROOT) -> DataFrame:
+    """Scanned files and bytes per year folder and UTC year of modification time.
+
+    Shows how far back arriving files are dated, which a streaming watermark has to
+    allow for, and which folders receive back-dated files.
+    """
+    apply_required_conf(spark)
+    scanned = Fs.scan_documents(table(spark, tables_dir, FILES), root).where(F.col("year").isNotNull())
+    return scanned.groupBy("year", F.year("modification_time").alias("modified_year")).agg(
+        F.count("*").alias("n_files"), F.sum("length").cast("bigint").alias("bytes")
+    )
+
+
 def file_name_audit(spark: SparkSession, tables_dir: str, root: str = S.DEFAULT_TREE_ROOT) -> DataFrame:
     """Per file under the root: counted as a document, hidden from default scans, empty, name suffix."""
     return Fs.file_name_audit(table(spark, tables_dir, FILES), root)
@@ -205,6 +218,15 @@ FROM (SELECT *, regexp_extract(path, '[^/]*$') AS name FROM application_files)
 WHERE starts_with(path, 'file:/mnt/corpus/raw/')
 """
 
+MODIFICATION_YEARS_BY_FOLDER_SQL = r"""
+SELECT split_part(substr(path, 22), '/', 1) AS year,
+       year(timezone('UTC', modification_time))::INTEGER AS modified_year,
+       count(*)::BIGINT AS n_files, sum(length)::BIGINT AS bytes
+FROM application_files
+WHERE starts_with(path, 'file:/mnt/corpus/raw/') AND ends_with(path, '.json') AND contains(substr(path, 22), '/')
+GROUP BY 1, 2
+"""
+
 IDENTICAL_FILE_COPIES_SQL = r"""
 SELECT min(path) AS first_path, count(*)::BIGINT AS n_files, list_sort(list(path)) AS paths, any_value(length) AS length
 FROM application_files
