@@ -76,6 +76,15 @@ def examiner_workload(df: DataFrame, key: str = S.KEY) -> DataFrame:
     )
 
 
+def examiner_acceptance_by_year(df: DataFrame) -> DataFrame:
+    """Per examiner (not null or empty) and year: accepted and rejected rows and the acceptance rate."""
+    rows = df.where(F.col("examiner_id").isNotNull() & (F.col("examiner_id") != "") & (_accepted() | _rejected()))
+    per = rows.groupBy("examiner_id", "year").agg(
+        F.count_if(_accepted()).alias("accepted"), F.count_if(_rejected()).alias("rejected")
+    )
+    return per.withColumn("acceptance_rate", F.col("accepted") / (F.col("accepted") + F.col("rejected")))
+
+
 def _empty_inventor() -> Column:
     return F.struct(*[F.lit("").alias(n) for n in S.INVENTOR_FIELDS])
 

@@ -164,6 +164,11 @@ def examiner_workload(spark: SparkSession, tables_dir: str, year=None) -> DataFr
     return R.examiner_workload(_published(spark, tables_dir, year))
 
 
+def examiner_acceptance_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted and rejected rows per examiner and year, to follow how decisions change over time."""
+    return R.examiner_acceptance_by_year(_published(spark, tables_dir))
+
+
 def approx_distinct_keys(spark: SparkSession, tables_dir: str, year=None) -> DataFrame:
     """An estimate of distinct keys, and the exact row count."""
     return Sk.approx_distinct(_published(spark, tables_dir, year))
@@ -339,6 +344,16 @@ SELECT examiner_id, count(*)::BIGINT AS n_rows, count(DISTINCT application_numbe
 FROM published_applications WHERE examiner_id IS NOT NULL AND examiner_id <> '' GROUP BY examiner_id
 """
 
+EXAMINER_ACCEPTANCE_BY_YEAR_SQL = """
+SELECT examiner_id, year,
+       count(*) FILTER (WHERE decision = 'ACCEPTED')::BIGINT AS accepted,
+       count(*) FILTER (WHERE decision = 'REJECTED')::BIGINT AS rejected,
+       (count(*) FILTER (WHERE decision = 'ACCEPTED'))::DOUBLE / count(*) AS acceptance_rate
+FROM published_applications
+WHERE examiner_id IS NOT NULL AND examiner_id <> '' AND decision IN ('ACCEPTED', 'REJECTED')
+GROUP BY examiner_id, year
+"""
+
 APPROX_FREQUENT_KEYS_SQL = """
 SELECT application_number, count(*)::BIGINT AS n_est FROM published_applications
 WHERE application_number IS NOT NULL GROUP BY application_number
