@@ -169,3 +169,36 @@ def test_write_once_is_idempotent(spark, workdir):
     assert write_once(spark.range(7), target) is False
     assert spark.read.parquet(target).count() == 3
     assert spark.read.parquet("file:" + workdir).count() == 3
+
+
+def test_tree_and_archive_of_the_same_files_agree(spark, workdir):
+    import io
+    import tarfile
+
+    from parquetry.plans.convert import convert_archives
+    from parquetry.sources.archives import read_archive_files
+    from tests.helpers import spark_rows
+
+    files = {
+        "2018/a.json": doc("1", "ACCEPTED", title="A"),
+        "2018/sub/b.json": doc("1", "REJECTED"),
+        "2018/c.json": doc(None, "ACCEPTED"),
+        "2018/d.json": b"{broken",
+        "2018/e.json": doc("2", "REJECTED", inventor_list=[{"inventor_city": "X", "zip": 1}, None]),
+    }
+    root = os.path.join(workdir, "raw")
+    write_tree(root, files)
+    tree = convert_year(read_document_tree(spark, "file:" + root + "/"), "file:" + root + "/", 2018, os.path.join(workdir, "t"), dedup=True)
+    buf = io.BytesIO()
+    with tarfile.open(fileobj=buf, mode="w:gz") as tf:
+        for name, data in files.items():
+            info = tarfile.TarInfo(name)
+            info.size = len(data)
+            tf.addfile(info, io.BytesIO(data))
+    adir = os.path.join(workdir, "archives", "2018")
+    os.makedirs(adir)
+    with open(os.path.join(adir, "2018-000.tar.gz"), "wb") as f:
+        f.write(buf.getvalue())
+    arch = convert_archives(read_archive_files(spark, "file:" + os.path.join(workdir, "archives")), 2018, os.path.join(workdir, "a"))
+    assert spark_rows(tree.records) == spark_rows(arch.records)
+    assert {k: v for k, v in tree.funnel.items()} == {k: v for k, v in arch.funnel.items() if k != "unreadable_archives"}
