@@ -7,7 +7,6 @@ makes a write all-or-nothing at the folder level; an existing target is refused
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Sequence
 
@@ -115,51 +114,3 @@ def write_once(df: DataFrame, target: str) -> bool:
         return False
     rename(spark, staging, target)
     return True
-
-
-_POINTER = "_CURRENT"
-
-
-def write_version(df: DataFrame, base: str) -> str:
-    """Write ``df`` as a new version folder under ``base`` and then make it current.
-
-    The version is complete before the one-line pointer file names it; the pointer is
-    replaced by writing a new file and renaming it over, so readers see the old or the
-    new version, never a mix.
-    """
-    spark = df.sparkSession
-    version = f"v-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-    target = f"{base.rstrip('/')}/{version}"
-    write_dataset(df, target)
-    fs, _, jvm = _fs(spark, base)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/.{_POINTER}.{uuid.uuid4().hex}")
-    stream = fs.create(tmp, True)
-    stream.write(bytearray(version.encode("utf-8")))
-    stream.close()
-    pointer = jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{_POINTER}")
-    if fs.exists(pointer):
-        # Hadoop rename does not replace; the local and HDFS file systems support an atomic replace.
-        fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(pointer.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
-        opts = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-        arr = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-        arr[0] = opts
-        fc.rename(tmp, pointer, arr)
-    else:
-        fs.rename(tmp, pointer)
-    return target
-
-
-def current_version(spark: SparkSession, base: str) -> str:
-    """The folder of the current version under ``base``."""
-    fs, _, jvm = _fs(spark, base)
-    pointer = jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{_POINTER}")
-    stream = fs.open(pointer)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    name = reader.readLine().strip()
-    reader.close()
-    return f"{base.rstrip('/')}/{name}"
-
-
-def read_current(spark: SparkSession, base: str) -> DataFrame:
-    """Read the current version of a versioned dataset."""
-    return spark.read.parquet(current_version(spark, base))

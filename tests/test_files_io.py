@@ -7,7 +7,7 @@ import pytest
 
 from parquetry import schema as S
 from parquetry.plans.convert import convert_year
-from parquetry.sinks.parquet import publish, read_current, write_dataset, write_version
+from parquetry.sinks.parquet import publish, write_dataset
 from parquetry.sources.files import read_document_tree
 
 
@@ -69,10 +69,12 @@ def test_publish_copies_top_level_parts_only(spark, workdir):
 
 
 def test_versions_switch_whole(spark, workdir):
+    from parquetry.sinks.versions import publish_by_year, read_current
+
     base = "file:" + os.path.join(workdir, "published")
-    write_version(spark.range(3).toDF("v"), base)
+    publish_by_year(spark.range(3).selectExpr("id", "2016 AS year"), base)
     assert read_current(spark, base).count() == 3
-    write_version(spark.range(5).toDF("v"), base)
+    publish_by_year(spark.range(5).selectExpr("id", "2017 AS year"), base)
     assert read_current(spark, base).count() == 5
 
 
@@ -202,3 +204,41 @@ def test_tree_and_archive_of_the_same_files_agree(spark, workdir):
     arch = convert_archives(read_archive_files(spark, "file:" + os.path.join(workdir, "archives")), 2018, os.path.join(workdir, "a"))
     assert spark_rows(tree.records) == spark_rows(arch.records)
     assert {k: v for k, v in tree.funnel.items()} == {k: v for k, v in arch.funnel.items() if k != "unreadable_archives"}
+
+
+def test_merges_rewrite_only_touched_years(spark, workdir):
+    from parquetry.sinks.versions import current_manifest, merge_by_key, publish_by_year, read_current
+    from tests.helpers import spark_rows
+
+    base = "file:" + os.path.join(workdir, "published")
+    # Made-up published rows over three years; key 2 appears in 2016 and 2017.
+    rows = [("1", "A", 2016), ("2", "A", 2016), ("2", "B", 2017), ("3", "A", 2018), (None, "N", 2018)]
+    schema = "application_number string, decision string, year int"
+    publish_by_year(spark.createDataFrame(rows, schema), base)
+    first = current_manifest(spark, base)
+    new = spark.createDataFrame([("2", "C", 2018), (None, "M", 2018)], schema)
+    merge_by_key(spark, base, new)
+    second = current_manifest(spark, base)
+    # 2016 and 2018 are rewritten; 2017 held only the replaced row and now has none.
+    assert second[2016] != first[2016] and second[2018] != first[2018] and 2017 not in second
+    got = spark_rows(read_current(spark, base))
+    assert got == spark_rows(spark.createDataFrame([("1", "A", 2016), ("3", "A", 2018), (None, "N", 2018), ("2", "C", 2018), (None, "M", 2018)], schema))
+    only_2019 = spark.createDataFrame([("9", "X", 2019)], schema)
+    merge_by_key(spark, base, only_2019)
+    third = current_manifest(spark, base)
+    assert {y: third[y] for y in (2016, 2018)} == {y: second[y] for y in (2016, 2018)} and 2019 in third
+    assert read_current(spark, base).count() == 6
+
+
+def test_merging_twice_changes_nothing_more(spark, workdir):
+    from parquetry.sinks.versions import merge_by_key, publish_by_year, read_current
+    from tests.helpers import spark_rows
+
+    base = "file:" + os.path.join(workdir, "published")
+    schema = "application_number string, decision string, year int"
+    publish_by_year(spark.createDataFrame([("1", "A", 2016), ("1", "A", 2016), ("2", "B", 2017)], schema), base)
+    new = spark.createDataFrame([("1", "C", 2018)], schema)
+    merge_by_key(spark, base, new)
+    once = spark_rows(read_current(spark, base))
+    merge_by_key(spark, base, new)
+    assert spark_rows(read_current(spark, base)) == once
