@@ -34,6 +34,7 @@ def read_document_tree(
 
 def files_under(files: DataFrame, root: str, year: str | int | None = None) -> DataFrame:
     """Files below ``root`` (and below ``<root><year>/`` when a year is given), with ``year``."""
+    root = root if root.endswith("/") else root + "/"
     prefix = root if year is None else f"{root}{year}/"
     return files.where(P.under_root("path", prefix)).withColumn("year", P.year_segment("path", root))
 
@@ -63,6 +64,7 @@ def tree_size_by_year(files: DataFrame, root: str) -> DataFrame:
 
 def file_name_audit(files: DataFrame, root: str) -> DataFrame:
     """Per file below the root: scanned by the name rule, hidden from default scans, empty, suffix."""
+    root = root if root.endswith("/") else root + "/"
     return files.where(P.under_root("path", root)).select(
         "path",
         P.is_json_name("path").alias("scanned"),

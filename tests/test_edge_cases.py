@@ -93,3 +93,15 @@ def test_conformed_values(statuses):
     assert recs["decision_twice.json"].decision == "ACCEPTED"
     assert len(recs["long_string.json"].full_description) == 3_000_000
     assert len(recs["very_long_string.json"].full_description) == 21_000_000
+
+
+def test_root_with_or_without_trailing_slash(spark):
+    from pyspark.sql import functions as F
+
+    rows = [("file:/t/2018/a.json", 2, b"{}"), ("file:/t/2019/sub/b.json", 2, b"{}")]
+    df = spark.createDataFrame(rows, "path string, length bigint, content binary").withColumn(
+        "modification_time", F.current_timestamp()
+    )
+    with_slash = {r.path: r.year for r in scan_documents(df, "file:/t/").collect()}
+    without = {r.path: r.year for r in scan_documents(df, "file:/t").collect()}
+    assert with_slash == without == {"file:/t/2018/a.json": "2018", "file:/t/2019/sub/b.json": "2019"}

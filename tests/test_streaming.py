@@ -87,8 +87,10 @@ def test_windowed_counts_drop_files_behind_the_watermark(spark, workdir):
 def test_archive_conversion_equals_batch(spark, workdir):
     d = tables("sf0.01")
     landing, cp, out = f"{workdir}/in", f"{workdir}/cp", f"{workdir}/out"
-    for part in range(2):
-        land(spark, d, "application_archives", "archive_uri", landing, 2, part)
+    land(spark, d, "application_archives", "archive_uri", landing, 2, 0)
+    jobs.archive_conversion(spark, landing, cp, out, max_files_per_trigger=1)
+    # Restart with the same checkpoint after more archives landed.
+    land(spark, d, "application_archives", "archive_uri", landing, 2, 1)
     got = jobs.archive_conversion(spark, landing, cp, out, max_files_per_trigger=1)
     years = [r[0] for r in got.select("year").distinct().collect()]
     want = Counter()
