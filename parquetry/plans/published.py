@@ -174,9 +174,9 @@ def approx_distinct_keys(spark: SparkSession, tables_dir: str, year=None) -> Dat
     return Sk.approx_distinct(_published(spark, tables_dir, year))
 
 
-def approx_frequent_keys(spark: SparkSession, tables_dir: str, support: float = 0.01) -> DataFrame:
-    """Keys holding at least ``support`` of the keyed rows, with their counts."""
-    return Sk.frequent_keys(_published(spark, tables_dir), S.KEY, support)
+def approx_frequent_keys(spark: SparkSession, tables_dir: str, support: float = 0.01, error: float = 0.001) -> DataFrame:
+    """Keys holding at least ``support`` of the keyed rows, with counts within ``error`` of the rows."""
+    return Sk.frequent_keys(_published(spark, tables_dir), S.KEY, support, error)
 
 
 def approx_description_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -354,8 +354,3 @@ WHERE examiner_id IS NOT NULL AND examiner_id <> '' AND decision IN ('ACCEPTED',
 GROUP BY examiner_id, year
 """
 
-APPROX_FREQUENT_KEYS_SQL = """
-SELECT application_number, count(*)::BIGINT AS n_est FROM published_applications
-WHERE application_number IS NOT NULL GROUP BY application_number
-HAVING count(*) >= 0.01 * (SELECT count(*) FROM published_applications WHERE application_number IS NOT NULL)
-"""

@@ -170,3 +170,26 @@ def test_linked_groups_long_chain(spark):
     pairs = key_value_pairs(df, S.KEY, ["publication_number", "patent_number"])
     got = {r[S.KEY]: (r.group_key, r.group_size) for r in connected_groups(df.select(S.KEY), pairs).collect()}
     assert got == {f"k{i:03d}": ("k000", n) for i in range(n)}
+
+
+def test_frequent_keys_bounds_on_many_small_partitions(spark):
+    # Made-up keys: a hot key, a few warm ones and a long tail, spread over 12 partitions.
+    import random
+
+    from parquetry.operators.sketches import frequent_keys
+
+    rnd = random.Random(5)
+    keys = ["hot"] * 3000 + [f"w{i}" for i in range(6) for _ in range(130)] + [f"t{rnd.randrange(9000)}" for _ in range(6000)]
+    rnd.shuffle(keys)
+    df = spark.createDataFrame([(k,) for k in keys], "application_number string").repartition(12)
+    n = len(keys)
+    f = Counter(keys)
+    s, e = 0.01, 0.002
+    got = {r.application_number: r.n_est for r in frequent_keys(df, support=s, error=e).collect()}
+    for k, c in f.items():
+        if c >= s * n:
+            assert k in got
+        if c < (s - e) * n:
+            assert k not in got
+    for k, est in got.items():
+        assert f[k] - e * n <= est <= f[k]
