@@ -65,14 +65,26 @@ def identical_file_copies(scanned: DataFrame) -> DataFrame:
     return groups.where(F.col("n_files") >= 2).select("first_path", "n_files", "paths", "length")
 
 
+def record_digest(columns=S.RECORD_FIELDS):
+    """SHA-256 of a record's canonical JSON: equal records, nulls and list order included, share it.
+
+    Comparing digests instead of records keeps the text columns out of shuffles.
+    """
+    return F.sha2(F.to_json(F.struct(*[F.col(n) for n in columns])), 256)
+
+
 def conflicting_versions(records: DataFrame, key: str = S.KEY) -> DataFrame:
-    """Keys held by two or more kept records: records, distinct record versions and year folders."""
-    keyed = records.where(F.col(key).isNotNull())
-    rec = F.struct(*[F.col(n) for n in S.RECORD_FIELDS])
-    versions = keyed.select(key, rec.alias("rec")).distinct().groupBy(key).agg(F.count("*").alias("n_versions"))
-    per = keyed.groupBy(key).agg(F.count("*").alias("n_records"), F.count_distinct("year").alias("n_years"))
-    per = per.where(F.col("n_records") >= 2)
-    return per.join(versions, key).select(key, "n_records", "n_versions", "n_years")
+    """Keys held by two or more kept records: records, distinct record versions and year folders.
+
+    Versions are told apart by record digests, so only keys, digests and years are shuffled.
+    """
+    keyed = records.where(F.col(key).isNotNull()).select(key, "year", record_digest().alias("digest"))
+    per = keyed.groupBy(key).agg(
+        F.count("*").alias("n_records"),
+        F.count_distinct("digest").alias("n_versions"),
+        F.count_distinct("year").alias("n_years"),
+    )
+    return per.where(F.col("n_records") >= 2).select(key, "n_records", "n_versions", "n_years")
 
 
 def decision_conflicts(kept: DataFrame, key: str = S.KEY) -> DataFrame:
