@@ -156,10 +156,17 @@ def date_format_check(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def exact_duplicate_rows(df: DataFrame, count_name: str = "copies") -> DataFrame:
     """Distinct rows that occur two or more times, with their number of occurrences.
 
-    Identical rows collapse in the partial aggregate before the shuffle.
+    Rows are first fingerprinted with two built-in hashes (96 bits); only fingerprints
+    cross the shuffle to find those seen twice. The rows carrying such a fingerprint
+    are then grouped by all their columns, which keeps the answer exact whatever the
+    fingerprints collide on. Adaptive execution broadcasts the repeated fingerprints
+    when they measure small and shuffles them otherwise.
     """
     cols = [F.col(f"`{c}`") for c in df.columns]
-    return df.groupBy(*cols).agg(F.count("*").alias(count_name)).where(F.col(count_name) > 1)
+    fp = df.select("*", F.xxhash64(*cols).alias("__h1"), F.hash(*cols).alias("__h2"))
+    repeated = fp.groupBy("__h1", "__h2").count().where(F.col("count") > 1).select("__h1", "__h2")
+    candidates = fp.join(repeated, ["__h1", "__h2"], "left_semi").select(*cols)
+    return candidates.groupBy(*cols).agg(F.count("*").alias(count_name)).where(F.col(count_name) > 1)
 
 
 def dataset_files(df: DataFrame) -> DataFrame:
