@@ -50,7 +50,8 @@ def write_dataset(
     w.parquet(uri)
 
 
-def _fs(spark: SparkSession, uri: str):
+def filesystem(spark: SparkSession, uri: str):
+    """The Hadoop file system of ``uri``, the path itself, and the JVM gateway."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(uri)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
@@ -58,7 +59,7 @@ def _fs(spark: SparkSession, uri: str):
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Rename a path this job wrote (a metadata operation on HDFS and local file systems)."""
-    fs, s, jvm = _fs(spark, src)
+    fs, s, jvm = filesystem(spark, src)
     d = jvm.org.apache.hadoop.fs.Path(dst)
     if not fs.rename(s, d):
         raise OSError(f"could not rename {src} to {dst}")
@@ -66,19 +67,19 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
 
 def path_exists(spark: SparkSession, uri: str) -> bool:
     """True when something exists at ``uri``."""
-    fs, p, _ = _fs(spark, uri)
+    fs, p, _ = filesystem(spark, uri)
     return bool(fs.exists(p))
 
 
 def remove_own_folder(spark: SparkSession, uri: str) -> None:
     """Remove a folder the calling job created in the same run (a staging folder)."""
-    fs, p, _ = _fs(spark, uri)
+    fs, p, _ = filesystem(spark, uri)
     fs.delete(p, True)
 
 
 def list_dirs(spark: SparkSession, uri: str) -> list[str]:
     """Names of the folders directly inside ``uri`` (a small listing of one level)."""
-    fs, p, _ = _fs(spark, uri)
+    fs, p, _ = filesystem(spark, uri)
     return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
 
 
@@ -88,7 +89,7 @@ def publish(spark: SparkSession, source: str, target: str, overwrite: bool = Fal
     Subfolders and other files are ignored; a source without parts is refused. Rows are
     preserved, part names and bytes are Spark's. Returns the number of rows published.
     """
-    fs, p, _ = _fs(spark, source)
+    fs, p, _ = filesystem(spark, source)
     parts = [st.getPath().toString() for st in fs.listStatus(p) if st.isFile() and st.getPath().getName().endswith(".parquet")]
     if not parts:
         raise ValueError(f"refusing to publish {source!r}: no top-level Parquet parts")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parquetry import schema as S
-from parquetry.sinks.parquet import _fs, list_dirs, remove_own_folder, rename, write_dataset
+from parquetry.sinks.parquet import filesystem, list_dirs, remove_own_folder, rename, write_dataset
 
 POINTER = "_CURRENT"
 MANIFESTS = "_manifests"
@@ -25,14 +25,14 @@ DATA = "data"
 
 
 def _write_text(spark: SparkSession, uri: str, text: str) -> None:
-    fs, p, _ = _fs(spark, uri)
+    fs, p, _ = filesystem(spark, uri)
     stream = fs.create(p, False)
     stream.write(bytearray(text.encode("utf-8")))
     stream.close()
 
 
 def _read_text(spark: SparkSession, uri: str) -> str:
-    fs, p, jvm = _fs(spark, uri)
+    fs, p, jvm = filesystem(spark, uri)
     reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
     lines = []
     line = reader.readLine()
@@ -46,7 +46,7 @@ def _read_text(spark: SparkSession, uri: str) -> str:
 def _replace_pointer(spark: SparkSession, base: str, manifest_name: str) -> None:
     tmp = f"{base}/.{POINTER}.{uuid.uuid4().hex}"
     _write_text(spark, tmp, manifest_name)
-    fs, src, jvm = _fs(spark, tmp)
+    fs, src, jvm = filesystem(spark, tmp)
     dst = jvm.org.apache.hadoop.fs.Path(f"{base}/{POINTER}")
     if fs.exists(dst):
         fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(dst.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
@@ -60,7 +60,7 @@ def _replace_pointer(spark: SparkSession, base: str, manifest_name: str) -> None
 def current_manifest(spark: SparkSession, base: str) -> dict[int, str]:
     """Year to folder of the current version (empty when nothing is published yet)."""
     base = base.rstrip("/")
-    fs, p, _ = _fs(spark, f"{base}/{POINTER}")
+    fs, p, _ = filesystem(spark, f"{base}/{POINTER}")
     if not fs.exists(p):
         return {}
     name = _read_text(spark, f"{base}/{POINTER}").strip()
