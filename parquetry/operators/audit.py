@@ -103,3 +103,29 @@ def keys_across_years(kept: DataFrame, key: str = S.KEY) -> DataFrame:
         F.array_sort(F.collect_set("year")).alias("years"), F.count("*").alias("n_records")
     )
     return per.where(F.size("years") >= 2)
+
+
+def version_changes(before: DataFrame, after: DataFrame, key: str = S.KEY) -> DataFrame:
+    """Per non-null key in either set of rows: added, removed, same (equal multisets of records) or changed.
+
+    Rows are counted per key and record digest on each side and the counts joined, so
+    only keys, digests and counts are shuffled and no key's rows are gathered.
+    """
+    def counted(df: DataFrame, name: str) -> DataFrame:
+        d = df.where(F.col(key).isNotNull()).select(key, record_digest().alias("digest"))
+        return d.groupBy(key, "digest").agg(F.count("*").alias(name))
+
+    pairs = counted(before, "cb").join(counted(after, "ca"), [key, "digest"], "full_outer")
+    cb, ca = F.coalesce(F.col("cb"), F.lit(0)), F.coalesce(F.col("ca"), F.lit(0))
+    per = pairs.groupBy(key).agg(
+        F.sum(cb).cast("bigint").alias("n_before"),
+        F.sum(ca).cast("bigint").alias("n_after"),
+        F.bool_and(cb == ca).alias("equal"),
+    )
+    change = (
+        F.when(F.col("n_before") == 0, F.lit("added"))
+        .when(F.col("n_after") == 0, F.lit("removed"))
+        .when(F.col("equal"), F.lit("same"))
+        .otherwise(F.lit("changed"))
+    )
+    return per.select(key, change.alias("change"), "n_before", "n_after")

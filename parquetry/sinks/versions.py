@@ -60,16 +60,22 @@ def _replace_pointer(spark: SparkSession, base: str, manifest_name: str) -> None
 def current_manifest(spark: SparkSession, base: str) -> dict[int, str]:
     """Year to folder of the current version (empty when nothing is published yet)."""
     base = base.rstrip("/")
-    fs, p, _ = filesystem(spark, f"{base}/{POINTER}")
-    if not fs.exists(p):
+    name = _current_name(spark, base)
+    if name is None:
+        return {}
+    return _parse_manifest(_read_text(spark, f"{base}/{MANIFESTS}/{name}"))[0]
+
+
+def previous_manifest(spark: SparkSession, base: str) -> dict[int, str]:
+    """Year to folder of the version before the current one (empty when there is none)."""
+    base = base.rstrip("/")
+    name = _current_name(spark, base)
+    if name is None:
+        return {}
+    previous = _parse_manifest(_read_text(spark, f"{base}/{MANIFESTS}/{name}"))[1]
+    if previous is None:
         return {}
-    name = _read_text(spark, f"{base}/{POINTER}").strip()
-    out = {}
-    for line in _read_text(spark, f"{base}/{MANIFESTS}/{name}").splitlines():
-        if line.strip():
-            year, folder = line.split("\t", 1)
-            out[int(year)] = folder
-    return out
+    return _parse_manifest(_read_text(spark, f"{base}/{MANIFESTS}/{previous}"))[0]
 
 
 def _write_years(df: DataFrame, base: str) -> dict[int, str]:
@@ -90,13 +96,32 @@ def _write_years(df: DataFrame, base: str) -> dict[int, str]:
     return folders
 
 
+def _current_name(spark: SparkSession, base: str) -> str | None:
+    fs, p, _ = filesystem(spark, f"{base}/{POINTER}")
+    return _read_text(spark, f"{base}/{POINTER}").strip() if fs.exists(p) else None
+
+
 def _publish(spark: SparkSession, base: str, manifest: dict[int, str]) -> None:
     name = f"{uuid.uuid4().hex}.tsv"
-    body = "".join(f"{y}\t{manifest[y]}\n" for y in sorted(manifest))
+    previous = _current_name(spark, base) or ""
+    body = f"previous\t{previous}\n" + "".join(f"{y}\t{manifest[y]}\n" for y in sorted(manifest))
     _write_text(spark, f"{base}/{MANIFESTS}/{name}", body)
     _replace_pointer(spark, base, name)
 
 
+def _parse_manifest(text: str) -> tuple[dict[int, str], str | None]:
+    years, previous = {}, None
+    for line in text.splitlines():
+        if not line.strip():
+            continue
+        left, right = line.split("\t", 1)
+        if left == "previous":
+            previous = right or None
+        else:
+            years[int(left)] = right
+    return years, previous
+
+
 def publish_by_year(df: DataFrame, base: str) -> dict[int, str]:
     """Publish ``df`` (with a ``year`` column) as a new current version; all years rewritten."""
     base = base.rstrip("/")

@@ -164,3 +164,23 @@ def test_exact_funnel_agrees_with_observed(spark, case, workdir):
             scanned = scan_documents(files, S.DEFAULT_TREE_ROOT, YEAR)
             assert exact_funnel(scanned, dedup=dedup, strict_types=strict) == conv.funnel
             assert conv.funnel["written"] == conv.records.count()
+
+
+def test_merge_changes(spark, case, workdir):
+    d, docs, _ = case
+    pub = [r for r in table(spark, d, "published_applications").collect()]
+    new = [docs.info[p] for p in docs.winners()]
+    new_by_key = {}
+    for x in new:
+        if x["key"] is not None:
+            new_by_key.setdefault(x["key"], []).append(norm((*record(x["doc"]), YEAR)))
+    old_by_key = {}
+    for r in pub:
+        if r[S.KEY] in new_by_key:
+            old_by_key.setdefault(r[S.KEY], []).append(norm(tuple(r)))
+    got = {r[S.KEY]: (r.change, r.n_before, r.n_after) for r in conversions.merge_changes(spark, d, base=os.path.join(workdir, "pub")).collect()}
+    for k, rows in new_by_key.items():
+        before = old_by_key.get(k, [])
+        want = "added" if not before else ("same" if Counter(before) == Counter(rows) else "changed")
+        assert got[k] == (want, len(before), len(rows))
+    assert all(v[0] == "same" for k, v in got.items() if k not in new_by_key)
