@@ -157,13 +157,12 @@ def test_exact_funnel_agrees_with_observed(spark, case, workdir):
 
     d, docs, _ = case
     files = table(spark, d, "application_files")
-    for dedup in (False, True):
-        for strict in (True, False):
-            out = os.path.join(workdir, f"{dedup}-{strict}")
-            conv = convert_year(files, S.DEFAULT_TREE_ROOT, YEAR, out, dedup=dedup, strict_types=strict)
-            scanned = scan_documents(files, S.DEFAULT_TREE_ROOT, YEAR)
-            assert exact_funnel(scanned, dedup=dedup, strict_types=strict) == conv.funnel
-            assert conv.funnel["written"] == conv.records.count()
+    for dedup, strict, fill in [(False, True, False), (True, True, False), (False, False, False), (True, False, False), (True, True, True)]:
+        out = os.path.join(workdir, f"{dedup}-{strict}-{fill}")
+        conv = convert_year(files, S.DEFAULT_TREE_ROOT, YEAR, out, dedup=dedup, strict_types=strict, fill=fill)
+        scanned = scan_documents(files, S.DEFAULT_TREE_ROOT, YEAR)
+        assert exact_funnel(scanned, dedup=dedup, fill=fill, strict_types=strict) == conv.funnel
+        assert conv.funnel["written"] == conv.records.count()
 
 
 def test_merge_changes(spark, case, workdir):
