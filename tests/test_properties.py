@@ -10,6 +10,7 @@ from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from parquetry import schema as S
 from parquetry.operators import audit as A
@@ -159,3 +160,22 @@ def test_archive_members_match_a_whole_file_read(spark, archives):
     )
     want = Counter(x for uri, data in rows for x in _reference_members(uri, data))
     assert got == want
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(files_strategy, st.lists(st.integers(0, 2), min_size=25, max_size=25))
+def test_streaming_upsert_equals_batch(spark, items, arrival):
+    import tempfile
+
+    from parquetry.streaming import jobs
+
+    run = tempfile.mkdtemp(prefix="parquetry-prop-")
+    df = frame(spark, items).withColumn("__i", F.monotonically_increasing_id())
+    rows = df.collect()
+    for part in range(3):
+        mine = [r for i, r in enumerate(rows) if arrival[i % len(arrival)] == part]
+        if mine:
+            spark.createDataFrame([tuple(r)[:4] for r in mine], df.drop("__i").schema).coalesce(1).write.mode("append").parquet(f"{run}/in")
+    got = jobs.convert_upsert(spark, f"{run}/in", f"{run}/cp", f"{run}/out", root=ROOT, max_files_per_trigger=1)
+    batch = first_per_key(conform(classify(scan_documents(frame(spark, items), ROOT))), S.KEY, ["path"], null_tiebreak=["path"])
+    assert Counter(map(tuple, got.select("path", S.KEY).collect())) == Counter(map(tuple, batch.select("path", S.KEY).collect()))
