@@ -129,3 +129,31 @@ def version_changes(before: DataFrame, after: DataFrame, key: str = S.KEY) -> Da
         .otherwise(F.lit("changed"))
     )
     return per.select(key, change.alias("change"), "n_before", "n_after")
+
+
+def column_changes(before: DataFrame, after: DataFrame, key: str = S.KEY, columns=(*S.RECORD_FIELDS, "year")) -> DataFrame:
+    """For non-null keys on both sides whose rows differ: the columns whose values differ.
+
+    A column differs for a key when the multiset of its values over the key's rows
+    differs between the two sides. Values are compared by digests, one per (row,
+    column), so no text crosses the shuffle; at most ``len(columns)`` names are
+    gathered per key.
+    """
+    def cells(df: DataFrame, name: str) -> DataFrame:
+        pairs = F.array(
+            *[F.struct(F.lit(c).alias("column"), F.sha2(F.to_json(F.struct(F.col(c).alias("v"))), 256).alias("digest")) for c in columns]
+        )
+        d = df.where(F.col(key).isNotNull()).select(key, F.inline(pairs))
+        return d.groupBy(key, "column", "digest").agg(F.count("*").alias(name))
+
+    joined = cells(before, "cb").join(cells(after, "ca"), [key, "column", "digest"], "full_outer")
+    cb, ca = F.coalesce(F.col("cb"), F.lit(0)), F.coalesce(F.col("ca"), F.lit(0))
+    per_column = joined.groupBy(key, "column").agg(
+        F.bool_and(cb == ca).alias("equal"), F.sum(cb).alias("n_before"), F.sum(ca).alias("n_after")
+    )
+    per_key = per_column.groupBy(key).agg(
+        F.array_sort(F.collect_list(F.when(~F.col("equal"), F.col("column")))).alias("changed_columns"),
+        F.max("n_before").cast("bigint").alias("n_before"),
+        F.max("n_after").cast("bigint").alias("n_after"),
+    )
+    return per_key.where((F.size("changed_columns") > 0) & (F.col("n_before") > 0) & (F.col("n_after") > 0))

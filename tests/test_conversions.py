@@ -183,3 +183,28 @@ def test_merge_changes(spark, case, workdir):
         want = "added" if not before else ("same" if Counter(before) == Counter(rows) else "changed")
         assert got[k] == (want, len(before), len(rows))
     assert all(v[0] == "same" for k, v in got.items() if k not in new_by_key)
+
+
+def test_merge_column_changes(spark, case, workdir):
+    d, docs, _ = case
+    pub = table(spark, d, "published_applications").collect()
+    cols = [*S.RECORD_FIELDS, "year"]
+    new_by_key = {}
+    for p in docs.winners():
+        x = docs.info[p]
+        if x["key"] is not None:
+            new_by_key.setdefault(x["key"], []).append(dict(zip(cols, norm((*record(x["doc"]), YEAR)))))
+    old_by_key = {}
+    for r in pub:
+        if r[S.KEY] in new_by_key:
+            old_by_key.setdefault(r[S.KEY], []).append(dict(zip(cols, norm(tuple(r)))))
+    want = {}
+    for k, after in new_by_key.items():
+        before = old_by_key.get(k, [])
+        if not before:
+            continue
+        changed = sorted(c for c in cols if Counter(r[c] for r in before) != Counter(r[c] for r in after))
+        if changed:
+            want[k] = (changed, len(before), len(after))
+    got = {r[S.KEY]: (r.changed_columns, r.n_before, r.n_after) for r in conversions.merge_column_changes(spark, d, base=os.path.join(workdir, "pub")).collect()}
+    assert got == want
