@@ -22,6 +22,7 @@ _LOWER_CODES[ord("A") : ord("Z") + 1] = _BYTE_CODES[ord("a") : ord("z") + 1]
 _BASE = 0x9E3779B97F4A7C15
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[9, 10, 11, 12, 13, 32]] = False
+IS_LETTER = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
 
 
 class Words(NamedTuple):
@@ -93,8 +94,11 @@ def _offsets(texts: pa.Array) -> np.ndarray:
     return np.frombuffer(buffer, dtype=kind)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
 
 
-def words_of(texts: pa.Array, lower: bool = False) -> Words:
-    """Words of all texts of a block (a null text has none); ``lower`` folds A-Z before hashing."""
+def words_of(texts: pa.Array, lower: bool = False, inner: np.ndarray = _IS_WORD) -> Words:
+    """Words of all texts of a block (a null text has none); ``lower`` folds A-Z before hashing.
+
+    ``inner`` says for each byte value whether it belongs to words.
+    """
     if texts.null_count:
         texts = texts.fill_null("")
     offsets = _offsets(texts)
@@ -103,12 +107,17 @@ def words_of(texts: pa.Array, lower: bool = False) -> Words:
     data = np.frombuffer(buffer, dtype=np.uint8)[low:high] if buffer is not None else np.empty(0, dtype=np.uint8)
     offsets = offsets - low
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = _IS_WORD[data]
+    inside[1:-1] = inner[data]
     # A document's first byte starts a word even when the previous document ends in one.
     cut = np.zeros(len(data) + 1, dtype=bool)
     cut[offsets] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
+    return Words(range_codes(data, starts, ends, lower), starts, ends, np.searchsorted(starts, offsets), data)
+
+
+def range_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Fingerprints of byte ranges in ascending order; ``lower`` folds A-Z first."""
     table = _LOWER_CODES if lower else _BYTE_CODES
     codes = np.empty(len(starts), dtype=np.uint64)
     at = 0
@@ -118,7 +127,7 @@ def words_of(texts: pa.Array, lower: bool = False) -> Words:
         piece = table[data[base : int(ends[to - 1])]]
         codes[at:to] = _hash_ranges(piece, starts[at:to] - base, ends[at:to] - base)
         at = to
-    return Words(codes, starts, ends, np.searchsorted(starts, offsets), data)
+    return codes
 
 
 _JOIN = _rng.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
