@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parquetry.llm.tables import stored
+from parquetry.llm.tables import only_rows, row_key, stored
 from parquetry.sources.tables import table
 
 INDEX_SCHEMA = "bucket int, digest binary, keep_id long, copies long"
@@ -159,13 +159,13 @@ def change_index(index: DataFrame | None, inserted: DataFrame | None, deleted: D
 
 
 def first_copies(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs``: the id that stays for its text, the size of its group, and whether it stays.
+    """Per row of ``docs``: the id that stays for its text, the size of its group, whether it stays, and the row key.
 
     Texts are equal when they are the same after each run of blanks is made one space; null
     counts as empty. The smallest ``doc_id`` stays; among rows that repeat that id, all do.
     A null id stays only where a text has no other. An empty table gives an empty result.
     """
-    digests = stored(docs.select("doc_id", text_digest().alias("digest")), "text-digests")
+    digests = stored(docs.select("doc_id", row_key().alias("key"), text_digest().alias("digest")), "text-digests")
     index = change_index(None, digests, None, index_buckets(digests.count()))
     groups = index.filter("copies > 1").select("digest", F.expr("nullif(keep_id, 9223372036854775807L)").alias("first"), "copies")
     return digests.join(groups, "digest", "left").select(
@@ -174,9 +174,16 @@ def first_copies(docs: DataFrame) -> DataFrame:
         F.coalesce("copies", F.lit(1)).cast("long").alias("group_size"),
         (F.col("copies").isNull() | F.col("doc_id").eqNullSafe(F.col("first"))).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
+        "key",
     )
 
 
+def drop_copies(docs: DataFrame) -> DataFrame:
+    """One row of each text, with the columns of ``docs``."""
+    staying = first_copies(docs).filter("kept").groupBy("text_sha256").agg(F.min("key").alias("key"))
+    return only_rows(docs, staying, once=True)
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document of the corpus, which copy of its text stays."""
-    return first_copies(table(spark, folder, "documents"))
+    return first_copies(table(spark, folder, "documents")).drop("key")

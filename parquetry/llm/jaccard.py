@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parquetry.llm.tables import row_key, stored
+from parquetry.llm.tables import only_rows, row_key, stored
 from parquetry.llm.words import BLOCK_BYTES, blocks, documents_of, mix, window_codes, words_of
 from parquetry.operators.graph import connected_groups
 from parquetry.sources.tables import table
@@ -150,6 +150,8 @@ def _components(sets: DataFrame, links: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Per row: ``n_shingles`` and ``component_id``, the smallest id it is linked with through any chain.
 
+    ``key`` and ``label`` name the row and its component; texts without words have no label.
+
     Two texts link when their sets of five-word shingles, A-Z lower-cased, have a Jaccard
     similarity of 0.8 or more. A text of fewer words is one shingle; texts without words link
     with nothing. Rows that repeat a text share a component. An empty table gives an empty result.
@@ -194,11 +196,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     labels = _components(sets, links.union(more))
 
     component = sets.join(labels, "set", "left").select("group", "a", "b", F.coalesce("label", "set").alias("label"))
-    members = rows.select("doc_id", "n", "group", "a", "b").join(component, ["group", "a", "b"], "left")
+    members = rows.select("key", "doc_id", "n", "group", "a", "b").join(component, ["group", "a", "b"], "left")
     smallest = members.groupBy("label").agg(F.min("doc_id").alias("component_id")).filter("label IS NOT NULL")
-    return members.join(smallest, "label", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    return members.join(smallest, "label", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), "key", "label")
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row of each group of near duplicates, that with the smallest id; texts without words all stay."""
+    found = near_duplicates(docs)
+    staying = found.filter("label IS NOT NULL").groupBy("label").agg(F.min_by("key", F.struct("doc_id", "key")).alias("key"))
+    return only_rows(docs, staying.select("key").union(found.filter("label IS NULL").select("key")))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents over the whole corpus."""
-    return near_duplicates(table(spark, folder, "documents"))
+    return near_duplicates(table(spark, folder, "documents")).drop("key", "label")

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parquetry.llm.tables import stored
+from parquetry.llm.tables import row_key, stored
 from parquetry.sources.tables import table
 
 BLANK = "[\\x20\\x09-\\x0D]+"
@@ -60,6 +60,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     split = docs.select(
         "doc_id",
+        row_key().alias("key"),
         F.inline(F.array(F.struct(
             F.array_remove(F.split(text, BLANK), "").alias("words"),
             F.filter(F.split(text, "\n"), lambda x: x.rlike("[^\\x20\\x09-\\x0D]")).alias("lines"),
@@ -78,6 +79,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
         F.size("lines").cast("long").alias("n_lines"),
         "n_capitals",
         "n_marks",
+        "key",
     )
 
 
@@ -124,7 +126,7 @@ def rule_accuracies(voted: DataFrame, rounds: int = 12) -> dict[str, float]:
 
 
 def judge_quality(docs: DataFrame, rules: dict[str, tuple[str, str]] = RULES, keep_from: float = 0.5) -> DataFrame:
-    """Per document its counts, ``base_failed``, the posterior ``quality`` and ``kept``.
+    """Per document its counts, ``base_failed``, the posterior ``quality``, ``kept`` and its row key.
 
     ``base_failed`` marks texts under 20 words or with over 30 % of their words in repeated
     windows of eight words; those are never kept. Empty and null texts have no words and fail.
@@ -137,10 +139,10 @@ def judge_quality(docs: DataFrame, rules: dict[str, tuple[str, str]] = RULES, ke
     failed = F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words")
     judged = voted.withColumn("quality", 1 / (1 + F.exp(-_log_odds(names, model)))).withColumn("base_failed", failed)
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= keep_from)).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality", *names
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality", *names, "key"
     )
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every document of the corpus: counts, posterior quality and whether it is kept."""
-    return judge_quality(table(spark, folder, "documents"))
+    return judge_quality(table(spark, folder, "documents")).drop("key")

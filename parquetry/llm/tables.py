@@ -52,3 +52,11 @@ def utf8_bytes(data: bytes) -> tuple[bytes, bytes]:
         cut -= 1
     cut = cut - 1 if cut and data[cut - 1] >= 0xC0 else len(data)
     return data[:cut].decode("utf-8", "replace").encode(), data[cut:]
+
+
+def only_rows(docs: DataFrame, keys: DataFrame, once: bool = False) -> DataFrame:
+    """Rows of ``docs``, with their own columns, whose row key is in ``keys``; ``once`` drops repeats of a row."""
+    rows = docs.select(F.struct("*").alias("row"), row_key().alias("key"))
+    if once:
+        rows = rows.groupBy("key").agg(F.first("row").alias("row"))
+    return rows.join(keys.select("key"), "key", "left_semi").select("row.*")
