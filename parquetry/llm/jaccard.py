@@ -89,6 +89,16 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(values.view(np.int64)))
 
 
+def _wide_sketches(mixed: np.ndarray, first: np.ndarray, n: np.ndarray) -> pa.Array:
+    """For sets too large for the common sketch, one of a bit or more per element; null for others."""
+    found: list[np.ndarray | None] = []
+    for at, size in zip(first, n, strict=True):
+        bits = 1 << int(size - 1).bit_length() if size > 32 * SKETCH else 0
+        counts = np.bincount((mixed[at : at + size] & np.uint64(bits - 1)).astype(np.int64), minlength=bits) if bits else None
+        found.append(None if counts is None else np.packbits((counts & 1).astype(np.uint8)).view(np.int64))
+    return pa.array(found, pa.list_(pa.int64()))
+
+
 def shingle_sets(texts: DataFrame, frequent: np.ndarray, whole: bool) -> DataFrame:
     """Per text its set: all of it if ``whole``, else size, digest, prefix and sketch."""
     by_code = np.argsort(frequent)
@@ -112,13 +122,13 @@ def shingle_sets(texts: DataFrame, frequent: np.ndarray, whole: bool) -> DataFra
                     digests.append((total[first + n] - total[first]).view(np.int64))
                 bits = np.bincount(doc * 64 * SKETCH + (mixed % np.uint64(64 * SKETCH)).astype(np.int64), minlength=(high - low) * 64 * SKETCH) & 1
                 sketch = np.packbits(bits.astype(np.uint8)).view(np.int64).reshape(-1, SKETCH)
-                columns = [*batch.slice(low, high - low).columns[:2], pa.array(n), *map(pa.array, digests), _lists(code[head], prefix), *(pa.array(np.ascontiguousarray(sketch[:, i])) for i in range(SKETCH))]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "n", "a", "b", "prefix", *(f"s{i}" for i in range(SKETCH))])
+                columns = [*batch.slice(low, high - low).columns[:2], pa.array(n), *map(pa.array, digests), _lists(code[head], prefix), _wide_sketches(mixed, first, n), *(pa.array(np.ascontiguousarray(sketch[:, i])) for i in range(SKETCH))]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "n", "a", "b", "prefix", "wide", *(f"s{i}" for i in range(SKETCH))])
 
     if whole:
         return texts.select("set", "text").mapInArrow(run, "set long, shingles array<long>")
     sketch = ", ".join(f"s{i} long" for i in range(SKETCH))
-    return texts.select("key", "doc_id", "text").mapInArrow(run, f"key long, doc_id {dict(texts.dtypes)['doc_id']}, n long, a long, b long, prefix array<long>, {sketch}")
+    return texts.select("key", "doc_id", "text").mapInArrow(run, f"key long, doc_id {dict(texts.dtypes)['doc_id']}, n long, a long, b long, prefix array<long>, wide array<long>, {sketch}")
 
 
 def _may_link(one: str, other: str) -> Column:
@@ -128,17 +138,24 @@ def _may_link(one: str, other: str) -> Column:
     return F.expr(f"100 * least({n}, {m}) >= {PERCENT} * greatest({n}, {m}) AND {100 + PERCENT} * ({apart}) <= {100 - PERCENT} * ({n} + {m})")
 
 
+# Bits in which two wide sketches differ. Sizes that may link need sketches of equal length or one twice the other, which folds.
+_WIDE_APART = """aggregate(transform(sequence(0, least(size(one_wide), size(other_wide)) - 1), i -> bit_count(
+    one_wide[i] ^ if(size(one_wide) > size(other_wide), one_wide[i + size(other_wide)], 0L)
+    ^ other_wide[i] ^ if(size(other_wide) > size(one_wide), other_wide[i + size(one_wide)], 0L))), 0, (a, b) -> a + b)"""
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, sets: DataFrame, frequent: np.ndarray, name: str) -> DataFrame:
     """Those pairs (``one``, ``other``) of sets whose whole shingle sets reach the threshold."""
-    pairs = stored(pairs, f"{name}-pairs")
+    one, other = (sets.select(F.col("set").alias(k), F.col("n").alias(f"{k}_n"), F.col("wide").alias(f"{k}_wide")) for k in ("one", "other"))
+    close = f"one_wide IS NULL OR other_wide IS NULL OR {100 + PERCENT} * {_WIDE_APART} <= {100 - PERCENT} * (one_n + other_n)"
+    pairs = stored(pairs.join(one, "one").join(other, "other").filter(close).select("one", "other"), f"{name}-pairs")
     needed = pairs.select(F.explode(F.array("one", "other")).alias("set")).distinct()
     needed = stored(needed.join(sets.select("set", "key"), "set"), f"{name}-needed")
-    # One row of each set is enough, also where a whole row is repeated.
-    found = stored(shingle_sets(texts.join(needed, "key").select("set", "text"), frequent, True), f"{name}-sets").dropDuplicates(["set"])
+    found = stored(shingle_sets(texts.join(needed, "key").select("set", "text"), frequent, True), f"{name}-sets")
     one, other = (found.select(F.col("set").alias(k), F.col("shingles").alias(f"{k}_shingles")) for k in ("one", "other"))
     both = F.size(F.array_intersect("one_shingles", "other_shingles"))
     union = F.size("one_shingles") + F.size("other_shingles") - both
-    return stored(pairs.join(one, "one").join(other, "other").filter(100 * both >= PERCENT * union).select("one", "other"), f"{name}-links")
+    return stored(pairs.join(one, "one").join(other, "other").filter(100 * both >= PERCENT * union).select("one", "other").distinct(), f"{name}-links")
 
 
 def _components(sets: DataFrame, links: DataFrame) -> DataFrame:
@@ -162,7 +179,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketch = [f"s{i}" for i in range(SKETCH)]
     full = rows.filter("n > 0")
     sets = stored(
-        full.groupBy("group", "a", "b", "n", *sketch).agg(F.min("key").alias("key")).withColumn("set", F.monotonically_increasing_id()), "distinct-sets"
+        full.groupBy("group", "a", "b", "n", "wide", *sketch).agg(F.min("key").alias("key")).withColumn("set", F.monotonically_increasing_id()), "distinct-sets"
     )
     groups = full.groupBy("group").agg(F.first("prefix").alias("prefix"))
     postings = groups.select("group", F.explode("prefix").alias("code"))
@@ -186,7 +203,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     labels = _components(sets, links)
 
     # What is left to find lies between sets that are not connected yet.
-    labelled = sets.join(labels, "set", "left").withColumn("label", F.coalesce("label", "set"))
+    labelled = sets.drop("wide").join(labels, "set", "left").withColumn("label", F.coalesce("label", "set"))
     members = stored(shared.join(labelled.drop("key", "a", "b"), "group"), "labelled-shingles")
     mixed = members.groupBy("code").agg(F.mode("label", True).alias("most"), F.expr("min(label) != max(label)").alias("mixed")).filter("mixed")
     one = members.join(mixed.select("code", "most"), "code").filter("label != most").drop("most").alias("one")
