@@ -41,9 +41,15 @@ def _lit(s: str) -> str:
 
 # ---- SQL text builders -------------------------------------------------------------
 
+# Any length and depth the parser can hold, and nothing that standard JSON forbids.
+PARSER_OPTIONS = """
+    'maxStringLen', '2147483647', 'maxNumLen', '2147483647', 'maxNestingDepth', '1000000',
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"""
+
+
 def wrapped_parts_sql(content: str) -> str:
     """The document text parsed as ``[<text>,"<sentinel>"]``: an array of variants, or null."""
-    wrapped = f"""try_parse_json(concat('[', cast({content} AS STRING), ',"{END_SENTINEL}"]'))"""
+    wrapped = f"""from_json(concat('[', cast({content} AS STRING), ',"{END_SENTINEL}"]'), 'variant', map({PARSER_OPTIONS}))"""
     return f"try_variant_get({wrapped}, '$', 'array<variant>')"
 
 

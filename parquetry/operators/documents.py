@@ -166,7 +166,7 @@ def raw_decision_values(parsed: DataFrame) -> DataFrame:
     kind = F.when(kind0.isin("absent", "null", "string"), kind0).otherwise(F.lit("other"))
     text = (
         F.when(kind == "string", F.expr(f"try_variant_get({value}, '$', 'string')"))
-        .when(kind == "other", F.expr(f"to_json({value})"))
+        .when(kind == "other", F.from_json(F.col("content").cast("string"), "decision string")["decision"])
     )
     return (
         parsed.where("parsed")

@@ -32,13 +32,12 @@ def decision_counts_by(df: DataFrame, by: Sequence[str], key: str = S.KEY) -> Da
 def cpc_label_counts(df: DataFrame, key: str = S.KEY) -> DataFrame:
     """Per classification code in ``cpc_labels``: rows holding it, rows where it is the main label, keys."""
     labels = df.select(
-        key, "main_cpc_label", F.explode(F.array_distinct(F.col("cpc_labels"))).alias("label")
+        key, F.explode(F.array_distinct(F.col("cpc_labels"))).alias("label")
     ).where(F.col("label").isNotNull())
-    return labels.groupBy("label").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.col("main_cpc_label") == F.col("label")).alias("n_main"),
-        F.count_distinct(F.col(key)).alias("n_applications"),
-    )
+    held = labels.groupBy("label").agg(F.count("*").alias("n_rows"), F.count_distinct(F.col(key)).alias("n_applications"))
+    # A main label counts also where the row's own list lacks it.
+    main = df.groupBy(F.col("main_cpc_label").alias("label")).agg(F.count("*").alias("n_main"))
+    return held.join(main, "label", "left").select("label", "n_rows", F.coalesce("n_main", F.lit(0)).alias("n_main"), "n_applications")
 
 
 def cpc_section_decisions(df: DataFrame) -> DataFrame:

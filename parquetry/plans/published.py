@@ -308,9 +308,9 @@ DATE_FORMAT_CHECK_SQL = "\nUNION ALL\n".join(
 
 CPC_LABEL_COUNTS_SQL = """
 SELECT label, count(*)::BIGINT AS n_rows,
-       count(*) FILTER (WHERE main_cpc_label = label)::BIGINT AS n_main,
+       (SELECT count(*) FROM published_applications p WHERE p.main_cpc_label = label)::BIGINT AS n_main,
        count(DISTINCT application_number)::BIGINT AS n_applications
-FROM (SELECT application_number, main_cpc_label, unnest(list_distinct(cpc_labels)) AS label FROM published_applications)
+FROM (SELECT application_number, unnest(list_distinct(cpc_labels)) AS label FROM published_applications)
 WHERE label IS NOT NULL GROUP BY label
 """
 

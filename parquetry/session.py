@@ -66,21 +66,6 @@ def apply_required_conf(spark: SparkSession) -> None:
     for k, v in REQUIRED_CONF.items():
         if spark.conf.get(k, None) != v:
             spark.conf.set(k, v)
-    lift_json_string_limit(spark)
-
-
-def lift_json_string_limit(spark: SparkSession) -> None:
-    """Let JSON strings of any length parse in this JVM.
-
-    Spark's JSON parser otherwise rejects a string over 20,000,000 characters, which
-    would mark a document holding one as malformed. The setting is per JVM: it covers
-    local mode, where tasks run in this JVM; executors on a cluster need the same
-    setting in their own JVMs.
-    """
-    jvm = spark.sparkContext._jvm
-    constraints = jvm.com.fasterxml.jackson.core.StreamReadConstraints
-    if constraints.defaults().getMaxStringLength() < 2**31 - 1:
-        constraints.overrideDefaultStreamReadConstraints(constraints.builder().maxStringLength(2**31 - 1).build())
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

@@ -66,9 +66,20 @@ def read_archive_manifest(spark: SparkSession, root: str, glob: str = "*.tar.gz"
     return read_archive_files(spark, root, glob).select("archive_uri", "modification_time", "length")
 
 
+class _StrictMember(tarfile.TarInfo):
+    """A member whose damaged or missing header is an error; tarfile would take it for the archive's end."""
+
+    @classmethod
+    def fromtarfile(cls, tar: tarfile.TarFile) -> tarfile.TarInfo:
+        try:
+            return super().fromtarfile(tar)
+        except (tarfile.InvalidHeaderError, tarfile.TruncatedHeaderError, tarfile.EmptyHeaderError) as exc:
+            raise tarfile.ReadError(f"damaged archive: {exc}") from exc
+
+
 def _open(fileobj) -> tuple[gzip.GzipFile, tarfile.TarFile]:
     gz = gzip.GzipFile(fileobj=fileobj, mode="rb")
-    return gz, tarfile.open(fileobj=gz, mode="r|")
+    return gz, tarfile.open(fileobj=gz, mode="r|", tarinfo=_StrictMember)
 
 
 def _bytes_source(data: bytes):

@@ -73,9 +73,9 @@ def windowed_counts_with_watermark(
     spark: SparkSession, source: str, checkpoint: str, output: str, root: str = S.DEFAULT_TREE_ROOT,
     window: str = "1 hour", watermark: str = "1 day", max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Scanned files per event-time window of modification time, appended once a window closes.
+    """Scanned files per event-time window of modification time, with the latest count of each.
 
-    Files arriving after the watermark passed their window are dropped; the state for
+    Every batch writes the windows it changed, open ones included. Files arriving after the watermark passed their window are dropped; the state for
     closed windows is freed, so it stays bounded however long the stream runs.
     """
     apply_required_conf(spark)
@@ -87,8 +87,12 @@ def windowed_counts_with_watermark(
         .agg(F.count("*").alias("n_files"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n_files")
     )
-    _run(counts.writeStream.outputMode("append").format("parquet").option("path", output), checkpoint)
-    return spark.read.parquet(output)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_once(batch, _batch_path(output, batch_id))
+
+    _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    changes = spark.read.parquet(output)
+    return changes.groupBy("window_start", "window_end").agg(F.max_by("n_files", "batch").alias("n_files"))
 
 
 def convert_upsert(

@@ -10,7 +10,7 @@ import pytest
 
 from parquetry.plans import archives as archive_jobs
 from parquetry.plans import conversions
-from parquetry.sources.archives import archive_members
+from parquetry.sources.archives import archive_members, check_archive
 from tests.brute import parse, record
 from tests.conftest import tables
 from tests.helpers import assert_same, norm, spark_rows
@@ -156,3 +156,25 @@ def test_archive_funnel_by_year(spark, folder):
         want[y] = (len(ms), c["malformed"], c["filtered"], c["mistyped"], c["kept"], fo, nulls, dup, c["kept"] - dup)
     got = {r.year: tuple(r)[1:] for r in archive_jobs.archive_funnel_by_year(spark, d).collect()}
     assert got == want
+
+
+def _archive_bytes(names):
+    raw = io.BytesIO()
+    with tarfile.open(fileobj=raw, mode="w") as tf:
+        for n in names:
+            info = tarfile.TarInfo(n)
+            info.size = 2
+            tf.addfile(info, io.BytesIO(b"{}"))
+    return raw.getvalue()
+
+
+@pytest.mark.parametrize("damage", ["header", "boundary", "inside header"])
+def test_damaged_tar_data_inside_a_whole_gzip_stream_is_an_error(damage):
+    # Made-up archive of four members, 1024 bytes each, damaged at the third.
+    data = bytearray(_archive_bytes([f"2018/{i}.json" for i in range(4)]))
+    if damage == "header":
+        data[2048:2148] = b"x" * 100
+    else:
+        data = data[: 2048 if damage == "boundary" else 2248]
+    assert check_archive(gzip.compress(bytes(data))) is not None
+    assert check_archive(gzip.compress(_archive_bytes(["2018/a.json"]))) is None

@@ -7,7 +7,8 @@ import datetime
 
 import pytest
 
-from parquetry.operators.documents import classify, conform
+from parquetry.operators.documents import classify, conform, parse_documents
+from parquetry.operators.records import cpc_label_counts
 from parquetry.sources.files import scan_documents
 
 ROOT = "file:/t/"
@@ -105,3 +106,15 @@ def test_root_with_or_without_trailing_slash(spark):
     with_slash = {r.path: r.year for r in scan_documents(df, "file:/t/").collect()}
     without = {r.path: r.year for r in scan_documents(df, "file:/t").collect()}
     assert with_slash == without == {"file:/t/2018/a.json": "2018", "file:/t/2019/sub/b.json": "2019"}
+
+
+def test_long_and_deep_documents_parse_without_session_settings(spark):
+    # Made-up documents beyond the usual limits of JSON parsers.
+    texts = ['{"a": "' + "x" * 21_000_000 + '"}', '{"a": ' + "[" * 1100 + "]" * 1100 + "}", '{"a": ' + "1" * 1200 + "}"]
+    df = spark.createDataFrame([(f"{i}", bytearray(t.encode())) for i, t in enumerate(texts)], "path string, content binary")
+    assert [r.parsed for r in parse_documents(df).select("parsed").collect()] == [True] * 3
+
+
+def test_a_main_label_counts_without_its_row_listing_it(spark):
+    df = spark.createDataFrame([("1", "A", ["B"]), ("2", "B", ["A", "B"])], "application_number string, main_cpc_label string, cpc_labels array<string>")
+    assert {tuple(r) for r in cpc_label_counts(df).collect()} == {("A", 1, 1, 1), ("B", 2, 1, 2)}

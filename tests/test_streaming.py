@@ -81,7 +81,8 @@ def test_windowed_counts_drop_files_behind_the_watermark(spark, workdir):
     assert (t(2024, 6, 1, 10, 0), 2) in rows
     assert (t(2024, 6, 3, 12, 0), 1) in rows
     assert (t(2024, 6, 5, 9, 0), 1) in rows
-    assert sum(n for _, n in rows) == 4
+    assert (t(2024, 6, 9, 0, 0), 1) in rows  # still open
+    assert sum(n for _, n in rows) == 5
 
 
 def test_archive_conversion_equals_batch(spark, workdir):
