@@ -71,7 +71,7 @@ def _fit(texts: pa.Array, labels: pd.Series, marks: bool) -> TextModel:
     weights, bias, truth = np.zeros((len(chosen), len(classes))), np.log(size / len(y)), np.eye(len(classes))[y]
     scale = np.sqrt(np.bincount(feature, minlength=len(chosen)) / len(y) + 1e-3)[:, None]
     step = [np.zeros_like(weights), np.zeros_like(bias)]
-    for _ in range(300):  # gradient steps with momentum, features scaled by how common they are
+    for _ in range(80):  # gradient steps with momentum, features scaled by how common they are
         odds = np.stack([np.bincount(doc, weights[feature, k], len(y)) for k in range(len(classes))], 1) + bias
         wrong = (truth - _shares(odds)) / len(y)
         slope = np.stack([np.bincount(feature, wrong[doc, k], len(chosen)) for k in range(len(classes))], 1) - 2e-4 * weights
