@@ -146,12 +146,14 @@ def schema_drift_report(parsed: DataFrame) -> DataFrame:
         f"array_distinct(flatten(transform(coalesce({inventors}, array()),"
         f" e -> coalesce({J.member_names_sql('e')}, array()))))"
     )
-    top = parsed.where("parsed").select(F.explode(J.member_names("doc")).alias("field"), F.lit("top").alias("level"))
-    inv = parsed.where("parsed").select(F.explode(inventor_keys).alias("field"), F.lit("inventor").alias("level"))
-    top = top.where(~F.col("field").isin(list(S.DECLARED_INPUT_FIELDS)))
-    inv = inv.where(~F.col("field").isin(list(S.INVENTOR_FIELDS)))
-    both = top.unionByName(inv)
-    counted = both.groupBy("field", "level").agg(F.count("*").alias("n_docs"))
+
+    def undeclared(names: Column, declared: Sequence[str], level: str) -> Column:
+        others = F.array_except(names, F.array(*map(F.lit, declared)))
+        return F.transform(others, lambda f: F.struct(f.alias("field"), F.lit(level).alias("level")))
+
+    top = undeclared(J.member_names("doc"), S.DECLARED_INPUT_FIELDS, "top")
+    found = F.concat(top, undeclared(inventor_keys, S.INVENTOR_FIELDS, "inventor"))
+    counted = parsed.where("parsed").select(F.inline(found)).groupBy("field", "level").agg(F.count("*").alias("n_docs"))
     lower = F.lower(F.col("field"))
     case_of = F.when(
         F.col("level") == "top", F.element_at(_case_map(S.DECLARED_INPUT_FIELDS), lower)

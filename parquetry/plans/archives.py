@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from parquetry.functions import paths as P
 from parquetry.operators.listings import first_names
+from parquetry.session import stored
 from parquetry.sources.archives import archive_members as members_of
 from parquetry.sources.tables import table
 
@@ -40,7 +41,8 @@ def archive_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     For an unreadable archive only its URI and ``readable`` are given; the rest is null.
     """
     archives = table(spark, tables_dir, ARCHIVES)
-    members = members_of(archives)
+    listed = members_of(archives, content=False).select("archive_uri", "path", "is_document", "error")
+    members = stored(listed, "archive_listing")  # each archive is read once for all figures below
     readable = members.groupBy("archive_uri").agg(F.count_if(F.col("error").isNotNull()).alias("errors"))
     ok = members.where(F.col("error").isNull())
     counts = ok.groupBy("archive_uri").agg(

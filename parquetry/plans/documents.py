@@ -17,7 +17,7 @@ from parquetry.operators import audit as A
 from parquetry.operators import dedup as Dd
 from parquetry.operators import documents as D
 from parquetry.operators import records as R
-from parquetry.session import apply_required_conf, scratch_path
+from parquetry.session import apply_required_conf, scratch_path, stored
 from parquetry.sinks.parquet import write_dataset
 from parquetry.sources import files as Fs
 from parquetry.sources.tables import table
@@ -136,6 +136,7 @@ def funnel_by_year(spark: SparkSession, tables_dir: str, root: str = S.DEFAULT_T
 def skipped_duplicates(spark: SparkSession, tables_dir: str, root: str = S.DEFAULT_TREE_ROOT, year=None) -> DataFrame:
     """Kept documents that lose deduplication, with the path of the record kept for their key."""
     kept = _classified(spark, tables_dir, root, year).where(F.col("status") == S.KEPT).select("path", S.KEY)
+    kept = stored(kept, "kept_keys")  # winners and losers both come from these rows; documents are parsed once
     return Dd.losers_with_winner(kept, S.KEY, "path").select("path", S.KEY, "winner_path")
 
 

@@ -93,9 +93,9 @@ def duplicate_samples(spark: SparkSession, tables_dir: str, year=None, id_column
     return Pf.duplicate_samples(df, id_column).select(*df.columns)
 
 
-def preview_rows(spark: SparkSession, tables_dir: str, year=None, n: int = 5) -> DataFrame:
-    """Any ``n`` rows, for a quick look."""
-    return Pf.preview(_published(spark, tables_dir, year), n)
+def preview_rows(spark: SparkSession, tables_dir: str, year=None, n: int = 5, order_by=None) -> DataFrame:
+    """Any ``n`` rows, or the first ``n`` in ``order_by`` order, for a quick look."""
+    return Pf.preview(_published(spark, tables_dir, year), n, order_by)
 
 
 def key_lookup(spark: SparkSession, tables_dir: str, value: str | None = None) -> DataFrame:

@@ -101,10 +101,12 @@ def _current_name(spark: SparkSession, base: str) -> str | None:
     return _read_text(spark, f"{base}/{POINTER}").strip() if fs.exists(p) else None
 
 
-def _publish(spark: SparkSession, base: str, manifest: dict[int, str]) -> None:
+def _publish(spark: SparkSession, base: str, manifest: dict[int, str], previous: str | None) -> None:
+    """Make ``manifest`` current, unless another version took the place of ``previous`` meanwhile."""
     name = f"{uuid.uuid4().hex}.tsv"
-    previous = _current_name(spark, base) or ""
-    body = f"previous\t{previous}\n" + "".join(f"{y}\t{manifest[y]}\n" for y in sorted(manifest))
+    if _current_name(spark, base) != previous:
+        raise RuntimeError(f"{base} has a newer version than the one this change started from; repeat the change")
+    body = f"previous\t{previous or ''}\n" + "".join(f"{y}\t{manifest[y]}\n" for y in sorted(manifest))
     _write_text(spark, f"{base}/{MANIFESTS}/{name}", body)
     _replace_pointer(spark, base, name)
 
@@ -125,8 +127,9 @@ def _parse_manifest(text: str) -> tuple[dict[int, str], str | None]:
 def publish_by_year(df: DataFrame, base: str) -> dict[int, str]:
     """Publish ``df`` (with a ``year`` column) as a new current version; all years rewritten."""
     base = base.rstrip("/")
+    previous = _current_name(df.sparkSession, base)
     folders = _write_years(df, base)
-    _publish(df.sparkSession, base, folders)
+    _publish(df.sparkSession, base, folders, previous)
     return folders
 
 
@@ -152,6 +155,7 @@ def merge_by_key(spark: SparkSession, base: str, new: DataFrame, key: str = S.KE
     rewritten; the rest of the manifest is carried over unchanged.
     """
     base = base.rstrip("/")
+    previous = _current_name(spark, base)
     manifest = current_manifest(spark, base)
     current = read_version(spark, manifest, new.schema)
     new_keys = new.where(F.col(key).isNotNull()).select(key).distinct()
@@ -162,5 +166,5 @@ def merge_by_key(spark: SparkSession, base: str, new: DataFrame, key: str = S.KE
     rewritten = _write_years(touched.unionByName(new.select(*current.columns)), base)
     merged = {y: f for y, f in manifest.items() if y not in years}
     merged.update(rewritten)
-    _publish(spark, base, merged)
+    _publish(spark, base, merged, previous)
     return merged

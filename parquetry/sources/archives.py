@@ -127,20 +127,20 @@ def _text(name: str) -> str:
     return name.encode("utf-8", "surrogateescape").decode("utf-8", "replace")
 
 
-def iter_members(source) -> Iterator[tuple[str, bytes]]:
-    """Regular-file members of a readable archive, as (path exactly as stored, bytes)."""
+def iter_members(source, content: bool = True) -> Iterator[tuple[str, bytes | None]]:
+    """Regular-file members of a readable archive, as (path exactly as stored, bytes or, without ``content``, None)."""
     opener = _bytes_source(source) if isinstance(source, (bytes, bytearray)) else source
     with opener() as raw:
         _, tf = _open(raw)
         with tf:
             for m in tf:
                 if m.isreg():
-                    f = tf.extractfile(m)
-                    yield _text(m.name), (f.read() if f is not None else b"")
+                    f = tf.extractfile(m) if content else None
+                    yield _text(m.name), (f.read() if f is not None else b"" if content else None)
 
 
 def _members_of_batches(
-    batches: Iterator[pa.RecordBatch], suffix: str, by_uri: bool = False
+    batches: Iterator[pa.RecordBatch], suffix: str, by_uri: bool = False, content: bool = True
 ) -> Iterator[pa.RecordBatch]:
     cols: dict[str, list] = {n: [] for n in _ARROW_SCHEMA.names}
     size = 0
@@ -170,8 +170,8 @@ def _members_of_batches(
             if error is not None:
                 add(uri, None, None, None, error)
             else:
-                for path, content in iter_members(data):
-                    add(uri, path, content, path.endswith(suffix), None)
+                for path, member in iter_members(data, content):
+                    add(uri, path, member, path.endswith(suffix), None)
                     if size >= _BATCH_BYTES or len(cols["path"]) >= _BATCH_ROWS:
                         yield flush()
             del data
@@ -181,16 +181,19 @@ def _members_of_batches(
         yield flush()
 
 
-def archive_members(archives: DataFrame, suffix: str = ".json") -> DataFrame:
+def archive_members(archives: DataFrame, suffix: str = ".json", content: bool = True) -> DataFrame:
     """One row per regular-file member of every archive, or one error row per unreadable archive.
 
     Columns: archive_uri, path, content, is_document (path ends with ``suffix``), error.
+    Without ``content``, members are only listed and that column is null.
     """
     src = archives.select("archive_uri", "content")
-    return src.mapInArrow(lambda it: _members_of_batches(it, suffix), MEMBER_SCHEMA)
+    return src.mapInArrow(lambda it: _members_of_batches(it, suffix, content=content), MEMBER_SCHEMA)
 
 
-def archive_members_from_uris(manifest: DataFrame, suffix: str = ".json", archives_per_task: int = 1) -> DataFrame:
+def archive_members_from_uris(
+    manifest: DataFrame, suffix: str = ".json", archives_per_task: int = 1, content: bool = True
+) -> DataFrame:
     """Like ``archive_members``, reading each archive from storage inside the task.
 
     ``manifest`` has an ``archive_uri`` column (``file:``, or any scheme Arrow's file
@@ -202,4 +205,4 @@ def archive_members_from_uris(manifest: DataFrame, suffix: str = ".json", archiv
     uris = manifest.select("archive_uri")
     n = max(1, -(-uris.count() // archives_per_task))
     spread = uris.repartition(n, "archive_uri")
-    return spread.mapInArrow(lambda it: _members_of_batches(it, suffix, by_uri=True), MEMBER_SCHEMA)
+    return spread.mapInArrow(lambda it: _members_of_batches(it, suffix, by_uri=True, content=content), MEMBER_SCHEMA)

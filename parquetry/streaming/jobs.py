@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from parquetry import schema as S
 from parquetry.operators.dedup import first_per_key
 from parquetry.operators.documents import classify, conform, quarantine
+from parquetry.plans.convert import members_of
 from parquetry.session import apply_required_conf
 from parquetry.sinks.parquet import write_once
-from parquetry.sources.archives import archive_members
 from parquetry.sources.files import scan_documents
 from parquetry.streaming.sources import ARCHIVE_SCHEMA, FILE_SCHEMA, read_stream
 
@@ -139,19 +139,22 @@ def funnel_per_batch(spark: SparkSession, output: str) -> DataFrame:
 
 
 def archive_conversion(
-    spark: SparkSession, source: str, checkpoint: str, output: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, checkpoint: str, output: str, max_files_per_trigger: int | None = None,
+    by_uri: bool = False,
 ) -> DataFrame:
     """Convert arriving yearly archives into records per year, one per key within a year.
 
     The year is the first member path segment when it is four digits. Unreadable
-    archives are written to ``unreadable/batch=<id>`` and add no records.
+    archives are written to ``unreadable/batch=<id>`` and add no records. With ``by_uri``
+    each archive is streamed from its ``archive_uri``, so it may be larger than one value can be.
     """
     apply_required_conf(spark)
-    members = archive_members(read_stream(spark, source, ARCHIVE_SCHEMA, max_files_per_trigger))
+    archives = read_stream(spark, source, ARCHIVE_SCHEMA, max_files_per_trigger)
+    archives = archives.drop("content") if by_uri else archives
     first = F.substring_index(F.col("path"), "/", 1)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = members_of(batch).persist()
         try:
             write_once(
                 batch.where(F.col("error").isNotNull()).select("archive_uri", "error"),
@@ -160,12 +163,13 @@ def archive_conversion(
             docs = batch.where(
                 F.col("error").isNull() & F.col("is_document") & (F.instr("path", "/") > 0) & first.rlike(r"^[0-9]{4}$")
             ).select("archive_uri", "path", first.cast("int").alias("year"), "content")
+            docs = docs.repartition("archive_uri", "path")
             recs = conform(classify(docs), keep=("archive_uri", "path", "year"))
             recs = first_per_key(recs, ["year", S.KEY], ["archive_uri", "path"], null_tiebreak=["archive_uri", "path"])
             write_once(recs, _batch_path(f"{output}/records", batch_id))
         finally:
             batch.unpersist()
 
-    _run(members.writeStream.foreachBatch(write), checkpoint)
+    _run(archives.writeStream.foreachBatch(write), checkpoint)
     cur = current_records(spark, f"{output}/records", key=("year", S.KEY), order_by=("archive_uri", "path"))
     return cur.select(*S.RECORD_FIELDS, "year")

@@ -85,13 +85,19 @@ def test_dedup_single_file(spark, case, workdir):
     assert len(keys) == len(set(keys)) and None not in keys
     for r in out.collect():
         assert all(v is not None for v in r)
+    # Each key's row holds the texts of the document with the smallest path, not of a later one.
+    texts = [c for c, t in out.dtypes if t == "string"]
+    want = Counter(tuple(v or "" for c, v in zip(S.RECORD_FIELDS, record(docs.info[p]["doc"]), strict=True) if c in texts) for p in best.values())
+    assert_same(Counter(tuple(r) for r in out.select(*texts).collect()), want)
 
 
 def test_lenient_types_keep_mistyped_records(spark, case):
     d, docs, _ = case
     out = conversions.convert_year_lenient_types(spark, d)
     n = sum(1 for x in docs.info.values() if x["status"] in (S.KEPT, S.MISTYPED))
-    assert out.count() == n
+    got = spark_rows(out)
+    assert sum(got.values()) == n
+    assert not _records(docs, [x["path"] for x in docs.kept()]) - got  # well-typed documents keep their values
 
 
 def test_object_store_target_and_rows(spark, case):

@@ -1,5 +1,6 @@
 """Document jobs compared with brute-force Python answers over the same files."""
 
+import json
 import os
 from collections import Counter
 
@@ -103,12 +104,11 @@ def test_raw_decision_values_kinds(spark, case):
         if x["parsed"]:
             v = x["doc"]
             k = kind_of(v.get("decision"), "decision" in v)
-            want[(k, v["decision"] if k == "string" else None)] += 1
+            text = {"string": v.get("decision"), "other": json.dumps(v.get("decision"), separators=(",", ":"))}
+            want[(k, text.get(k))] += 1
     got = Counter()
     for r in documents.raw_decision_values(spark, d).collect():
-        got[(r.kind, r.decision if r.kind == "string" else None)] += r.n_docs
-        if r.kind == "other":
-            assert r.decision is not None
+        got[(r.kind, r.decision)] += r.n_docs
     assert_same(got, want)
 
 

@@ -28,10 +28,30 @@ def files(spark):
 def test_one_parse_per_conversion_plan(files):
     recs = records_of(classify(scan_documents(files, S.DEFAULT_TREE_ROOT, 2018)), keep=(), dedup=True)
     p = plan(recs)
-    assert len(re.findall(r"parseJson", p)) == 1
+    assert len(re.findall(r"parseJson|from_json", p)) == 1
     assert not any(n in p for n in PYTHON_NODES)
 
 
+def test_reports_parse_each_document_once(spark):
+    from parquetry.plans import conversions, documents
+
+    d = tables("sf0.01")
+    for df in (documents.schema_drift_report(spark, d), conversions.compare_conversion_to_published(spark, d)):
+        assert len(re.findall(r"parseJson|from_json", plan(df))) == 1
+    # These two work on parsed rows that were written before.
+    for df in (documents.skipped_duplicates(spark, d), conversions.merge_year_into_published(spark, d)):
+        assert not re.findall(r"parseJson|from_json", plan(df))
+
+
+def test_archives_are_unpacked_once_and_parsed_by_other_tasks(spark):
+    from parquetry.plans import archives, convert
+
+    d = tables("sf0.01")
+    assert "MapInArrow" not in plan(archives.archive_inventory(spark, d))
+    parsed = plan(classify(convert.archive_documents(table(spark, d, "application_archives"))))
+    assert "Exchange hashpartitioning(archive_uri" in parsed
+
+
 def test_dedup_limits_each_key_before_the_shuffle(files):
     recs = records_of(classify(scan_documents(files, S.DEFAULT_TREE_ROOT, 2018)), keep=(), dedup=True)
     lines = plan(recs).splitlines()

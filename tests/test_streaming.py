@@ -99,3 +99,19 @@ def test_archive_conversion_equals_batch(spark, workdir):
         for r in spark_rows(conversions.convert_archives_to_dataset(spark, d, year=y)).elements():
             want[(*r, y)] += 1
     assert_same(spark_rows(got), want)
+
+
+def test_archives_stream_from_their_uris(spark, workdir):
+    rows = table(spark, tables("sf0.01"), "application_archives").select("archive_uri", "content").collect()
+    os.makedirs(f"{workdir}/archives")
+    uris = []
+    for i, r in enumerate(rows):
+        uris.append((f"file:{workdir}/archives/{i:03}.tar.gz", bytes(r.content or b"")))
+        with open(uris[-1][0][len("file:") :], "wb") as f:
+            f.write(uris[-1][1])
+    spark.createDataFrame(uris, "archive_uri string, content binary").write.parquet(f"{workdir}/whole")
+    spark.createDataFrame([u[:1] for u in uris], "archive_uri string").write.parquet(f"{workdir}/listed")
+    whole = jobs.archive_conversion(spark, f"{workdir}/whole", f"{workdir}/cp1", f"{workdir}/out1")
+    listed = jobs.archive_conversion(spark, f"{workdir}/listed", f"{workdir}/cp2", f"{workdir}/out2", by_uri=True)
+    assert listed.count() > 0
+    assert_same(spark_rows(listed), spark_rows(whole))
