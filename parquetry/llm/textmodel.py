@@ -46,7 +46,8 @@ def _features(texts: pa.Array, marks: bool, place: np.ndarray | None = None) ->
             feature = place[feature]
             doc, feature = doc[feature >= 0], feature[feature >= 0]
         found.append(doc << BUCKETS | feature)
-    both = np.unique(np.concatenate(found))
+    both = np.sort(np.concatenate(found))  # several times as fast here as np.unique, which hashes
+    both = both[np.diff(both, prepend=-1) != 0]
     return both >> BUCKETS, both & (2**BUCKETS - 1)
 
 
@@ -55,9 +56,12 @@ def _fit(texts: pa.Array, labels: pd.Series, marks: bool) -> TextModel:
     y = np.searchsorted(classes, labels)
     size = np.bincount(y, minlength=len(classes))
     present = np.zeros((len(classes), 2**BUCKETS))
+    features, sizes = [], []  # of all texts in turn; four bytes a feature
     for low, high in blocks(texts):
         doc, feature = _features(texts[low:high], marks)
-        np.add.at(present, (y[low:high][doc], feature), 1)
+        present += np.bincount(y[low:high][doc] << BUCKETS | feature, minlength=present.size).reshape(present.shape)
+        features.append(feature.astype(np.int32))
+        sizes.append(np.bincount(doc, minlength=high - low))
     total, place = present.sum(0), np.full(2**BUCKETS, -1)
     chosen = set()
     for k, n in enumerate(size):
@@ -66,15 +70,19 @@ def _fit(texts: pa.Array, labels: pd.Series, marks: bool) -> TextModel:
         z = np.where(total >= 5, (present[k] / n - (total - present[k]) / rest) / spread, 0)
         chosen |= {int(i) for i in np.argsort(-np.abs(z))[:FEATURES] if abs(z[i]) > 5}
     place[sorted(chosen)] = np.arange(len(chosen))
-    rows = [(low + doc, feature) for low, high in blocks(texts) for doc, feature in [_features(texts[low:high], marks, place)]]
-    doc, feature = (np.concatenate(x) for x in zip(*rows, strict=True))
+    pairs, low = [], 0
+    for feature, n in zip(features, sizes, strict=True):
+        row = place[feature]
+        pairs.append((np.repeat(np.arange(low, low + len(n)), n)[row >= 0], row[row >= 0]))
+        low += len(n)
+    doc, feature = (np.concatenate(x) for x in zip(*pairs, strict=True))
     weights, bias, truth = np.zeros((len(chosen), len(classes))), np.log(size / len(y)), np.eye(len(classes))[y]
     scale = np.sqrt(np.bincount(feature, minlength=len(chosen)) / len(y) + 1e-3)[:, None]
     step = [np.zeros_like(weights), np.zeros_like(bias)]
     for _ in range(80):  # gradient steps with momentum, features scaled by how common they are
-        odds = np.stack([np.bincount(doc, weights[feature, k], len(y)) for k in range(len(classes))], 1) + bias
+        odds = np.stack([np.bincount(doc, w[feature], len(y)) for w in weights.T.copy()], 1) + bias
         wrong = (truth - _shares(odds)) / len(y)
-        slope = np.stack([np.bincount(feature, wrong[doc, k], len(chosen)) for k in range(len(classes))], 1) - 2e-4 * weights
+        slope = np.stack([np.bincount(feature, w[doc], len(chosen)) for w in wrong.T.copy()], 1) - 2e-4 * weights
         step = [0.9 * step[0] + 0.3 * slope / scale, 0.9 * step[1] + 0.3 * wrong.sum(0)]
         weights, bias = weights + step[0], bias + step[1]
     return TextModel(classes, place, weights, bias)
