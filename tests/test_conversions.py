@@ -214,3 +214,21 @@ def test_merge_column_changes(spark, case, workdir):
             want[k] = (changed, len(before), len(after))
     got = {r[S.KEY]: (r.changed_columns, r.n_before, r.n_after) for r in conversions.merge_column_changes(spark, d, base=os.path.join(workdir, "pub")).collect()}
     assert got == want
+
+
+def test_merge_refuses_to_replace_a_newer_version(spark, workdir, monkeypatch):
+    from parquetry.sinks import versions
+
+    rows = spark.createDataFrame([("a", 2018)], f"{S.KEY} string, year int")
+    versions.publish_by_year(rows, workdir)
+    write = versions._write_years
+
+    def write_while_another_publishes(df, base):
+        monkeypatch.setattr(versions, "_write_years", write)
+        versions.publish_by_year(rows.union(spark.createDataFrame([("b", 2017)], rows.schema)), workdir)
+        return write(df, base)
+
+    monkeypatch.setattr(versions, "_write_years", write_while_another_publishes)
+    with pytest.raises(RuntimeError, match="newer version"):
+        versions.merge_by_key(spark, workdir, rows)
+    assert versions.read_current(spark, workdir).count() == 2
