@@ -29,9 +29,10 @@ LOOKALIKES = {
 }
 SIGNS = re.escape("".join(LOOKALIKES))
 # A word with signs among its letters, single letters set apart, or a letter three times in a row.
+# Each run of letters or signs is tried from its start only, so long runs take linear time.
 DISGUISED = re.compile(
-    rf"(?<!\w)[a-z{SIGNS}]*(?:[a-z][{SIGNS}]+[a-z]|(?<!\w)[0-9@$][a-z]{{2}})[a-z{SIGNS}]*"
-    r"|(?<!\w)[a-z0-9@$!](?:[ ._*-]{1,2}[a-z0-9@$!]){3,}(?!\w)|(?<!\w)[a-z]*([a-z])\1\1[a-z]*(?!\w)"
+    rf"(?<![\w{SIGNS}])[a-z{SIGNS}]*(?:[a-z][{SIGNS}]+[a-z]|(?<!\w)[0-9@$][a-z]{{2}})[a-z{SIGNS}]*"
+    r"|(?<!\w)[a-z0-9@$!](?:[ ._*-]{1,2}[a-z0-9@$!]){3,}(?!\w)|(?<!\w)(?=[a-z]+(?!\w))[a-z]*([a-z])\1\1[a-z]*"
 )
 # The same, more loosely, for the fast search of whole columns.
 SUSPECT = rf"(?i)[a-z][{SIGNS}]+[a-z]|[0-9@$][a-z]{{2}}|(^|\W)[a-z0-9@$!]([ ._*-]+[a-z0-9@$!]){{3}}|" + "|".join(c * 3 for c in "abcdefghijklmnopqrstuvwxyz")

@@ -5,6 +5,7 @@ import os
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from parquetry.llm import bpe, chat, exact_dedup, jaccard, language, mixing, quality, sharding, substring_dedup, toxicity
@@ -151,6 +152,18 @@ def test_languages_and_toxicity_are_learned(spark):
     assert all((score[i] >= 0.7) == (i % 4 < 2) for i in range(120)) and len(score) == 123
 
 
+def test_disguised_words_are_restored_in_linear_time():
+    # Made-up signs and letters; tried from every place, runs this long would take hours.
+    counts = np.ones((toxicity.LETTERS,) * 3)
+    for word in ("idiot", "hello"):
+        for a, b, c in zip(f"`{word}", f"{word}`", f"{word}``"[1:]):
+            counts[ord(a) - 96, ord(b) - 96, ord(c) - 96] += 1000
+    restorer = toxicity.Restorer(counts)
+    assert restorer.text("you 1d10t, h-e-l-l-o") == "you idiot, hello"
+    for long in ("*" * 300_000, "a" * 300_000 + "1", "! " + "$" * 300_000):
+        assert restorer.text(long) == long
+
+
 def test_mixture_meets_its_targets(spark):
     rows = [(i, ("good prose here " if i % 4 else "spam offer now ") * 5) for i in range(400)]
     labels = [(i, "clean" if i % 4 else "rough") for i in range(0, 400, 2)] + [(1, "clean")]
