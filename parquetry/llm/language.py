@@ -22,10 +22,18 @@ from parquetry.sources.tables import table
 DIMENSIONS = 4096
 SAMPLE = 600  # texts per language that centroids are fitted on
 CLUSTERS = 4
+ROWS = 512  # texts counted at once
 _FOLD = np.where(IS_LETTER, np.arange(256), 32).astype(np.uint32)
 _FOLD[ord("A") : ord("Z") + 1] += 32
 
 
+def _few_texts(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Blocks that are also bounded in texts, since each text takes a row of ``DIMENSIONS`` counts."""
+    for low, high in blocks(texts):
+        for at in range(low, high, ROWS):
+            yield at, min(at + ROWS, high)
+
+
 def _counts(texts: pa.Array) -> np.ndarray:
     """How often each three-byte sequence, hashed to ``DIMENSIONS`` places, stands in each text."""
     whole = words_of(texts, inner=np.zeros(256, dtype=bool))  # only the bytes are wanted
@@ -48,7 +56,7 @@ def document_frequencies(texts: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(DIMENSIONS + 1, dtype=np.int64)
         for batch in batches:
-            for low, high in blocks(batch.column(0)):
+            for low, high in _few_texts(batch.column(0)):
                 total[:-1] += (_counts(batch.column(0)[low:high]) > 0).sum(0)
                 total[-1] += high - low
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(DIMENSIONS + 1)), pa.array(total)], ["place", "count"])
@@ -63,7 +71,7 @@ def _centroids(weight: np.ndarray):
     def fit(own: pd.DataFrame) -> pd.DataFrame:
         own = own.sort_values("doc_id", kind="stable")
         texts = pa.array(own["text"], pa.string())
-        v = np.concatenate([_vectors(texts[a:b], weight) for a, b in blocks(texts)])
+        v = np.concatenate([_vectors(texts[a:b], weight) for a, b in _few_texts(texts)])
         centres = v[:: max(1, len(v) // CLUSTERS)][:CLUSTERS]
         for _ in range(12):
             near = (v @ centres.T).argmax(1)
@@ -94,7 +102,7 @@ def identify_languages(docs: DataFrame, learn_from: Column) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weight, names, centres, reach = sent.value
         for batch in batches:
-            for low, high in blocks(batch.column(1)):
+            for low, high in _few_texts(batch.column(1)):
                 texts = batch.column(1)[low:high]
                 spoken = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
                 best, score, near = np.zeros(len(texts), dtype=int), np.zeros(len(texts)), np.zeros(len(texts), dtype=bool)
