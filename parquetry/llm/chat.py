@@ -21,7 +21,7 @@ OPEN, CLOSE = "### ", "</turn>\n"
 LEARNED = "assistant"  # the role whose text is under the loss mask
 _CONTROL = re.compile(r"\\|### |</turn>")
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
-_TURN = re.compile(r"### ((?:[^\\:]|\\.)*): ((?:[^\\<]|\\.|<(?!/turn>))*)</turn>\n", re.DOTALL)
+_TURN = re.compile(r"### ([^\\:]*(?:\\.[^\\:]*)*): ([^\\<]*(?:(?:\\.|<(?!/turn>))[^\\<]*)*)</turn>\n", re.DOTALL)
 
 
 def escape(text: str) -> str:
