@@ -187,7 +187,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = stored(postings.join(common, "code"), "shared-shingles")
 
     # The group most of whose first shingles occur elsewhere is the most typical of those that share one.
-    leads = sets.groupBy("group").agg(F.min_by(F.struct("set", "n", *sketch), "set").alias("lead"))
+    leads = sets.groupBy("group").agg(F.min_by(F.struct("set", "n", *sketch), "set").alias("lead"), F.count("*").alias("members"))
     typical = shared.groupBy("group").count().join(leads.select("group", "lead.n"), "group").select("group", (F.col("count") / F.col("n")).alias("share"), "n")
     known = shared.join(typical, "group")
     leaders = known.groupBy("code").agg(F.max(F.struct("share", "group", "n")).alias("leader"))
@@ -202,9 +202,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = _verified(first.select(F.col("own.set").alias("one"), F.col("lead.set").alias("other")), texts, sets, frequent, "leader")
     labels = _components(sets, links)
 
-    # What is left to find lies between sets that are not connected yet.
+    # What is left to find lies between sets that are not connected yet. Sets of a group that shares no shingle
+    # with others have only been compared with their lead; they are listed under the group itself.
+    alone = leads.filter("members > 2").select("group", F.col("group").alias("code")).join(shared, "group", "left_anti")
     labelled = sets.drop("wide").join(labels, "set", "left").withColumn("label", F.coalesce("label", "set"))
-    members = stored(shared.join(labelled.drop("key", "a", "b"), "group"), "labelled-shingles")
+    members = stored(shared.unionByName(alone).join(labelled.drop("key", "a", "b"), "group"), "labelled-shingles")
     mixed = members.groupBy("code").agg(F.mode("label", True).alias("most"), F.expr("min(label) != max(label)").alias("mixed")).filter("mixed")
     one = members.join(mixed.select("code", "most"), "code").filter("label != most").drop("most").alias("one")
     rest = one.join(members.alias("other"), "code").filter("one.label != other.label").filter(_may_link("one", "other"))

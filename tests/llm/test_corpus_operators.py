@@ -85,6 +85,16 @@ def test_near_duplicates(docs):
     assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in jaccard.near_duplicates(docs).collect()) == want
 
 
+def test_near_duplicates_that_only_their_own_group_can_connect(spark):
+    # Made-up triples: the first two texts link; the third often shares their first shingles, but links with neither.
+    rows = []
+    for i in range(150):
+        ws = [f"t{i}w{j}" for j in range(13)]
+        rows += [(3 * i, " ".join(ws)), (3 * i + 1, " ".join([*ws[:-1], "end"])), (3 * i + 2, " ".join([ws[0], "second", *ws[2:]]))]
+    got = jaccard.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - 1 if i % 3 == 1 else i for i, _ in rows}
+
+
 def test_repeated_passages(docs):
     rows = docs.collect()
     counts = windows([r.text for r in rows], 35)
