@@ -28,14 +28,27 @@ LOOKALIKES = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "*": "aeiou",
 }
 SIGNS = re.escape("".join(LOOKALIKES))
-# A word with signs among its letters, single letters set apart, or a letter three times in a row.
+GAPS = " ._*/,-"
+LONE = re.escape("0123456789@$!|+")  # signs that may stand for a letter set apart
+SPACED = re.compile(rf"(?<!\w)[a-z{LONE}](?:[{GAPS}]{{1,3}}[a-z{LONE}]){{2,}}(?![\w{SIGNS}])")
+# A word with signs before, among or after its letters; single letters set apart; a letter three times in a row;
+# three double letters in a word. Whether a sign is a letter or punctuation is left to the decoder.
 # Each run of letters or signs is tried from its start only, so long runs take linear time.
 DISGUISED = re.compile(
-    rf"(?<![\w{SIGNS}])[a-z{SIGNS}]*(?:[a-z][{SIGNS}]+[a-z]|(?<!\w)[0-9@$][a-z]{{2}})[a-z{SIGNS}]*"
-    r"|(?<!\w)[a-z0-9@$!](?:[ ._*-]{1,2}[a-z0-9@$!]){3,}(?!\w)|(?<!\w)(?=[a-z]+(?!\w))[a-z]*([a-z])\1\1[a-z]*"
+    rf"{SPACED.pattern}"
+    rf"|(?<![\w{SIGNS}])(?=[a-z]{{1,100}}[{SIGNS}]|[{SIGNS}]{{1,100}}[a-z])[a-z{SIGNS}]+"
+    rf"|(?<![\w{SIGNS}])[a-z{SIGNS}]*[a-z][{SIGNS}]+[a-z][a-z{SIGNS}]*"
+    r"|(?<!\w)(?=[a-z]+(?!\w))(?:[a-z]*([a-z])\1\1|(?:[a-z]*?([a-z])\2){3})[a-z]*"
 )
 # The same, more loosely, for the fast search of whole columns.
-SUSPECT = rf"(?i)[a-z][{SIGNS}]+[a-z]|[0-9@$][a-z]{{2}}|(^|\W)[a-z0-9@$!]([ ._*-]+[a-z0-9@$!]){{3}}|" + "|".join(c * 3 for c in "abcdefghijklmnopqrstuvwxyz")
+_DOUBLE = "(" + "|".join(c * 2 for c in "abcdefghijklmnopqrstuvwxyz") + ")"
+SUSPECT = (
+    rf"(?i)[a-z][{SIGNS}]|[{SIGNS}][a-z]|(^|\W)[a-z{LONE}]([{GAPS}]{{1,3}}[a-z{LONE}]){{2}}|{_DOUBLE}[a-z]*{_DOUBLE}[a-z]*{_DOUBLE}|"
+    + "|".join(c * 3 for c in "abcdefghijklmnopqrstuvwxyz")
+)
+PARTED = re.compile(rf"[ ._/,-]{{1,3}}(?=[a-z{LONE}])")
+DOUBLE, DRAWN = re.compile(r"([a-z])\1"), re.compile(r"(.)\1*")
+MARKS = {"!": 3.5, "*": 2.0, "|": 4.0, "+": 4.0}  # what it costs to take a sign for punctuation; others 9
 LETTERS = 28  # word edge, a to z, any other letter
 _KIND = np.zeros(256, dtype=np.int64)
 _KIND[128:] = 27
@@ -43,59 +56,77 @@ for _i in range(26):
     _KIND[[ord("a") + _i, ord("A") + _i]] = _i + 1
 
 
-def letter_triples(docs: DataFrame) -> np.ndarray:
-    """How often each three letters follow one another, over every text of the corpus."""
+def letter_runs(docs: DataFrame) -> np.ndarray:
+    """How often each four letters follow one another, over every text of the corpus."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(LETTERS**3, dtype=np.int64)
+        total = np.zeros(LETTERS**4, dtype=np.int64)
         for batch in batches:
             for low, high in blocks(batch.column(0)):
                 text = "\n".join(x or "" for x in batch.column(0)[low:high].to_pylist())
-                kind = _KIND[np.frombuffer(f" {text} ".encode(), dtype=np.uint8)]
-                total += np.bincount((kind[:-2] * LETTERS + kind[1:-1]) * LETTERS + kind[2:], minlength=LETTERS**3)
+                kind = _KIND[np.frombuffer(f"  {text} ".encode(), dtype=np.uint8)]
+                total += np.bincount(((kind[:-3] * LETTERS + kind[1:-2]) * LETTERS + kind[2:-1]) * LETTERS + kind[3:], minlength=LETTERS**4)
         used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["triple", "count"])
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["run", "count"])
 
-    counts = np.zeros(LETTERS**3)
-    for row in docs.select("text").mapInArrow(run, "triple long, count long").groupBy("triple").agg(F.sum("count").alias("count")).collect():
-        counts[row["triple"]] = row["count"]  # at most 28 ** 3 rows
-    return counts.reshape((LETTERS,) * 3)
+    counts = np.zeros(LETTERS**4)
+    for row in docs.select("text").mapInArrow(run, "run long, count long").groupBy("run").agg(F.sum("count").alias("count")).collect():
+        counts[row["run"]] = row["count"]  # at most 28 ** 4 rows
+    return counts.reshape((LETTERS,) * 4)
 
 
 class Restorer:
-    """Viterbi decoding of disguised words under a model of letter triples."""
+    """Viterbi decoding of disguised words under a model of the letters that follow one another."""
 
     def __init__(self, counts: np.ndarray):
-        pairs, single = counts.sum(0), counts.sum((0, 1)) + 1
-        back = (pairs + 20 * single / single.sum()) / (pairs.sum(1, keepdims=True) + 20)
-        self.cost = (-np.log((counts + 5 * back) / (counts.sum(2, keepdims=True) + 5))).tolist()
+        single = counts.sum(tuple(range(counts.ndim - 1))) + 1
+        share = single / single.sum()
+        for known in range(1, counts.ndim):  # each longer context leans on the shorter one where it is rare
+            seen = counts.sum(tuple(range(counts.ndim - 1 - known)))
+            share = (seen + 5 * share) / (seen.sum(-1, keepdims=True) + 5)
+        self.cost, self.contexts = (-np.log(share)).ravel().tolist(), LETTERS ** (counts.ndim - 1)
         self.word = lru_cache(maxsize=50_000)(self._word)
 
     def _word(self, noisy: str) -> str:
-        # State: last two letters. Value: cost so far, letters so far as a linked list.
-        states: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
-        for i, sign in enumerate(noisy):
-            drawn = 1.0 if sign * 3 in noisy[max(i - 2, 0) : i + 3] else 5.0  # words may well have a double letter
-            after: dict[tuple[int, int], tuple[float, tuple | None]] = {}
-            letters = [(sign, 0.0)] if "a" <= sign <= "z" else [(x, 1.0) for x in LOOKALIKES.get(sign, "")]
-            for (a, b), (cost, path) in states.items():
+        # State: the last letters, 0 for a word edge. Value: cost so far, letters and blanks so far as a linked list.
+        cost_of, contexts = self.cost, self.contexts
+        states: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
+        spaced = SPACED.fullmatch(noisy)
+        doubled = 2 * len(DOUBLE.findall(noisy)) > len(DRAWN.findall(noisy))
+        i = 0
+        while i < len(noisy):
+            sign, after = noisy[i], {}
+
+            def reach(state: int, cost: float, path: tuple | None, after: dict = after) -> None:
+                if state not in after or cost < after[state][0]:
+                    after[state] = (cost, path)
+
+            if spaced and i and (gap := PARTED.match(noisy, i)):  # blanks between letters set apart
+                i = gap.end()
+                continue
+            plain = "a" <= sign <= "z"
+            drawn = 1.0 if doubled or sign * 3 in noisy[max(i - 2, 0) : i + 3] else 7.0  # words may well have a double letter
+            letters = [(ord(sign) - 96, 0.0)] if plain else [(ord(x) - 96, 1.0) for x in LOOKALIKES.get(sign, "")]
+            mark = drawn if drawn < 7 else MARKS.get(sign, 9.0) + (0 if i else 2)
+            for state, (cost, path) in states.items():
+                last = state % LETTERS
                 for letter, price in letters:
-                    c = ord(letter) - 96
-                    if (way := cost + price + self.cost[a][b][c]) < after.get((b, c), (1e18,))[0]:
-                        after[b, c] = (way, (letter, path))
-                    if c == b and cost + drawn < after.get((a, b), (1e18,))[0]:  # the letter is only drawn out
-                        after[a, b] = (cost + drawn, path)
-                if not letters or sign in "*.-_ ":
-                    price = 0.0 if not letters else 4.0
-                    if cost + price < after.get((a, b), (1e18,))[0]:  # the sign only parts letters
-                        after[a, b] = (cost + price, path)
-            states = after
-        _, path = min(((cost + self.cost[a][b][0], path) for (a, b), (cost, path) in states.items()), key=lambda x: x[0])
+                    reach((state * LETTERS + letter) % contexts, cost + price + cost_of[state * LETTERS + letter], (chr(letter + 96), path))
+                    if letter == last:  # the letter is only drawn out
+                        reach(state, cost + drawn, path)
+                if sign in GAPS:  # the sign only parts letters
+                    reach(state, cost + (2.0 if sign == "*" else 0.0), path)
+                if not plain and last:  # the sign is punctuation
+                    reach(state * LETTERS % contexts, cost + mark + cost_of[state * LETTERS], (" ", path))
+                elif not plain:
+                    reach(state, cost + mark, path)
+            states, i = after, i + 1
+        _, path = min(((cost + (cost_of[state * LETTERS] if state % LETTERS else 0.0), path) for state, (cost, path) in states.items()), key=lambda x: x[0])
         found = []
         while path:
             found.append(path[0])
             path = path[1]
-        return "".join(reversed(found))
+        return "".join(reversed(found)).strip()
 
     def text(self, text: str) -> str:
         """The text with its disguised words restored; others stay as they are."""
@@ -122,7 +153,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column) -> Da
     """
     texts = docs.select("doc_id", "text")
     model = fit_text_model(labels.filter(learn_from).select("doc_id", F.col("toxic").cast("string").alias("label")), texts)
-    counts = letter_triples(texts)
+    counts = letter_runs(texts)
     sent = docs.sparkSession.sparkContext.broadcast((model, counts))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from parquetry.llm import bpe, chat, exact_dedup, jaccard, language, mixing, quality, sharding, substring_dedup, toxicity
@@ -174,6 +175,16 @@ def test_disguised_words_are_restored_in_linear_time():
         assert restorer.text(long) == long
 
 
+def test_every_form_of_disguise_is_restored(spark):
+    # Made-up sentences and disguises.
+    text = "you are a moron and i think that you idiot talk trash. what an ass, what shit. you fuck up this and that! "
+    restorer = toxicity.Restorer(toxicity.letter_runs(spark.createDataFrame([(text * 50,)], "text string")))
+    idiot = ["1d107", "idio7", "!diot", "|diot", "i/d/i/o/t", "i,d,i,o,t", "i   d   i   o   t", "iiddiioott", "i*d*i*o*t", "id*ot"]
+    want = dict.fromkeys(idiot, "idiot") | {"5h17": "shit", "a$$": "ass", "+rash": "trash", "f*ck": "fuck", "f*c*k": "fuck", "that!!": "that"}
+    assert {x: restorer.text(x) for x in want} == want
+    assert toxicity.restored(pa.array(list(want)), restorer).to_pylist() == list(want.values())
+
+
 def test_mixture_meets_its_targets(spark):
     rows = [(i, ("good prose here " if i % 4 else "spam offer now ") * 5) for i in range(400)]
     labels = [(i, "clean" if i % 4 else "rough") for i in range(0, 400, 2)] + [(1, "clean")]
