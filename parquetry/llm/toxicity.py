@@ -2,8 +2,8 @@
 
 Writers hide words by look-alike signs, by spaces or signs between letters, and by repeating
 letters. Such a word is taken as the noisy output of a channel: each sign may stand for
-several letters or for none, and the Viterbi algorithm picks the letters that a character
-model of the whole corpus finds most likely. A classifier then scores the restored text.
+several letters, for none or for a word edge, and the Viterbi algorithm picks the letters and
+edges that a character model of the whole corpus finds most likely. A classifier then scores the restored text.
 """
 
 from __future__ import annotations
@@ -49,6 +49,7 @@ SUSPECT = (
 PARTED = re.compile(rf"[ ._/,-]{{1,3}}(?=[a-z{LONE}])")
 DOUBLE, DRAWN = re.compile(r"([a-z])\1"), re.compile(r"(.)\1*")
 MARKS = {"!": 3.5, "*": 2.0, "|": 4.0, "+": 4.0}  # what it costs to take a sign for punctuation; others 9
+EDGE = 1.0  # what a word edge costs between letters set apart evenly
 LETTERS = 28  # word edge, a to z, any other letter
 _KIND = np.zeros(256, dtype=np.int64)
 _KIND[128:] = 27
@@ -91,7 +92,7 @@ class Restorer:
         # State: the last letters, 0 for a word edge. Value: cost so far, letters and blanks so far as a linked list.
         cost_of, contexts = self.cost, self.contexts
         states: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
-        spaced = SPACED.fullmatch(noisy)
+        gaps = [len(x) for x in PARTED.findall(noisy)] if SPACED.fullmatch(noisy) else []
         doubled = 2 * len(DOUBLE.findall(noisy)) > len(DRAWN.findall(noisy))
         i = 0
         while i < len(noisy):
@@ -101,8 +102,14 @@ class Restorer:
                 if state not in after or cost < after[state][0]:
                     after[state] = (cost, path)
 
-            if spaced and i and (gap := PARTED.match(noisy, i)):  # blanks between letters set apart
-                i = gap.end()
+            if gaps and i and (gap := PARTED.match(noisy, i)):  # nothing, or a word edge, which a wider gap makes certain
+                wide = len(gap[0]) > min(gaps)
+                for state, (cost, path) in states.items():
+                    if not wide or not state % LETTERS:
+                        reach(state, cost, path)
+                    if state % LETTERS:
+                        reach(state * LETTERS % contexts, cost + cost_of[state * LETTERS] + (0.0 if wide else EDGE), (" ", path))
+                states, i = after, gap.end()
                 continue
             plain = "a" <= sign <= "z"
             drawn = 1.0 if doubled or sign * 3 in noisy[max(i - 2, 0) : i + 3] else 7.0  # words may well have a double letter

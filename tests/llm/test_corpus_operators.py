@@ -181,6 +181,7 @@ def test_every_form_of_disguise_is_restored(spark):
     restorer = toxicity.Restorer(toxicity.letter_runs(spark.createDataFrame([(text * 50,)], "text string")))
     idiot = ["1d107", "idio7", "!diot", "|diot", "i/d/i/o/t", "i,d,i,o,t", "i   d   i   o   t", "iiddiioott", "i*d*i*o*t", "id*ot"]
     want = dict.fromkeys(idiot, "idiot") | {"5h17": "shit", "a$$": "ass", "+rash": "trash", "f*ck": "fuck", "f*c*k": "fuck", "that!!": "that"}
+    want |= {"you are a m o r o n": "you are a moron", "y o u i d i o t": "you idiot", "y o u  i d i o t": "you idiot"}
     assert {x: restorer.text(x) for x in want} == want
     assert toxicity.restored(pa.array(list(want)), restorer).to_pylist() == list(want.values())
 
