@@ -3,12 +3,13 @@
 A classifier learned from a labelled table gives each document a probability for every
 domain. Rates per document, none negative, are then fitted so that the tokens expected of each
 domain meet their targets: least squares by projected gradient steps. A step depends on a
-document's own probabilities and on one total per domain, so each is one aggregate over
-the corpus, and the rates are an expression over the totals of all steps so far.
+document's own probabilities and on a few totals per domain, so each is one aggregate over
+the corpus, and the rates are an expression over the sum of all steps so far.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,8 @@ from parquetry.llm.textmodel import class_shares, fit_text_model
 from parquetry.llm.words import blocks
 from parquetry.sources.tables import table
 
+LOG = logging.getLogger("parquetry")
+
 # Shares of tokens wanted of well-written, badly written and toxic documents.
 TARGETS = {"clean": 0.93, "rough": 0.05, "toxic": 0.02}
 
@@ -47,37 +50,50 @@ def domain_shares(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> D
 
 
 def _rate(pulls: list[list[float]]) -> Column:
-    """A document's rate after all steps: from 1, less each step's pull on its domains, never below 0."""
-    if not pulls:
-        return F.lit(1.0)
-    steps = ", ".join("array(" + ", ".join(f"{x!r}D" for x in p) + ")" for p in pulls)
-    pull = " + ".join(f"shares[{k}] * g[{k}]" for k in range(len(pulls[0])))
-    return F.expr(f"aggregate(array({steps}), 1D, (r, g) -> greatest(0D, r - ({pull})))")
+    """A document's rate after all steps: from 1, less the sum of all pulls on its domains, never below 0."""
+    pull = " + ".join(f"shares[{k}] * {float(sum(p))!r}D" for k, p in enumerate(zip(*pulls, strict=True)))
+    return F.expr(f"greatest(0D, 1D - ({pull}))") if pulls else F.lit(1.0)
 
 
-def fit_rates(rows: DataFrame, targets: list[float], most: float = 4, steps: int = 25, close: float = 0.002) -> Column:
+def fit_rates(rows: DataFrame, targets: list[float], steps: int = 100, close: float = 0.002) -> Column:
     """The ``rate`` expression under which the tokens expected of each domain have the target shares.
 
     The total is such that the domain with the largest target is taken once; scarcer ones are
-    repeated up to ``most`` times, even if that leaves them short of their targets. Squared errors
-    are taken relative to the tokens a domain has, which keeps small domains from lagging behind.
+    repeated as often as their targets need. Each step's gradient is scaled by how the totals answer
+    to it, which keeps small domains from lagging behind, and halved while it makes the error larger.
+    Targets that no rates can meet, as when no document is likely enough to be of a domain, are
+    approached as far as steps still help, with a warning.
     """
-    def tokens(rate: Column) -> np.ndarray:
-        got = rows.select(*(F.sum(rate * F.col("n_tokens") * F.col("shares")[k]).alias(f"d{k}") for k in range(len(targets)))).first()
-        return np.array([x or 0.0 for x in got])
+    n = len(targets)
+
+    def tokens(rate: Column) -> tuple[np.ndarray, np.ndarray]:
+        """Expected tokens of each domain, and how they change with the pull on each."""
+        share, weight = [F.col("shares")[k] for k in range(n)], F.col("n_tokens")
+        answer = [F.sum(F.when(F.col("rate") > 0, weight * a * b)) for a in share for b in share]
+        got = np.array([x or 0.0 for x in rows.withColumn("rate", rate).select(*(F.sum(F.col("rate") * weight * a) for a in share), *answer).first()])
+        return got[:n], got[n:].reshape(n, n)
 
-    have = tokens(F.lit(1.0))
+    now, answer = tokens(F.lit(1.0))
     wanted = np.array(targets) / sum(targets)
     main = int(wanted.argmax())
-    goal = np.minimum(wanted * have[main] / wanted[main], most * have)
+    goal = wanted * now[main] / wanted[main]
     pulls: list[list[float]] = []
-    now = have
+    scale = np.maximum(goal, 1.0)
+    size = 1.0
     for _ in range(steps):
-        error = (now - goal) / np.maximum(have, 1.0)
-        if np.abs(error).max() < close:
+        error = np.abs((now - goal) / scale).max()
+        if error < close or size < 1e-3:
             break
-        pulls.append([float(x) for x in error])
-        now = tokens(_rate(pulls))
+        pull = size * np.linalg.lstsq(answer / scale[:, None], (now - goal) / scale, rcond=1e-9)[0]
+        after = tokens(_rate([*pulls, pull.tolist()]))
+        if np.linalg.norm((after[0] - goal) / scale) < np.linalg.norm((now - goal) / scale):
+            pulls.append(pull.tolist())
+            now, answer = after
+            size = min(1.0, 2 * size)
+        else:
+            size /= 2
+    if np.abs((now - goal) / scale).max() >= close:
+        LOG.warning("no rates found that meet the target shares %s; reached %s", wanted.round(4).tolist(), (now / max(now.sum(), 1.0)).round(4).tolist())
     return _rate(pulls)
 
 

@@ -195,6 +195,15 @@ def test_mixture_meets_its_targets(spark):
     assert abs(tokens[0] / sum(tokens) - 0.9) < 0.01 and min(r.rate for r in got) >= 0
 
 
+def test_scarce_domains_meet_their_targets_too(spark):
+    # Made-up probabilities: one document in 200 is rough, one in 500 toxic, and the others a little of both.
+    rows = [(100, [0.01, 0.97, 0.02] if i % 200 == 0 else [0.02, 0.03, 0.95] if i % 500 == 1 else [0.99 - i % 7 / 1000, 0.006 + i % 7 / 1000, 0.004]) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "n_tokens long, shares array<double>")
+    got = docs.withColumn("rate", mixing.fit_rates(docs, [0.75, 0.15, 0.1])).collect()
+    tokens = np.array([[r.rate * r.n_tokens * s for s in r.shares] for r in got]).sum(0)
+    assert np.abs(tokens / tokens.sum() - [0.75, 0.15, 0.1]).max() < 0.005 and min(r.rate for r in got) >= 0
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, toxic int, label string")
