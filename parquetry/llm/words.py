@@ -8,6 +8,7 @@ the block, or by the longest document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +18,17 @@ BLOCK_BYTES = 1 << 20
 
 _rng = np.random.default_rng(20240229)
 _BYTE_CODES = _rng.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
-_LOWER_CODES = _BYTE_CODES.copy()
-_LOWER_CODES[ord("A") : ord("Z") + 1] = _BYTE_CODES[ord("a") : ord("z") + 1]
+
+
+@lru_cache(maxsize=8)
+def _byte_codes(lower: bool, seed: int) -> np.ndarray:
+    """A random number for each byte; ``lower`` gives A-Z those of a-z."""
+    codes = (np.random.default_rng(seed).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)) if seed else _BYTE_CODES.copy()
+    if lower:
+        codes[ord("A") : ord("Z") + 1] = codes[ord("a") : ord("z") + 1]
+    return codes
+
+
 _BASE = 0x9E3779B97F4A7C15
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[9, 10, 11, 12, 13, 32]] = False
@@ -94,10 +104,10 @@ def _offsets(texts: pa.Array) -> np.ndarray:
     return np.frombuffer(buffer, dtype=kind)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
 
 
-def words_of(texts: pa.Array, lower: bool = False, inner: np.ndarray = _IS_WORD) -> Words:
+def words_of(texts: pa.Array, lower: bool = False, inner: np.ndarray = _IS_WORD, seed: int = 0) -> Words:
     """Words of all texts of a block (a null text has none); ``lower`` folds A-Z before hashing.
 
-    ``inner`` says for each byte value whether it belongs to words.
+    ``inner`` says for each byte value whether it belongs to words. Each ``seed`` gives fingerprints of its own.
     """
     if texts.null_count:
         texts = texts.fill_null("")
@@ -113,12 +123,12 @@ def words_of(texts: pa.Array, lower: bool = False, inner: np.ndarray = _IS_WORD)
     cut[offsets] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
-    return Words(range_codes(data, starts, ends, lower), starts, ends, np.searchsorted(starts, offsets), data)
+    return Words(range_codes(data, starts, ends, lower, seed), starts, ends, np.searchsorted(starts, offsets), data)
 
 
-def range_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+def range_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False, seed: int = 0) -> np.ndarray:
     """Fingerprints of byte ranges in ascending order; ``lower`` folds A-Z first."""
-    table = _LOWER_CODES if lower else _BYTE_CODES
+    table = _byte_codes(lower, seed)
     codes = np.empty(len(starts), dtype=np.uint64)
     at = 0
     while at < len(starts):  # pieces of bounded size, so one long document needs no long tables
