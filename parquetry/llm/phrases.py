@@ -86,7 +86,7 @@ def _vocabulary(texts: DataFrame, seed: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high in blocks(batch.column("text"), 8 * BLOCK_BYTES):
+            for low, high in blocks(batch.column("text"), 2 * BLOCK_BYTES):
                 langs = batch.column("lang")[low:high]
                 words, lang, code = _words(batch.column("text")[low:high], langs, seed)
                 spelled = _spelled(words).dictionary_encode()
