@@ -3,11 +3,12 @@
 Each rule looks at a few counts of a text and votes for good, for bad, or not at all. No
 labels are needed: how often rules agree tells how far each can be trusted. A document is
 kept when its posterior probability of being good is at least one half, instead of having
-to pass every rule. Everything runs as DataFrame expressions.
+to pass every rule. All work on documents is done by DataFrame expressions.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -100,27 +101,24 @@ def _log_odds(names: list[str], model: dict[str, float]) -> Column:
 def rule_accuracies(voted: DataFrame, rounds: int = 12) -> dict[str, float]:
     """Estimate, without labels, how often each rule is right on good and on bad documents.
 
-    Documents are first counted per pattern of votes, of which there are at most 3 to the
-    number of rules, so every round reads a small table whatever the corpus holds.
+    Spark counts the documents of each pattern of votes. There are at most 3 to the number of
+    rules such patterns, whatever the corpus holds, and the estimation works on these few numbers.
     """
     names = [c for c in voted.columns if c.startswith("vote_")]
-    patterns = stored(voted.groupBy(*names).count().coalesce(1), "vote-patterns")
+    patterns = [(r[:-1], r["count"]) for r in voted.groupBy(*names).count().collect()]
+    total = sum(n for _, n in patterns)
     # A start that says what rules are for: they seldom accuse a good text, and each sees some kinds of bad text only.
     model = {"prior": 0.8} | {f"{k}_{side}": rate for k in names for side, rate in (("good", 0.97), ("bad", 0.5))}
     inside = lambda x: min(max(x, 0.005), 0.995)
-    for _ in range(rounds):
-        good = F.col("count") / (1 + F.exp(-_log_odds(names, model)))
-        bad = F.col("count") - good
-        sums = patterns.select(
-            F.sum(good).alias("good"), F.sum("count").alias("all"),
-            *(F.sum(F.when(F.col(k) == v, w).otherwise(0.0)).alias(f"{k}_{side}_{v}") for k in names for side, w in (("good", good), ("bad", bad)) for v in (1, -1)),
-        ).first()
-        if not sums["all"]:
-            break
-        model = {"prior": inside(sums["good"] / sums["all"])}
-        for k in names:
-            for side, right, wrong in (("good", 1, -1), ("bad", -1, 1)):
-                yes, no = sums[f"{k}_{side}_{right}"], sums[f"{k}_{side}_{wrong}"]
+    for _ in range(rounds if total else 0):
+        odds = math.log(model["prior"] / (1 - model["prior"]))
+        worth = [{1: math.log(model[f"{k}_good"] / (1 - model[f"{k}_bad"])), -1: math.log((1 - model[f"{k}_good"]) / model[f"{k}_bad"]), 0: 0.0} for k in names]
+        good = [n / (1 + math.exp(-odds - sum(w[v] for w, v in zip(worth, vote, strict=True)))) for vote, n in patterns]
+        model = {"prior": inside(sum(good) / total)}
+        for i, k in enumerate(names):
+            for side, right in (("good", 1), ("bad", -1)):
+                weights = [(vote[i], g if side == "good" else n - g) for (vote, n), g in zip(patterns, good, strict=True)]
+                yes, no = (sum(w for v, w in weights if v == way) for way in (right, -right))
                 model[f"{k}_{side}"] = inside((yes + 1) / (yes + no + 2))
     return model
 
