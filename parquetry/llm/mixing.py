@@ -49,10 +49,29 @@ def domain_shares(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> D
     return rows.mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, key long, n_tokens long, shares array<double>")
 
 
-def _rate(pulls: list[list[float]]) -> Column:
-    """A document's rate after all steps: from 1, less the sum of all pulls on its domains, never below 0."""
-    pull = " + ".join(f"shares[{k}] * {float(sum(p))!r}D" for k, p in enumerate(zip(*pulls, strict=True)))
-    return F.expr(f"greatest(0D, 1D - ({pull}))") if pulls else F.lit(1.0)
+def _rate(pull: np.ndarray) -> Column:
+    """A document's rate: 1, less the pull on its domains, never below 0."""
+    return F.expr(f"greatest(0D, 1D - ({' + '.join(f'shares[{k}] * {float(p)!r}D' for k, p in enumerate(pull))}))")
+
+
+def _expected_tokens(rows: DataFrame, pull: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens expected of each domain under a pull, and how they answer to the pull on each; summed where the rows are."""
+    n = len(pull)
+    names = [f"x{k}" for k in range(n + n * n)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(len(names))
+        for batch in batches:
+            weight = batch.column(0).to_numpy().astype(float)
+            shares = batch.column(1).flatten().to_numpy().reshape(-1, n)
+            rate = np.maximum(0.0, 1.0 - shares @ pull)
+            kept = shares * (weight * (rate > 0))[:, None]
+            sums += np.concatenate([(rate * weight) @ shares, (shares.T @ kept).ravel()])
+        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in sums], names)
+
+    parts = rows.select("n_tokens", "shares").mapInArrow(run, ", ".join(f"{c} double" for c in names))
+    got = np.array([x or 0.0 for x in parts.agg(*(F.sum(c) for c in names)).first()])
+    return got[:n], got[n:].reshape(n, n)
 
 
 def fit_rates(rows: DataFrame, targets: list[float], steps: int = 100, close: float = 0.002) -> Column:
@@ -64,37 +83,26 @@ def fit_rates(rows: DataFrame, targets: list[float], steps: int = 100, close: fl
     Targets that no rates can meet, as when no document is likely enough to be of a domain, are
     approached as far as steps still help, with a warning.
     """
-    n = len(targets)
-
-    def tokens(rate: Column) -> tuple[np.ndarray, np.ndarray]:
-        """Expected tokens of each domain, and how they change with the pull on each."""
-        share, weight = [F.col("shares")[k] for k in range(n)], F.col("n_tokens")
-        answer = [F.sum(F.when(F.col("rate") > 0, weight * a * b)) for a in share for b in share]
-        got = np.array([x or 0.0 for x in rows.withColumn("rate", rate).select(*(F.sum(F.col("rate") * weight * a) for a in share), *answer).first()])
-        return got[:n], got[n:].reshape(n, n)
-
-    now, answer = tokens(F.lit(1.0))
+    pull = np.zeros(len(targets))
+    now, answer = _expected_tokens(rows, pull)
     wanted = np.array(targets) / sum(targets)
     main = int(wanted.argmax())
     goal = wanted * now[main] / wanted[main]
-    pulls: list[list[float]] = []
     scale = np.maximum(goal, 1.0)
     size = 1.0
     for _ in range(steps):
-        error = np.abs((now - goal) / scale).max()
-        if error < close or size < 1e-3:
+        if np.abs((now - goal) / scale).max() < close or size < 1e-3:
             break
-        pull = size * np.linalg.lstsq(answer / scale[:, None], (now - goal) / scale, rcond=1e-9)[0]
-        after = tokens(_rate([*pulls, pull.tolist()]))
-        if np.linalg.norm((after[0] - goal) / scale) < np.linalg.norm((now - goal) / scale):
-            pulls.append(pull.tolist())
-            now, answer = after
+        step = size * np.linalg.lstsq(answer / scale[:, None], (now - goal) / scale, rcond=1e-9)[0]
+        then, answers = _expected_tokens(rows, pull + step)
+        if np.linalg.norm((then - goal) / scale) < np.linalg.norm((now - goal) / scale):
+            pull, now, answer = pull + step, then, answers
             size = min(1.0, 2 * size)
         else:
             size /= 2
     if np.abs((now - goal) / scale).max() >= close:
         LOG.warning("no rates found that meet the target shares %s; reached %s", wanted.round(4).tolist(), (now / max(now.sum(), 1.0)).round(4).tolist())
-    return _rate(pulls)
+    return _rate(pull)
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
