@@ -8,7 +8,9 @@ expanded to their members, which are verified on whole sets.
 
 Groups of near copies are not paired up. Each set is first verified against the most typical
 set it may belong with; sets linked that way need no further pairs among themselves, and the
-remaining candidates are those between sets not yet connected.
+remaining candidates are those between sets not yet connected. What stands before the first
+shingle two sets share is missing from the other, so a pair that may link shares one early in
+the order of at least one of them: versions of one text that differ too much never meet.
 """
 
 from __future__ import annotations
@@ -22,7 +24,6 @@ from pyspark.sql import functions as F
 
 from parquetry.llm.tables import only_rows, row_key, stored
 from parquetry.llm.words import BLOCK_BYTES, blocks, documents_of, mix, window_codes, words_of
-from parquetry.operators.graph import connected_groups
 from parquetry.sources.tables import table
 
 SHINGLE = 5
@@ -150,7 +151,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, sets: DataFrame, frequent: np.
     close = f"one_wide IS NULL OR other_wide IS NULL OR {100 + PERCENT} * {_WIDE_APART} <= {100 - PERCENT} * (one_n + other_n)"
     pairs = stored(pairs.join(one, "one").join(other, "other").filter(close).select("one", "other"), f"{name}-pairs")
     needed = pairs.select(F.explode(F.array("one", "other")).alias("set")).distinct()
-    needed = stored(needed.join(sets.select("set", "key"), "set"), f"{name}-needed")
+    needed = needed.join(sets.select("set", "key"), "set")
     found = stored(shingle_sets(texts.join(needed, "key").select("set", "text"), frequent, True), f"{name}-sets")
     one, other = (found.select(F.col("set").alias(k), F.col("shingles").alias(f"{k}_shingles")) for k in ("one", "other"))
     both = F.size(F.array_intersect("one_shingles", "other_shingles"))
@@ -158,10 +159,32 @@ def _verified(pairs: DataFrame, texts: DataFrame, sets: DataFrame, frequent: np.
     return stored(pairs.join(one, "one").join(other, "other").filter(100 * both >= PERCENT * union).select("one", "other").distinct(), f"{name}-links")
 
 
-def _components(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """``set`` and ``label`` for every set that has a link."""
-    ends = links.select(F.explode(F.array("one", "other")).alias("set"), F.lit("link").alias("kind"), F.col("other").alias("value"))
-    return connected_groups(ends, ends.distinct(), "set").select("set", F.col("group_key").alias("label"))
+def _early() -> Column:
+    """Whether so little stands before a set's shingle that a set of its own size may share it first."""
+    return F.expr(f"{100 + PERCENT} * i <= {100 - PERCENT} * n")
+
+
+def _may_share_first(one: str, other: str) -> Column:
+    """False for pairs that cannot reach the threshold if this is the first shingle they share."""
+    return F.expr(f"{100 + PERCENT} * least({one}.n - {one}.i, {other}.n - {other}.i) >= {PERCENT} * ({one}.n + {other}.n)")
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """``set`` and ``label`` for every set that has a link.
+
+    Each round joins every set with its smallest neighbour and keeps only the links between
+    sets still apart, so later rounds have ever less to read.
+    """
+    edges = stored(links.select(F.explode(F.expr("array(struct(one AS set, other), struct(other AS set, one AS other))")).alias("e")).select("e.*").distinct(), "links")
+    labels = edges.select("set").distinct().withColumn("label", F.col("set"))
+    while not edges.isEmpty():
+        near = edges.groupBy("set").agg(F.least(F.min("other"), "set").alias("near"))
+        ahead = near.select(F.col("set").alias("near"), F.col("near").alias("to"))
+        moved = stored(near.join(ahead, "near").select("set", "to"), "moved-labels")
+        labels = stored(labels.join(moved.withColumnRenamed("set", "label"), "label", "left").select("set", F.coalesce("to", "label").alias("label")), "labels")
+        there = moved.select(F.col("set").alias("other"), F.col("to").alias("there"))
+        edges = stored(edges.join(moved, "set").join(there, "other").filter("to != there").select(F.col("to").alias("set"), F.col("there").alias("other")).distinct(), "links")
+    return labels
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -182,7 +205,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         full.groupBy("group", "a", "b", "n", "wide", *sketch).agg(F.min("key").alias("key")).withColumn("set", F.monotonically_increasing_id()), "distinct-sets"
     )
     groups = full.groupBy("group").agg(F.first("prefix").alias("prefix"))
-    postings = groups.select("group", F.explode("prefix").alias("code"))
+    postings = groups.select("group", F.posexplode("prefix").alias("i", "code"))
     common = postings.groupBy("code").count().filter("count > 1").select("code")
     shared = stored(postings.join(common, "code"), "shared-shingles")
 
@@ -200,19 +223,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     own, lead = sets.alias("own"), leads.select(F.col("group").alias("leader"), "lead.*").alias("lead")
     first = own.join(toward, "group").join(lead, "leader").filter("own.set != lead.set").filter(_may_link("own", "lead"))
     links = _verified(first.select(F.col("own.set").alias("one"), F.col("lead.set").alias("other")), texts, sets, frequent, "leader")
-    labels = _components(sets, links)
+    labels = _components(links)
 
-    # What is left to find lies between sets that are not connected yet. Sets of a group that shares no shingle
-    # with others have only been compared with their lead; they are listed under the group itself.
-    alone = leads.filter("members > 2").select("group", F.col("group").alias("code")).join(shared, "group", "left_anti")
+    # What is left to find lies between sets that are not connected yet. Sets of one group share all of their
+    # first shingles and have only been compared with their lead, so they are also listed under the group itself.
+    within = leads.filter("members > 2").select("group", F.lit(0).alias("i"), F.col("group").alias("code"))
     labelled = sets.drop("wide").join(labels, "set", "left").withColumn("label", F.coalesce("label", "set"))
-    members = stored(shared.unionByName(alone).join(labelled.drop("key", "a", "b"), "group"), "labelled-shingles")
-    mixed = members.groupBy("code").agg(F.mode("label", True).alias("most"), F.expr("min(label) != max(label)").alias("mixed")).filter("mixed")
-    one = members.join(mixed.select("code", "most"), "code").filter("label != most").drop("most").alias("one")
-    rest = one.join(members.alias("other"), "code").filter("one.label != other.label").filter(_may_link("one", "other"))
-    rest = rest.select(F.least("one.set", "other.set").alias("one"), F.greatest("one.set", "other.set").alias("other")).distinct()
+    members = stored(shared.unionByName(within).join(labelled.drop("key", "a", "b"), "group"), "labelled-shingles")
+    mixed = members.groupBy("code", "label").count().groupBy("code").agg(F.max_by("label", F.struct("count", "label")).alias("most"), F.count("*").alias("labels")).filter("labels > 1")
+    entries = stored(members.join(mixed, "code").withColumn("apart", F.col("label") != F.col("most")).withColumn("early", _early()), "mixed-shingles")
+    apart = entries.filter("apart").alias("one")
+
+    def met(other: DataFrame, one: DataFrame = apart) -> DataFrame:
+        found = one.join(other.alias("other"), (F.col("one.code") == F.col("other.code")) & (F.col("one.label") != F.col("other.label")) & _may_share_first("one", "other") & _may_link("one", "other"))
+        return found.select(F.least("one.set", "other.set").alias("one"), F.greatest("one.set", "other.set").alias("other"))
+
+    rest = met(entries.filter("early")).union(met(entries.filter("NOT early AND NOT apart"), apart.filter("early"))).distinct()
     more = _verified(rest, texts, sets, frequent, "further")
-    labels = _components(sets, links.union(more))
+    labels = _components(links.union(more))
 
     component = sets.join(labels, "set", "left").select("group", "a", "b", F.coalesce("label", "set").alias("label"))
     members = rows.select("key", "doc_id", "n", "group", "a", "b").join(component, ["group", "a", "b"], "left")
