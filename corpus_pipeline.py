@@ -9,6 +9,10 @@ from parquetry.llm.tables import only_rows, stored
 from parquetry.sources.tables import table
 
 
+# Shares of tokens wanted of clean and toxic documents; the quality rules have removed badly written ones by then.
+MIX = {"clean": 0.98, "toxic": 0.02}
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the weighed quality rules keep."""
     return only_rows(docs, quality.judge_quality(docs).filter("kept"))
@@ -26,7 +30,7 @@ def distinct_contents(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the target mixture takes them."""
-    return mixing.mix(docs, mixing.writing_domains(table(spark, folder, "labels")))
+    return mixing.mix(docs, mixing.writing_domains(table(spark, folder, "labels")), MIX)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
