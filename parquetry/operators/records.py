@@ -1,15 +1,16 @@
 """Operators over converted records in the fixed layout: classification codes, inventors,
-examiners, decisions, missing values and versions."""
+examiners, decisions and the time to them, missing values and versions."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parquetry import schema as S
 from parquetry.operators.dedup import first_per_key
+from parquetry.operators.profile import valid_yyyymmdd
 
 
 def _accepted() -> Column:
@@ -49,6 +50,50 @@ def cpc_section_decisions(df: DataFrame) -> DataFrame:
     return per.withColumn("acceptance_rate", F.col("accepted") / (F.col("accepted") + F.col("rejected")))
 
 
+def cpc_subclass_pairs(df: DataFrame, key: str = S.KEY) -> DataFrame:
+    """Per pair of CPC subclasses that one row holds: applications with both and with each, and the lift over chance.
+
+    A subclass is the first four characters of a code; shorter codes have none. Pairs are formed
+    within a row only, and an application counts once however many rows repeat it.
+    """
+    long_enough = F.filter("cpc_labels", lambda x: F.char_length(x) >= 4)
+    held = F.array_sort(F.array_distinct(F.transform(long_enough, lambda x: F.substring(x, 1, 4))))
+    rows = df.where(F.col(key).isNotNull()).select(key, held.alias("held")).where(F.size("held") > 0).distinct()
+    single = rows.select(key, F.explode("held").alias("subclass")).distinct()
+    each = single.groupBy("subclass").agg(F.count("*").alias("n"))
+    total = rows.agg(F.count_distinct(key)).first()[0]
+    later = lambda a, i: F.transform(F.slice("held", i + 2, F.size("held")), lambda b: F.struct(a.alias("subclass_a"), b.alias("subclass_b")))
+    pairs = rows.select(key, F.inline(F.flatten(F.transform("held", later)))).distinct()
+    both = pairs.groupBy("subclass_a", "subclass_b").agg(F.count("*").alias("n_both"))
+    found = both.join(each.select(F.col("subclass").alias("subclass_a"), F.col("n").alias("n_a")), "subclass_a")
+    found = found.join(each.select(F.col("subclass").alias("subclass_b"), F.col("n").alias("n_b")), "subclass_b")
+    lift = F.col("n_both") * F.lit(total) / (F.col("n_a").cast("double") * F.col("n_b"))
+    return found.select("subclass_a", "subclass_b", "n_both", "n_a", "n_b", lift.alias("lift"))
+
+
+def time_to_decision(df: DataFrame, key: str = S.KEY) -> DataFrame:
+    """Per filing year and decision: closed and open cases, and the exact mean and median of their days.
+
+    A case is a distinct (application, decision, filing date, end date). Closed cases are first
+    counted per number of days, so the median is taken over a few thousand counts.
+    """
+    date = lambda c: F.when(valid_yyyymmdd(F.col(c)), F.try_to_date(c, "yyyyMMdd"))
+    end = F.when(_accepted(), date("patent_issue_date")).otherwise(date("abandon_date"))
+    cases = df.where(F.col(key).isNotNull() & (_accepted() | _rejected())).select(key, "decision", date("filing_date").alias("filed"), end.alias("ended"))
+    group = ["filing_year", "decision"]
+    days = cases.where("filed IS NOT NULL").distinct().groupBy(F.year("filed").alias("filing_year"), "decision", F.datediff("ended", "filed").alias("days")).agg(F.count("*").alias("n"))
+    upto = Window.partitionBy(*group).orderBy("days")
+    closed = days.where("days IS NOT NULL").withColumn("upto", F.sum("n").over(upto)).withColumn("total", F.sum("n").over(Window.partitionBy(*group)))
+    # The middle two places are the same one when the number of cases is odd.
+    middle = lambda place: F.min(F.when(F.col("upto") >= place, F.col("days")))
+    stats = closed.groupBy(*group).agg(
+        F.sum("n").alias("n_closed"), (F.sum(F.col("n") * F.col("days")) / F.sum("n")).alias("avg_days"),
+        ((middle(F.floor((F.col("total") + 1) / 2)) + middle(F.floor((F.col("total") + 2) / 2))) / 2).alias("median_days"),
+    )
+    open_ = days.groupBy(*group).agg(F.coalesce(F.sum(F.when(F.col("days").isNull(), F.col("n"))), F.lit(0)).alias("n_open"))
+    return open_.join(stats, group, "left").select(*group, F.coalesce("n_closed", F.lit(0)).alias("n_closed"), "n_open", "avg_days", "median_days")
+
+
 def flatten_inventors(df: DataFrame, carry: Sequence[str] = (S.KEY, "year")) -> DataFrame:
     """One row per non-null inventor: the ``carry`` columns, 1-based position and the five members."""
     flat = df.select(*carry, F.posexplode("inventor_list").alias("pos", "inv")).where(F.col("inv").isNotNull())

@@ -17,6 +17,7 @@ from parquetry.operators import audit as A
 from parquetry.operators import dedup as Dd
 from parquetry.operators import documents as D
 from parquetry.operators import records as R
+from parquetry.operators.history import version_chains
 from parquetry.session import apply_required_conf, scratch_path, stored
 from parquetry.sinks.parquet import write_dataset
 from parquetry.sources import files as Fs
@@ -193,6 +194,11 @@ def long_text_fields(
     return R.long_text_fields(_kept_records(spark, tables_dir, root, year), threshold)
 
 
+def application_history(spark: SparkSession, tables_dir: str, root: str = S.DEFAULT_TREE_ROOT) -> DataFrame:
+    """Every version of each application that deduplication would discard, with its period and what changed."""
+    return version_chains(_kept_records(spark, tables_dir, root))
+
+
 # Reference SQL (DuckDB) over the table ``application_files`` for jobs that need only
 # paths, lengths and bytes, with the tree mounted at ``file:/mnt/corpus/raw/``.
 SCAN_DOCUMENTS_SQL = r"""

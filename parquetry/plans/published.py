@@ -17,6 +17,8 @@ from parquetry.operators import graph as G
 from parquetry.operators import profile as Pf
 from parquetry.operators import records as R
 from parquetry.operators import sketches as Sk
+from parquetry.operators.people import resolve_people
+from parquetry.operators.search import search
 from parquetry.sources.datasets import for_year
 from parquetry.sources.tables import table
 
@@ -191,6 +193,26 @@ def linked_application_groups(spark: SparkSession, tables_dir: str) -> DataFrame
     return G.connected_groups(df.select(S.KEY), pairs, S.KEY)
 
 
+def search_applications(spark: SparkSession, tables_dir: str, query: str = "phi tol vor", k: int = 20) -> DataFrame:
+    """The ``k`` applications whose title, abstract and description best match some search words."""
+    return search(_published(spark, tables_dir), query, k)
+
+
+def resolve_inventors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which inventor entries name the same person, so that people can be counted and followed."""
+    return resolve_people(_published(spark, tables_dir))
+
+
+def cpc_subclass_pairs(spark: SparkSession, tables_dir: str, year=None) -> DataFrame:
+    """Technology areas that occur together in applications, and how much more often than by chance."""
+    return R.cpc_subclass_pairs(_published(spark, tables_dir, year))
+
+
+def time_to_decision(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long applications took from filing to grant or abandonment."""
+    return R.time_to_decision(_published(spark, tables_dir))
+
+
 # Reference SQL (DuckDB) over the table ``published_applications``, one per job above
 # whose answer SQL states exactly; tests compare each job with it.
 _COLS = ", ".join(S.RECORD_FIELDS)
@@ -354,3 +376,48 @@ WHERE examiner_id IS NOT NULL AND examiner_id <> '' AND decision IN ('ACCEPTED',
 GROUP BY examiner_id, year
 """
 
+CPC_SUBCLASS_PAIRS_SQL = """
+WITH numbered AS (SELECT row_number() OVER () AS r, application_number AS k, cpc_labels FROM published_applications
+                  WHERE application_number IS NOT NULL),
+labels AS (SELECT r, k, unnest(cpc_labels) AS label FROM numbered),
+sub AS (SELECT DISTINCT r, k, substr(label, 1, 4) AS s FROM labels WHERE length(label) >= 4),
+each AS (SELECT s, count(DISTINCT k) AS n FROM sub GROUP BY s),
+both_ AS (SELECT a.s AS subclass_a, b.s AS subclass_b, count(DISTINCT a.k) AS n_both
+          FROM sub a JOIN sub b ON a.r = b.r AND a.s < b.s GROUP BY 1, 2)
+SELECT subclass_a, subclass_b, n_both, x.n AS n_a, y.n AS n_b,
+       n_both * (SELECT count(DISTINCT k) FROM sub) / (x.n::DOUBLE * y.n) AS lift
+FROM both_ JOIN each x ON x.s = subclass_a JOIN each y ON y.s = subclass_b
+"""
+
+TIME_TO_DECISION_SQL = r"""
+WITH dates AS (
+  SELECT application_number AS k, decision,
+         CASE WHEN regexp_full_match(filing_date, '[0-9]{8}') THEN try_strptime(filing_date, '%Y%m%d')::DATE END AS filed,
+         CASE WHEN decision = 'ACCEPTED' THEN patent_issue_date ELSE abandon_date END AS ended
+  FROM published_applications WHERE application_number IS NOT NULL AND decision IN ('ACCEPTED', 'REJECTED')),
+cases AS (
+  SELECT DISTINCT k, decision, filed, CASE WHEN regexp_full_match(ended, '[0-9]{8}') THEN try_strptime(ended, '%Y%m%d')::DATE END AS ended
+  FROM dates WHERE filed IS NOT NULL)
+SELECT year(filed)::INTEGER AS filing_year, decision, count(ended)::BIGINT AS n_closed, (count(*) - count(ended))::BIGINT AS n_open,
+       avg(ended - filed)::DOUBLE AS avg_days, median(ended - filed)::DOUBLE AS median_days
+FROM cases GROUP BY 1, 2
+"""
+
+SEARCH_APPLICATIONS_SQL = r"""
+WITH rows_ AS (
+  SELECT row_number() OVER () AS r, application_number AS k, list_transform(
+    regexp_extract_all(coalesce(title, ''), '[\p{L}\p{Nd}]+') || regexp_extract_all(coalesce(abstract, ''), '[\p{L}\p{Nd}]+')
+    || regexp_extract_all(coalesce(full_description, ''), '[\p{L}\p{Nd}]+'), lambda x: lower(x)) AS words
+  FROM published_applications),
+counts AS (
+  SELECT k, len(words) AS l, w, len(list_filter(words, lambda x: x = w)) AS f, r
+  FROM rows_, (SELECT unnest(['phi', 'tol', 'vor']) AS w)),
+stats AS (SELECT count(*) AS rows_, avg(len(words)) AS mean FROM rows_),
+rarity AS (SELECT w, ln(1 + (any_value(rows_) - count(*) FILTER (WHERE f > 0) + 0.5) / (count(*) FILTER (WHERE f > 0) + 0.5)) AS idf
+           FROM counts, stats GROUP BY w),
+scored AS (
+  SELECT k, sum(idf * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * l / mean))) AS score
+  FROM counts JOIN rarity USING (w), stats WHERE k IS NOT NULL GROUP BY k, r HAVING sum(f) > 0),
+best AS (SELECT k, max(score) AS score FROM scored GROUP BY k)
+SELECT row_number() OVER (ORDER BY score DESC, k)::INTEGER AS rank, k AS application_number, score FROM best ORDER BY rank LIMIT 20
+"""
