@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from parquetry import schema as S
 from parquetry.functions import documents as J
+from parquetry.functions.rawjson import member_text
 from parquetry.session import apply_required_conf
 
 
@@ -162,16 +163,22 @@ def schema_drift_report(parsed: DataFrame) -> DataFrame:
 
 
 def raw_decision_values(parsed: DataFrame) -> DataFrame:
-    """Every raw ``decision`` value among parsed documents with its JSON kind and document count."""
+    """Every raw ``decision`` value among parsed documents with its JSON kind and document count.
+
+    Only documents whose decision is neither text nor missing send their content to Python, to
+    show numbers as the file writes them.
+    """
     value = J.member_sql("doc", "decision")
     kind0 = J.json_kind(value)
     kind = F.when(kind0.isin("absent", "null", "string"), kind0).otherwise(F.lit("other"))
     text = (
         F.when(kind == "string", F.expr(f"try_variant_get({value}, '$', 'string')"))
-        .when(kind == "other", F.from_json(F.col("content").cast("string"), "decision string")["decision"])
+        .when(kind == "other", F.coalesce("written", F.to_json(F.expr(value))))
     )
+    written = member_text(F.when(kind == "other", F.col("content")), "decision")
     return (
         parsed.where("parsed")
+        .withColumn("written", written)
         .select(kind.alias("kind"), text.alias("decision"))
         .groupBy("kind", "decision")
         .agg(F.count("*").alias("n_docs"))

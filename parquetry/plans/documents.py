@@ -18,6 +18,7 @@ from parquetry.operators import dedup as Dd
 from parquetry.operators import documents as D
 from parquetry.operators import records as R
 from parquetry.operators.history import version_chains
+from parquetry.operators.repair import recovered
 from parquetry.session import apply_required_conf, scratch_path, stored
 from parquetry.sinks.parquet import write_dataset
 from parquetry.sources import files as Fs
@@ -194,6 +195,14 @@ def long_text_fields(
     return R.long_text_fields(_kept_records(spark, tables_dir, root, year), threshold)
 
 
+def recover_rejected_documents(spark: SparkSession, tables_dir: str, root: str = S.DEFAULT_TREE_ROOT, year=None) -> DataFrame:
+    """Records of rejected files whose faults are harmless, with the repairs that each needed.
+
+    The files themselves stay as they are. How many remain rejected is logged.
+    """
+    return recovered(_classified(spark, tables_dir, root, year))
+
+
 def application_history(spark: SparkSession, tables_dir: str, root: str = S.DEFAULT_TREE_ROOT) -> DataFrame:
     """Every version of each application that deduplication would discard, with its period and what changed."""
     return version_chains(_kept_records(spark, tables_dir, root))
