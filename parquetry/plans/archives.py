@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parquetry import schema as S
 from parquetry.functions import paths as P
 from parquetry.operators.listings import first_names
 from parquetry.session import stored
 from parquetry.sources.archives import archive_members as members_of
+from parquetry.sources.files import files_under
 from parquetry.sources.tables import table
 
 ARCHIVES = "application_archives"
+FILES = "application_files"
 
 
 def archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,3 +66,27 @@ def archive_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(is_readable, F.coalesce("first_members", F.array().cast("array<string>"))).alias("first_members"),
         F.when(is_readable, F.coalesce("unsafe_members", F.lit(0))).cast("bigint").alias("unsafe_members"),
     )
+
+
+def verify_extraction(spark: SparkSession, tables_dir: str, root: str = S.DEFAULT_TREE_ROOT) -> DataFrame:
+    """Where the document tree and the archives it came from differ: missing, altered or never archived files.
+
+    Members and files are compared by digests, so no content is shuffled or unpacked to disk.
+    An archive lists its members in order, and the last one of a repeated path counts, as when
+    it is unpacked.
+    """
+    members = members_of(table(spark, tables_dir, ARCHIVES))
+    place = F.monotonically_increasing_id()  # grows along an archive, which one task reads
+    listed = stored(members.select("archive_uri", "path", place.alias("place"), F.sha2("content", 256).alias("digest"), "error"), "archive-digests")
+    last = listed.where("error IS NULL").groupBy("archive_uri", "path").agg(F.max_by("digest", "place").alias("digest"))
+    files = files_under(table(spark, tables_dir, FILES), root)
+    files = stored(files.select(P.relative_path("path", root).alias("path"), F.sha2("content", 256).alias("file_digest")), "file-digests")
+
+    outcome = (
+        F.when(P.is_unsafe_member("path"), "unsafe").when(F.col("file_digest").isNull(), "missing")
+        .when(F.col("digest") == F.col("file_digest"), "same").otherwise("different")
+    )
+    archived = last.join(files, "path", "left").select("archive_uri", "path", outcome.alias("outcome"))
+    unreadable = listed.where("error IS NOT NULL").select("archive_uri", F.lit(None).cast("string").alias("path"), F.lit("unreadable").alias("outcome"))
+    extra = files.join(last.where(~P.is_unsafe_member("path")), "path", "left_anti")
+    return archived.union(unreadable).union(extra.select(F.lit(None).cast("string"), "path", F.lit("extra")))

@@ -168,3 +168,37 @@ def merge_by_key(spark: SparkSession, base: str, new: DataFrame, key: str = S.KE
     merged.update(rewritten)
     _publish(spark, base, merged, previous)
     return merged
+
+
+def _files(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """Number and bytes of the data files in a folder."""
+    fs, p, _ = filesystem(spark, folder)
+    sizes = [f.getLen() for f in fs.listStatus(p) if f.isFile() and not f.getPath().getName().startswith(("_", "."))]
+    return len(sizes), sum(sizes)
+
+
+def compact(spark: SparkSession, base: str, key: str = S.KEY, file_bytes: int = 256 << 20) -> dict[int, tuple[int, int]]:
+    """Rewrite the current version into files of about ``file_bytes`` in which ``key`` ascends from file to file.
+
+    No row changes. The new version becomes current once all of its files are written; until
+    then, readers see the old one, whose files stay. Returns each year's number of files before
+    and after. Rows of one key may fill several files.
+    """
+    base = base.rstrip("/")
+    previous, manifest = _current_name(spark, base), current_manifest(spark, base)
+    if not manifest:
+        return {}
+    before = {year: _files(spark, folder) for year, folder in manifest.items()}
+    n = max(1, -(-sum(size for _, size in before.values()) // file_bytes))
+    rows = read_version(spark, manifest)
+    spread = F.xxhash64(*(F.col(c) for c in rows.columns))
+    order = ["_year", key, "_spread"]
+    placed = rows.withColumn("_year", F.col("year")).withColumn("_spread", spread).repartitionByRange(n, *order).sortWithinPartitions(*order)
+    target = f"{base}/{DATA}/{uuid.uuid4().hex[:12]}"
+    write_dataset(placed.drop("_spread"), target, partition_by=("_year",))
+    folders = {}
+    for year in manifest:
+        folders[year] = f"{target}/{year}.parquet"
+        rename(spark, f"{target}/_year={year}", folders[year])
+    _publish(spark, base, folders, previous)
+    return {year: (before[year][0], _files(spark, folders[year])[0]) for year in manifest}
