@@ -20,6 +20,7 @@ from parquetry.sources.tables import table
 
 INDEX_SCHEMA = "bucket int, digest binary, keep_id long, copies long"
 SLOTS = 4
+NO_ID = 2**63 - 1  # stands for a null id, after all others
 
 
 class CuckooFilter:
@@ -108,26 +109,19 @@ def text_digest(text: str = "text") -> Column:
     return F.unhex(F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), "[\\x20\\x09-\\x0D]+", " "), 256))
 
 
-def _change_bucket(live: pd.DataFrame, changes: pd.DataFrame) -> pd.DataFrame:
-    held = LiveDigests(len(live) + len(changes))
-    for digest, keep_id, copies in zip(live["digest"], live["keep_id"], live["copies"], strict=True):
-        held.insert(digest, keep_id, copies)
-    for digest, keep_id, copies in zip(changes["digest"], changes["keep_id"], changes["copies"], strict=True):
-        if copies > 0:
-            held.insert(digest, keep_id, copies)
-        else:
-            held.delete(digest, -copies)
-    bucket = (live if len(live) else changes)["bucket"].iloc[0]
+def _rows(bucket: int, held: LiveDigests) -> pd.DataFrame:
     return pd.DataFrame({"bucket": bucket, "digest": list(held.content), "keep_id": [x[0] for x in held.content.values()], "copies": [x[1] for x in held.content.values()]})
 
 
-def _dealt(digests: DataFrame, buckets: int, sign: int) -> DataFrame:
-    """Changes per digest, summed before the shuffle and over 32 parts of the ids, so a hot text sends few rows."""
-    return (
-        digests.groupBy("digest", F.pmod(F.xxhash64("doc_id"), F.lit(32)).alias("part"))
-        .agg(F.min("doc_id").alias("keep_id"), (sign * F.count(F.lit(1))).alias("copies"))
-        .select(F.pmod(F.xxhash64("digest"), F.lit(buckets)).cast("int").alias("bucket"), "digest", F.coalesce("keep_id", F.lit(2**63 - 1)).alias("keep_id"), "copies")
-    )
+def _inserted(rows: pd.DataFrame, more: int = 0) -> LiveDigests:
+    held = LiveDigests(len(rows) + more)
+    for digest, keep_id, copies in zip(rows["digest"], rows["keep_id"], rows["copies"], strict=True):
+        held.insert(digest, keep_id, copies)
+    return held
+
+
+def _bucket(digest: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(digest), F.lit(buckets)).cast("int").alias("bucket")
 
 
 def index_buckets(rows: int) -> int:
@@ -135,27 +129,42 @@ def index_buckets(rows: int) -> int:
     return max(256, -(-rows // 20_000))
 
 
-def change_index(index: DataFrame | None, inserted: DataFrame | None, deleted: DataFrame | None, buckets: int) -> DataFrame:
-    """The index after inserting and then deleting digests (columns ``doc_id``, ``digest``).
+def build_index(digests: DataFrame, buckets: int) -> DataFrame:
+    """The index of ``digests`` (columns ``doc_id``, ``digest``): smallest id and copies of each digest.
 
-    A digest lives while copies of it remain; ``keep_id`` is the smallest id inserted since it
-    came to life. ``buckets`` must stay the same over the life of an index.
+    Digests are summed before the shuffle and over 32 parts of the ids, so a hot text sends few rows.
     """
-    changes = [_dealt(x, buckets, sign) for x, sign in ((inserted, 1), (deleted, -1)) if x is not None]
-    spark = changes[0].sparkSession
-    rows = changes[0].union(changes[1]) if len(changes) > 1 else changes[0]
-    if index is None:
-        empty = pd.DataFrame({"bucket": [], "digest": [], "keep_id": [], "copies": []})
+    parts = (
+        digests.groupBy("digest", F.pmod(F.xxhash64("doc_id"), F.lit(32)).alias("part"))
+        .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("copies"))
+        .select(_bucket("digest", buckets), "digest", F.coalesce("keep_id", F.lit(NO_ID)).alias("keep_id"), "copies")
+    )
+    return parts.groupBy("bucket").applyInPandas(lambda rows: _rows(rows["bucket"].iloc[0], _inserted(rows)), INDEX_SCHEMA)
 
-        def build(own: pd.DataFrame) -> pd.DataFrame:
-            return _change_bucket(empty, own.sort_values("copies", ascending=False, kind="stable"))
 
-        return rows.groupBy("bucket").applyInPandas(build, INDEX_SCHEMA)
+def change_index(index: DataFrame, documents: DataFrame, inserted: DataFrame, deleted: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame]:
+    """The index and its ``documents`` after inserting and then deleting some (columns ``doc_id``, ``digest``).
+
+    ``documents`` are those that the index holds. A digest lives while one of them has it, and its
+    ``keep_id`` is the smallest id among those. Deleting what is not there changes nothing.
+    ``buckets`` must stay the same over the life of an index.
+    """
+    changes = inserted.select("doc_id", "digest", F.lit(1).alias("n")).union(deleted.select("doc_id", "digest", F.lit(-1).alias("n")))
+    net = documents.select("doc_id", "digest", F.lit(1).alias("n")).union(changes).groupBy("doc_id", "digest").agg(F.sum("n").alias("n"))
+    live = stored(net.filter("n > 0").select("digest", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("copy"), "doc_id").select("doc_id", "digest"), "live-documents")
+    touched = changes.select("digest").distinct()
+    now = live.join(touched, "digest", "left_semi").groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("copies"))
+    state = touched.join(now, "digest", "left").select(_bucket("digest", buckets), "digest", F.coalesce("keep_id", F.lit(NO_ID)).alias("keep_id"), F.coalesce("copies", F.lit(0)).alias("copies"))
 
-    def change(live: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
-        return _change_bucket(live, own.sort_values("copies", ascending=False, kind="stable"))
+    def change(old: pd.DataFrame, new: pd.DataFrame) -> pd.DataFrame:
+        held = _inserted(old, len(new))
+        for digest, keep_id, copies in zip(new["digest"], new["keep_id"], new["copies"], strict=True):
+            held.delete(digest, NO_ID)
+            if copies:
+                held.insert(digest, keep_id, copies)
+        return _rows((old if len(old) else new)["bucket"].iloc[0], held)
 
-    return index.groupBy("bucket").cogroup(rows.groupBy("bucket")).applyInPandas(change, INDEX_SCHEMA)
+    return index.groupBy("bucket").cogroup(state.groupBy("bucket")).applyInPandas(change, INDEX_SCHEMA), live
 
 
 def first_copies(docs: DataFrame) -> DataFrame:
@@ -166,8 +175,8 @@ def first_copies(docs: DataFrame) -> DataFrame:
     A null id stays only where a text has no other. An empty table gives an empty result.
     """
     digests = stored(docs.select("doc_id", row_key().alias("key"), text_digest().alias("digest")), "text-digests")
-    index = change_index(None, digests, None, index_buckets(digests.count()))
-    groups = index.filter("copies > 1").select("digest", F.expr("nullif(keep_id, 9223372036854775807L)").alias("first"), "copies")
+    index = build_index(digests, index_buckets(digests.count()))
+    groups = index.filter("copies > 1").select("digest", F.nullif("keep_id", F.lit(NO_ID)).alias("first"), "copies")
     return digests.join(groups, "digest", "left").select(
         "doc_id",
         F.when(F.col("copies").isNull(), F.col("doc_id")).otherwise(F.col("first")).alias("keep_id"),

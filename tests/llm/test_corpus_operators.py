@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -71,6 +72,26 @@ def test_digest_index_grows_and_forgets():
     assert set(live.content) == set(digests[2000:]) and all(d in live.filter for d in digests[2000:])
 
 
+def test_changed_index_names_live_documents(spark):
+    made = lambda rows: spark.createDataFrame([(i, hashlib.sha256(t.encode()).digest()) for i, t in rows], "doc_id long, digest binary")
+    start = [(i, f"text {i % 7}") for i in range(40)] + [(50 + i, "hot") for i in range(60)]
+    steps = [  # made-up changes: inserted, then deleted
+        ([(0, "text 0"), (99_999, "new")], [(7, "text 0"), (50, "hot"), (51, "hot"), (1234, "never there")]),
+        ([(3, "hot"), (8, "text 1")], [(i, "text 2") for i in range(2, 40, 7)] + [(99_999, "new"), (0, "text 0")]),
+        ([(77, "text 2")], [(3, "hot")]),
+    ]
+    live = Counter(start)
+    documents, index = made(start), exact_dedup.build_index(made(start), 4)
+    for inserted, deleted in steps:
+        index, documents = exact_dedup.change_index(index, documents, made(inserted), made(deleted), 4)
+        live.update(inserted)
+        live.subtract(deleted)
+        live = +live
+        want = {hashlib.sha256(t.encode()).digest(): (min(i for i, u in live if u == t), sum(n for (_, u), n in live.items() if u == t)) for _, t in live}
+        index = spark.createDataFrame(index.collect(), exact_dedup.INDEX_SCHEMA)
+        assert {bytes(r.digest): (r.keep_id, r.copies) for r in index.collect()} == want
+
+
 def test_near_duplicates(docs):
     rows = docs.collect()
     sets = []
