@@ -8,6 +8,8 @@ and a filter on any one dimension skips most files. DataFrame expressions only.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,12 @@ from parquetry.sources.tables import table
 BITS = 5  # cells per dimension: 2 ** BITS
 
 
-def text_rank(column: str) -> Column:
-    """The first six bytes of a string as a number, which keeps the order of the strings."""
-    return F.conv(F.rpad(F.hex(F.substring(F.encode(column, "UTF-8"), 1, 6)), 12, "0"), 16, 10).cast("double")
+def with_text_rank(rows: DataFrame, column: str) -> DataFrame:
+    """Add ``rank_<column>``: how many rows hold a smaller string. Null counts as empty."""
+    value = F.coalesce(column, F.lit("")).alias(column)
+    values = running_total(rows.select(value).groupBy(column).agg(F.count(F.lit(1)).alias("n")), [column], "n", f"{column}-values")
+    values = values.select(F.col(column).alias("value"), F.col("before").cast("double").alias(f"rank_{column}"))
+    return rows.join(values, F.coalesce(column, F.lit("")) == F.col("value")).drop("value")
 
 
 def _curve_place(cells: DataFrame, dims: list[str], bits: int) -> DataFrame:
@@ -60,40 +65,54 @@ def _curve_place(cells: DataFrame, dims: list[str], bits: int) -> DataFrame:
 def hilbert_order(rows: DataFrame, dims: dict[str, Column], bits: int = BITS) -> DataFrame:
     """Add ``place``, the curve position of each row's cell; dimensions are numbers, null counts as lowest.
 
-    Cell borders are quantiles over all rows, so a hot value fills cells of its own.
+    Cell borders are quantiles over all rows, repeated where a value is frequent, so each dimension uses its whole range.
     """
     frame = rows.withColumns({f"dim_{k}": F.coalesce(c.cast("double"), F.lit(-1.0)) for k, c in dims.items()})
     shares = [i / 2**bits for i in range(1, 2**bits)]
     borders = frame.agg(*(F.percentile_approx(f"dim_{k}", shares, 10_000).alias(k) for k in dims)).first()
-    cells = {f"cell_{k}": F.size(F.filter(F.array(*map(F.lit, sorted({*(borders[k] or [])}))), lambda b, v=F.col(f"dim_{k}"): b < v)) for k in dims}
+    cells = {f"cell_{k}": F.size(F.filter(F.array(*map(F.lit, borders[k] or [])), F.col(f"dim_{k}").__gt__)) for k in dims}
     frame = frame.withColumns(cells).drop(*(f"dim_{k}" for k in dims))
     places = _curve_place(frame.select(*cells).distinct(), list(cells), bits)  # at most 2 ** (bits * dims) rows
     return frame.join(F.broadcast(places), list(cells)).drop(*cells)
 
 
-def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = 40, carry: Sequence[str] = ()) -> DataFrame:
     """Give every row a ``shard`` and its ``slot`` there, in curve order over source, language and size.
 
     Row counts of shards differ by at most one. ``size`` is the UTF-8 bytes of the text plus
     16. Null texts, sources and languages are placed like empty ones; repeated rows each get a
-    slot of their own; an empty table gives an empty result.
+    slot of their own; an empty table gives an empty result. ``carry`` names columns to keep.
     """
-    rows = stored(docs.select(
+    rows = docs.select(
         "doc_id", "source", "lang",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
-        F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("text_crc32"),
-    ), "shard-metadata")
-    placed = hilbert_order(rows, {"source": text_rank("source"), "lang": text_rank("lang"), "size": F.col("size")})
-    ranked = running_total(placed.withColumn("one", F.lit(1)), ["place", "text_crc32", "doc_id", "size"], "one", "curve-order")
+        F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("text_crc32"), *carry,
+    )
+    rows = stored(rows, "shard-metadata")
+    ranked = stored(with_text_rank(with_text_rank(rows, "source"), "lang"), "ranked-metadata")
+    placed = hilbert_order(ranked, {"source": F.col("rank_source"), "lang": F.col("rank_lang"), "size": F.col("size")})
+    ordered = running_total(placed.withColumn("one", F.lit(1)), ["place", "text_crc32", "doc_id", "size"], "one", "curve-order")
     total = rows.count()
     # The last shard whose first row, floor(shard * total / shards), is at or before this row.
     of = F.expr(f"((before + 1) * {shards} - 1) div {max(total, 1)}")
-    return ranked.withColumn("shard", of.cast("int")).select(
+    return ordered.withColumn("shard", of.cast("int")).select(
         "doc_id", "size", "text_crc32", "shard",
-        (F.col("before") - F.expr(f"(shard * {total}L) div {shards}")).cast("long").alias("slot"), "source", "lang", "place",
+        (F.col("before") - F.expr(f"(shard * {total}L) div {shards}")).cast("long").alias("slot"), "source", "lang", "place", *carry,
     )
 
 
+def write_shards(docs: DataFrame, path: str, shards: int = 40, files: int | None = None) -> None:
+    """Write the rows of ``docs`` as Parquet below ``path``, a folder ``shard=<n>`` each, in curve order.
+
+    ``files`` is about how many files to write in all, one a shard at least. Each covers a short
+    run of the curve, so a filter on source, language or size skips most files by their statistics.
+    """
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    places = shard_documents(numbered, shards, ["_row"]).select("_row", "shard", "slot")
+    rows = numbered.join(places, "_row").repartitionByRange(max(files or 0, shards), "shard", "slot").sortWithinPartitions("shard", "slot")
+    rows.drop("_row", "slot").write.partitionBy("shard").parquet(path)
+
+
 def shards_by_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """Cut the corpus into 40 shards of equal row counts along the metadata curve."""
     out = shard_documents(table(spark, folder, "documents"), 40)

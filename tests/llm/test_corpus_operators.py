@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from parquetry.llm import bpe, chat, exact_dedup, jaccard, language, mixing, quality, sharding, substring_dedup, toxicity
 
@@ -92,6 +93,30 @@ def test_changed_index_names_live_documents(spark):
         assert {bytes(r.digest): (r.keep_id, r.copies) for r in index.collect()} == want
 
 
+def test_curve_visits_neighbouring_cells(spark):
+    cells = spark.range(8**3).selectExpr("id % 8 AS a", "id div 8 % 8 AS b", "id div 64 AS c")
+    walk = [(r.a, r.b, r.c) for r in sharding._curve_place(cells, ["a", "b", "c"], 3).orderBy("place").collect()]
+    assert len(set(walk)) == 8**3
+    assert all(sum(abs(x - y) for x, y in zip(one, other)) == 1 for one, other in zip(walk, walk[1:]))
+
+
+def test_written_shards_can_be_skipped(spark, workdir):
+    # Made-up sources that differ only in their last characters.
+    rows = [(i, "x" * (i * 37 % 4000), ["de", "en", "fr", None][i % 4], f"common_crawl_20{i // 4 % 20:02}") for i in range(8000)]
+    docs = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string, lang string, source string")
+    sharding.write_shards(docs, f"{workdir}/shards", 20, 60)
+    written = spark.read.parquet(f"{workdir}/shards")
+    assert Counter(map(tuple, written.drop("shard").collect())) == Counter([*rows, rows[0]])
+    counts = [r["count"] for r in written.groupBy("shard").count().collect()]
+    assert len(counts) == 20 and max(counts) - min(counts) <= 1
+    size = F.length("text")
+    edges = written.groupBy(F.input_file_name()).agg(F.min("source"), F.max("source"), F.min("lang"), F.max("lang"), F.min(size), F.max(size)).collect()
+    assert len(edges) >= 50
+    for low, wanted in ((1, {r[3] for r in rows}), (3, {"de", "en", "fr"}), (5, {10, 2000, 3990})):
+        read = [sum(e[low] is not None and e[low] <= v <= e[low + 1] for e in edges) / len(edges) for v in wanted]
+        assert sum(read) / len(read) < 0.5
+
+
 def test_near_duplicates(docs):
     rows = docs.collect()
     sets = []
