@@ -36,8 +36,7 @@ SPACED = re.compile(rf"(?<!\w)[a-z{LONE}](?:[{GAPS}]{{1,3}}[a-z{LONE}]){{2,}}(?!
 # Each run of letters or signs is tried from its start only, so long runs take linear time.
 DISGUISED = re.compile(
     rf"{SPACED.pattern}"
-    rf"|(?<![\w{SIGNS}])(?=[a-z]{{1,100}}[{SIGNS}]|[{SIGNS}]{{1,100}}[a-z])[a-z{SIGNS}]+"
-    rf"|(?<![\w{SIGNS}])[a-z{SIGNS}]*[a-z][{SIGNS}]+[a-z][a-z{SIGNS}]*"
+    rf"|(?<![\w{SIGNS}])(?:[a-z]+[{SIGNS}]|[{SIGNS}]+[a-z])[a-z{SIGNS}]*"
     r"|(?<!\w)(?=[a-z]+(?!\w))(?:[a-z]*([a-z])\1\1|(?:[a-z]*?([a-z])\2){3})[a-z]*"
 )
 # The same, more loosely, for the fast search of whole columns.
@@ -137,7 +136,7 @@ class Restorer:
 
     def text(self, text: str) -> str:
         """The text with its disguised words restored; others stay as they are."""
-        return DISGUISED.sub(lambda m: self.word(m[0]) if len(m[0]) <= 200 else "".join(self._word(m[0][i : i + 200]) for i in range(0, len(m[0]), 200)), text.lower())
+        return DISGUISED.sub(lambda m: (self.word if len(m[0]) <= 200 else self._word)(m[0]), text.lower())  # only short words are kept for reuse
 
 
 def restored(texts: pa.Array, restorer: Restorer) -> pa.Array:
