@@ -1,17 +1,16 @@
 """Removal of long word sequences that stand in more than one place.
 
-Seed and extend. Of every window of ``length`` words, the seed is its smallest fingerprint of
+Seeds first. Of every window of ``length`` words, the seed is its smallest fingerprint of
 ``SEED`` words, so equal windows have equal seeds wherever they stand. Neighbouring windows with
 one seed form a run; a corpus has about one run for twelve words. Runs are joined on their
 seeds. Where all runs of a seed agree in every word, all their windows repeat. Otherwise one
-run of each wording is extended in both directions, window by window, to find how far it
-agrees with any other. No step pairs up the places of a passage, so a passage in a third of
+run of each wording is followed to both sides of its seed, window by window, to find how far
+it agrees with any other. No step pairs up the places of a passage, so a passage in a third of
 all documents costs as much as the same number of different ones.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from itertools import compress
 
@@ -110,10 +109,10 @@ def _windows_of(wanted: DataFrame, length: int) -> DataFrame:
 
 
 def _keep_rest(length: int):
-    """Per text, drop the words under its repeated windows and digest the others."""
+    """Per text, drop the words under its repeated windows and join the others by single spaces."""
 
     def one(text: str | None, spans: list[tuple[int, int]]) -> tuple[int, int, str]:
-        data, digest, seen, kept = (text or "").encode(), hashlib.sha256(), 0, 0
+        data, rest, seen, kept = (text or "").encode(), [], 0, 0
         cover = None
         if spans:
             places = np.concatenate([start + np.flatnonzero(mask >> np.arange(RUN) & 1) for start, mask in spans])
@@ -132,9 +131,9 @@ def _keep_rest(length: int):
                 keep = ~cover[seen : seen + n]
                 words = [*compress(words, keep.tolist()), *words[len(keep) :]]
             if words:
-                digest.update(b" " * (kept > 0) + b" ".join(words))
+                rest.append(b" ".join(words))
             seen, kept = seen + n, kept + len(words)
-        return seen, seen - kept, digest.hexdigest()
+        return seen, seen - kept, b" ".join(rest).decode("utf-8", "replace")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,8 +144,8 @@ def _keep_rest(length: int):
                 edges = np.searchsorted(row, np.arange(len(part) + 1))
                 texts = part.column("text").to_pylist()
                 done = [one(t, list(zip(start[a:b], mask[a:b], strict=True))) for t, a, b in zip(texts, edges[:-1], edges[1:], strict=True)]
-                n, removed, digest = zip(*done, strict=True)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(digest)], ["doc_id", "n_words", "n_removed", "kept_sha256"])
+                n, removed, rest = zip(*done, strict=True)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(rest, pa.string())], ["doc_id", "n_words", "n_removed", "text"])
 
     return run
 
@@ -172,7 +171,7 @@ def repeated_windows(texts: DataFrame, length: int = LENGTH) -> DataFrame:
 
 
 def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Per row: its words, how many of them lie in repeated windows, and a digest of the others.
+    """Per row: ``n_words``, ``n_removed``, those that lie in repeated windows, and the ``text`` of the others.
 
     Every place of a repeated sequence of ``length`` words goes, the first included. Null and
     empty texts have no words; rows repeated as a whole repeat each other's text; an empty
@@ -180,9 +179,10 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     texts = docs.select(row_key().alias("key"), "doc_id", "text")
     found = texts.join(repeated_windows(texts, length), "key", "left").select("doc_id", "text", "spans")
-    return found.mapInArrow(_keep_rest(length), f"doc_id {dict(docs.dtypes)['doc_id']}, n_words long, n_removed long, kept_sha256 string")
+    return found.mapInArrow(_keep_rest(length), f"doc_id {dict(docs.dtypes)['doc_id']}, n_words long, n_removed long, text string")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Remove word sequences of 35 words or more that repeat anywhere in the corpus."""
-    return drop_repeated_passages(table(spark, folder, "documents"))
+    """Remove word sequences of 35 words or more that repeat anywhere in the corpus; a digest of what is left."""
+    rest = drop_repeated_passages(table(spark, folder, "documents"))
+    return rest.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

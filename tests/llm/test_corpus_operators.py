@@ -150,9 +150,9 @@ def test_repeated_passages(docs):
         ws = words(r.text)
         gone = covered(ws, 35, counts)
         rest = " ".join(w for i, w in enumerate(ws) if i not in gone)
-        want.append((str(r.doc_id), len(ws), len(gone), hashlib.sha256(rest.encode()).hexdigest()))
+        want.append((str(r.doc_id), len(ws), len(gone), rest))
     got = substring_dedup.drop_repeated_passages(docs).collect()
-    assert sorted((str(r.doc_id), r.n_words, r.n_removed, r.kept_sha256) for r in got) == sorted(want)
+    assert sorted((str(r.doc_id), r.n_words, r.n_removed, r.text) for r in got) == sorted(want)
 
 
 def test_quality_counts(docs):
@@ -217,8 +217,11 @@ def test_disguised_words_are_restored_in_linear_time():
             counts[ord(a) - 96, ord(b) - 96, ord(c) - 96] += 1000
     restorer = toxicity.Restorer(counts)
     assert restorer.text("you 1d10t, h-e-l-l-o") == "you idiot, hello"
-    for long in ("*" * 300_000, "a" * 300_000 + "1", "! " + "$" * 300_000):
+    for long in ("*" * 300_000, "! " + "$" * 300_000):
         assert restorer.text(long) == long
+    assert restorer.text("a" * 300_000 + "1") == "a"  # one letter, drawn out
+    for n in (30, 45, 20_000):  # long words are decoded whole, wherever their signs stand
+        assert restorer.text("idiot" * n + "1d10t" + "hello" * n + "he11o") == "idiot" * (n + 1) + "hello" * (n + 1)
 
 
 def test_every_form_of_disguise_is_restored(spark):
