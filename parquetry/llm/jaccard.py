@@ -145,11 +145,16 @@ _WIDE_APART = """aggregate(transform(sequence(0, least(size(one_wide), size(othe
     ^ other_wide[i] ^ if(size(other_wide) > size(one_wide), other_wide[i + size(one_wide)], 0L))), 0, (a, b) -> a + b)"""
 
 
+def _may_link_by_wide(one: str, other: str) -> Column:
+    """False only for pairs of large sets that differ too much by their wide sketches."""
+    close = f"one_wide IS NULL OR other_wide IS NULL OR {100 + PERCENT} * {_WIDE_APART} <= {100 - PERCENT} * ({one}.n + {other}.n)"
+    return F.expr(close.replace("one_wide", f"{one}.wide").replace("other_wide", f"{other}.wide"))
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, sets: DataFrame, frequent: np.ndarray, name: str) -> DataFrame:
     """Those pairs (``one``, ``other``) of sets whose whole shingle sets reach the threshold."""
-    one, other = (sets.select(F.col("set").alias(k), F.col("n").alias(f"{k}_n"), F.col("wide").alias(f"{k}_wide")) for k in ("one", "other"))
-    close = f"one_wide IS NULL OR other_wide IS NULL OR {100 + PERCENT} * {_WIDE_APART} <= {100 - PERCENT} * (one_n + other_n)"
-    pairs = stored(pairs.join(one, "one").join(other, "other").filter(close).select("one", "other"), f"{name}-pairs")
+    one, other = (sets.select(F.col("set").alias(k), "n", "wide").alias(f"{k}_set") for k in ("one", "other"))
+    pairs = stored(pairs.join(one, "one").join(other, "other").filter(_may_link_by_wide("one_set", "other_set")).select("one", "other"), f"{name}-pairs")
     needed = pairs.select(F.explode(F.array("one", "other")).alias("set")).distinct()
     needed = needed.join(sets.select("set", "key"), "set")
     found = stored(shingle_sets(texts.join(needed, "key").select("set", "text"), frequent, True), f"{name}-sets")
@@ -231,11 +236,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     labelled = sets.drop("wide").join(labels, "set", "left").withColumn("label", F.coalesce("label", "set"))
     members = stored(shared.unionByName(within).join(labelled.drop("key", "a", "b"), "group"), "labelled-shingles")
     mixed = members.groupBy("code", "label").count().groupBy("code").agg(F.max_by("label", F.struct("count", "label")).alias("most"), F.count("*").alias("labels")).filter("labels > 1")
-    entries = stored(members.join(mixed, "code").withColumn("apart", F.col("label") != F.col("most")).withColumn("early", _early()), "mixed-shingles")
+    entries = members.join(mixed, "code").join(sets.select("set", "wide"), "set")
+    entries = stored(entries.withColumn("apart", F.col("label") != F.col("most")).withColumn("early", _early()), "mixed-shingles")
     apart = entries.filter("apart").alias("one")
 
     def met(other: DataFrame, one: DataFrame = apart) -> DataFrame:
-        found = one.join(other.alias("other"), (F.col("one.code") == F.col("other.code")) & (F.col("one.label") != F.col("other.label")) & _may_share_first("one", "other") & _may_link("one", "other"))
+        found = one.join(other.alias("other"), (F.col("one.code") == F.col("other.code")) & (F.col("one.label") != F.col("other.label")) & _may_share_first("one", "other") & _may_link("one", "other") & _may_link_by_wide("one", "other"))
         return found.select(F.least("one.set", "other.set").alias("one"), F.greatest("one.set", "other.set").alias("other"))
 
     rest = met(entries.filter("early")).union(met(entries.filter("NOT early AND NOT apart"), apart.filter("early"))).distinct()
