@@ -233,10 +233,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # What is left to find lies between sets that are not connected yet. Sets of one group share all of their
     # first shingles and have only been compared with their lead, so they are also listed under the group itself.
     within = leads.filter("members > 2").select("group", F.lit(0).alias("i"), F.col("group").alias("code"))
-    labelled = sets.drop("wide").join(labels, "set", "left").withColumn("label", F.coalesce("label", "set"))
-    members = stored(shared.unionByName(within).join(labelled.drop("key", "a", "b"), "group"), "labelled-shingles")
+    labelled = sets.select("group", "set", "n").join(labels, "set", "left").withColumn("label", F.coalesce("label", "set"))
+    members = stored(shared.unionByName(within).join(labelled, "group").drop("group"), "labelled-shingles")
     mixed = members.groupBy("code", "label").count().groupBy("code").agg(F.max_by("label", F.struct("count", "label")).alias("most"), F.count("*").alias("labels")).filter("labels > 1")
-    entries = members.join(mixed, "code").join(sets.select("set", "wide"), "set")
+    entries = members.join(mixed, "code").join(sets.select("set", "wide", *sketch), "set")
     entries = stored(entries.withColumn("apart", F.col("label") != F.col("most")).withColumn("early", _early()), "mixed-shingles")
     apart = entries.filter("apart").alias("one")
 
