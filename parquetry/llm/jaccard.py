@@ -237,7 +237,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = stored(shared.unionByName(within).join(labelled, "group").drop("group"), "labelled-shingles")
     mixed = members.groupBy("code", "label").count().groupBy("code").agg(F.max_by("label", F.struct("count", "label")).alias("most"), F.count("*").alias("labels")).filter("labels > 1")
     entries = members.join(mixed, "code").join(sets.select("set", "wide", *sketch), "set")
-    entries = stored(entries.withColumn("apart", F.col("label") != F.col("most")).withColumn("early", _early()), "mixed-shingles")
+    entries = stored(entries.withColumn("apart", F.col("label") != F.col("most")).withColumn("early", _early()), "mixed-shingles", "zstd")  # sketches repeat for each shingle of a set
     apart = entries.filter("apart").alias("one")
 
     def met(other: DataFrame, one: DataFrame = apart) -> DataFrame:
