@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parquetry import schema as S
 from parquetry.functions import paths as P
+from parquetry.operators.documents import classify
 from parquetry.operators.listings import first_names
-from parquetry.session import stored
+from parquetry.session import apply_required_conf, stored
 from parquetry.sources.archives import archive_members as members_of
-from parquetry.sources.files import files_under
+from parquetry.sources.files import files_under, scan_documents
 from parquetry.sources.tables import table
 
 ARCHIVES = "application_archives"
 FILES = "application_files"
+PUBLISHED = "published_applications"
+
+LOG = logging.getLogger(__name__)
 
 
 def archive_members(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,9 +35,7 @@ def archive_funnel_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     the smallest (archive_uri, path).
     """
     from parquetry.operators.audit import funnel
-    from parquetry.operators.documents import classify
     from parquetry.plans.convert import archive_documents
-    from parquetry.session import apply_required_conf
 
     apply_required_conf(spark)
     docs = archive_documents(table(spark, tables_dir, ARCHIVES)).where(F.col("year").isNotNull())
@@ -90,3 +94,35 @@ def verify_extraction(spark: SparkSession, tables_dir: str, root: str = S.DEFAUL
     unreadable = listed.where("error IS NOT NULL").select("archive_uri", F.lit(None).cast("string").alias("path"), F.lit("unreadable").alias("outcome"))
     extra = files.join(last.where(~P.is_unsafe_member("path")), "path", "left_anti")
     return archived.union(unreadable).union(extra.select(F.lit(None).cast("string"), "path", F.lit("extra")))
+
+
+def trace_applications(spark: SparkSession, tables_dir: str, root: str = S.DEFAULT_TREE_ROOT) -> DataFrame:
+    """Where each application number occurs: loose documents, archived documents and published rows.
+
+    Shows decided applications that were never published, and published ones without a source.
+    Only documents that a conversion would keep count; null numbers give no row. Unreadable
+    archives add nothing and are reported in the log. Each source is counted per number before
+    anything is shuffled, so a number that holds many documents costs no more than others.
+    """
+    apply_required_conf(spark)
+    members = members_of(table(spark, tables_dir, ARCHIVES)).where("is_document OR error IS NOT NULL")
+    members = members.select("archive_uri", "path", "content", F.octet_length("content").cast("bigint").alias("length"), "error")
+    judged = classify(members.repartition("archive_uri", "path"))  # parsed by all tasks, not only by those that unpacked an archive
+    unreadable = F.col("error").isNotNull()
+    number = F.when(~unreadable & (F.col("status") == S.KEPT), F.col(S.KEY))
+    archived = stored(judged.groupBy(number.alias(S.KEY), unreadable.alias("unreadable")).count(), "archived-numbers")
+    if bad := archived.where("unreadable").agg(F.sum("count")).first()[0]:
+        LOG.warning("unreadable archives: %d", bad)
+
+    loose = classify(scan_documents(table(spark, tables_dir, FILES), root)).where(F.col("status") == S.KEPT)
+    sources = {
+        "n_loose": loose.groupBy(S.KEY).count(),
+        "n_archived": archived.select(S.KEY, "count"),
+        "n_published": table(spark, tables_dir, PUBLISHED).groupBy(S.KEY).count(),
+    }
+    counts = None
+    for name, found in sources.items():
+        found = found.where(F.col(S.KEY).isNotNull()).select(S.KEY, *(F.col("count") if n == name else F.lit(0).cast("bigint") for n in sources)).toDF(S.KEY, *sources)
+        counts = found if counts is None else counts.union(found)
+    state = F.when(F.col("n_published") == 0, "unpublished").when(F.col("n_loose") + F.col("n_archived") == 0, "no_source").otherwise("covered")
+    return counts.groupBy(S.KEY).agg(*(F.sum(n).alias(n) for n in sources)).withColumn("state", state)

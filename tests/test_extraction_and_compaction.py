@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from parquetry import schema as S
 from parquetry.plans import archives, conversions
 from parquetry.sinks import versions
+from tests.brute import Docs, bad_fields, parse
 from tests.conftest import tables
 from tests.helpers import assert_same, spark_rows
 
@@ -70,6 +71,27 @@ def test_last_member_of_a_repeated_path_counts(spark, workdir):
     assert got[("a", "1/x.json", "same")] == 1 and got[("b", None, "unreadable")] == 1
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_trace_applications(spark, folder, caplog):
+    d = tables(folder)
+    loose = Counter(x["key"] for x in Docs(d).kept())
+    archived, unreadable = Counter(), 0
+    for m in archives.archive_members(spark, d).collect():
+        unreadable += m.error is not None
+        if m.error is None and m.is_document:
+            ok, v = parse(m.content)
+            if ok and isinstance(v.get("decision"), str) and v["decision"] in S.ALLOWED_DECISIONS and not bad_fields(v):
+                archived[v.get(S.KEY)] += 1
+    published = Counter(pq.read_table(f"{d}/published_applications.parquet", columns=[S.KEY])[S.KEY].to_pylist())
+    want = Counter()
+    for key in (loose.keys() | archived.keys() | published.keys()) - {None}:
+        state = "unpublished" if not published[key] else "covered" if loose[key] or archived[key] else "no_source"
+        want[(key, loose[key], archived[key], published[key], state)] += 1
+    assert want
+    assert_same(spark_rows(archives.trace_applications(spark, d)), want)
+    assert (f"unreadable archives: {unreadable}" in caplog.text) == (unreadable > 0)
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_compaction_keeps_rows_and_orders_files(spark, folder, workdir):
     table = spark.read.parquet(f"{tables(folder)}/published_applications.parquet")
