@@ -6,6 +6,10 @@ then every key takes its label's own label (pointer jumping, which halves the le
 of label chains each round), until no label changes; a key's final label is the
 smallest key of its group. Each round is a few aggregates and joins; lineage is cut
 by checkpointing every round.
+
+Every join here is a merge join: both sides grow with the input, and the size Spark
+expects of them, taken from compressed files, is far too small, so it would broadcast
+whole tables of links through the driver in each round.
 """
 
 from __future__ import annotations
@@ -50,21 +54,21 @@ def connected_groups(keys: DataFrame, pairs: DataFrame, key: str = S.KEY) -> Dat
     rounds = 0
     while True:
         rounds += 1
-        vmin = pairs.join(labels, key).groupBy("kind", "value").agg(F.min("label").alias("vlabel"))
-        cand = pairs.join(vmin, ["kind", "value"]).groupBy(key).agg(F.min("vlabel").alias("cand"))
-        hooked = labels.join(cand, key, "left").select(
-            key, F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label")
+        vmin = pairs.join(labels.hint("merge"), key).groupBy("kind", "value").agg(F.min("label").alias("vlabel"))
+        cand = pairs.join(vmin.hint("merge"), ["kind", "value"]).groupBy(key).agg(F.min("vlabel").alias("cand"))
+        hooked = labels.join(cand.hint("merge"), key, "left").select(
+            key, F.col("label").alias("old"), F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label")
         )
         parents = hooked.select(F.col(key).alias("label"), F.col("label").alias("grand"))
         nxt = (
-            hooked.join(parents, "label", "left")
-            .select(key, F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"))
+            hooked.join(parents.hint("merge"), "label", "left")
+            .select(key, "old", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"))
             .checkpoint()
         )
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), key).where(F.col("label") != F.col("old")).count()
-        labels = nxt
+        changed = nxt.where(F.col("label") != F.col("old")).count()
+        labels = nxt.drop("old")
         if changed == 0:
             break
     LOG.info("connected groups settled after %d rounds", rounds)
     sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
-    return labels.join(sizes, "label").select(key, F.col("label").alias("group_key"), "group_size")
+    return labels.join(sizes.hint("merge"), "label").select(key, F.col("label").alias("group_key"), "group_size")

@@ -26,6 +26,7 @@ def resolve_people(rows: DataFrame) -> DataFrame:
     same person when some other name stands beside both, in any rows, and so on from there.
     Entries are therefore linked to pairs of names, never to each other: a name in a third of all
     rows costs one link for each name beside it. Entries without first or last name are left out.
+    People are joined to their entries by merge joins, as both are as many as the entries.
     """
     entry = lambda e: F.struct(*(_plain(e[field]).alias(name) for name, field in PARTS.items()))
     listed = F.transform(F.filter("inventor_list", lambda e: e.isNotNull()), entry)
@@ -41,6 +42,6 @@ def resolve_people(rows: DataFrame) -> DataFrame:
         _id(F.col("one.name_first"), F.col("one.name_last"), F.col("other")["name_first"], F.col("other")["name_last"]).alias("value"),
     ).distinct()
     people = connected_groups(mentions.select("mention"), pairs, "mention").select("mention", "group_key")
-    known = mentions.join(people, "mention")
+    known = mentions.join(people.hint("merge"), "mention")
     homes = known.groupBy("group_key").agg(F.min(F.struct("city", "country")).alias("home"))
-    return known.join(homes, "group_key").select(*PARTS, "n_rows", F.col("home.city").alias("person_city"), F.col("home.country").alias("person_country"))
+    return known.join(homes.hint("merge"), "group_key").select(*PARTS, "n_rows", F.col("home.city").alias("person_city"), F.col("home.country").alias("person_country"))

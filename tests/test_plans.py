@@ -106,3 +106,16 @@ def test_path_only_jobs_do_not_read_document_bytes(spark):
     for df in (documents.tree_size_by_year(spark, d), documents.file_name_audit(spark, d), documents.scan_documents(spark, d)):
         scan = [l for l in plan(df).splitlines() if "FileScan" in l][0]
         assert "content" not in scan.split("ReadSchema:")[1]
+
+
+def test_group_search_broadcasts_no_table_that_grows_with_the_input(spark, monkeypatch):
+    from parquetry.operators.people import resolve_people
+
+    rows = table(spark, tables("sf0.001"), "published_applications")
+    plans = []
+    kept = type(rows).checkpoint
+    monkeypatch.setattr(type(rows), "checkpoint", lambda df, *a: plans.append(plan(df)) or kept(df, *a))
+    plans.append(plan(resolve_people(rows)))
+    joins = [p for p in plans if "Join" in p]
+    assert len(joins) >= 2  # at least one round, and the people joined to their entries
+    assert not any("BroadcastExchange" in p for p in joins)
