@@ -109,7 +109,8 @@ def convert_upsert(
     stream = classify(scan_documents(read_stream(spark, source, FILE_SCHEMA, max_files_per_trigger), root))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # Only the quarantine needs the files' bytes; those of kept files are not stored again.
+        batch = batch.withColumn("content", F.when(F.col("status") != S.KEPT, F.col("content"))).persist()
         try:
             recs = conform(batch, keep=("path",))
             recs = first_per_key(recs, S.KEY, ["path"], null_tiebreak=["path"])
